@@ -1,0 +1,97 @@
+"""Jobs that keep smaller tables beside the star schema."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cupcast.forecast.runs import RUN, SLICE
+from cupcast.functions.casts import PROBABILITY, published_probability
+from cupcast.operators.screening import screen
+from cupcast.sources.folders import Folder
+from cupcast.sources.jdbc import Database
+from cupcast.sources.literals import literal_table
+from cupcast.sources.staging import Staging
+from cupcast.sources.tables import SlicedTable, Table
+from cupcast.warehouse.schema import SCORER_REGISTER, TableSpec
+
+TITLE_SCORES_SCHEMA = f"""
+    model_version string, year bigint, scored_at timestamp_ntz, team string,
+    win_probability {PROBABILITY}"""
+
+
+def create_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
+    """Make the table at `location` an empty one of `spec`."""
+    table = Table(Folder(spark, location), spec.schema)
+    table.replace(literal_table(spark, [], spec.schema))
+    return table
+
+
+def insert_rows(
+    table: Table, spec: TableSpec, rows: DataFrame, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Append to some of a table's columns, and return the rows that didn't fit its types."""
+    types = {
+        field.name: spec.fields[field.name].data_type.simpleString()
+        for field in rows.schema
+        if field.dataType != spec.fields[field.name].data_type
+    }
+    accepted, rejected = screen(rows, types)
+    table.append(spec.complete(accepted, loaded_at))
+    return rejected
+
+
+def build_scorer_register(
+    staging: Staging, location: str, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Store current players and past leading scorers in one table, each with what is known."""
+    register = create_table(staging.spark, location, SCORER_REGISTER)
+    current = staging.players.selectExpr(
+        "'current' AS origin", "player AS player_name", "club", "goals", "pens_made AS penalties"
+    )
+    history = staging.top_scorers.selectExpr(
+        "'history' AS origin", "player AS player_name", "goals", "assists", "matches_played"
+    )
+    for rows in (current, history):
+        insert_rows(register, SCORER_REGISTER, rows, loaded_at)
+    return register.read()
+
+
+def goals_by_player(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """The rows and goals of each player and position in a database table."""
+    return (
+        database.read(spark, table)
+        .groupBy("player", "position")
+        .agg(F.count("*").alias("row_count"), F.sum("goals").alias("goals"))
+    )
+
+
+class TitleScores:
+    """The title scores of each model version and edition, as its last applied run left them."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.table = SlicedTable(Folder(spark, location), SLICE, TITLE_SCORES_SCHEMA)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def apply_run(self, model_version: str, year: int, run: DataFrame) -> None:
+        """Put a run's rows in place of its version and year. A run without rows clears them."""
+        own_slice = literal_table(
+            self.spark, [(model_version, year)], "model_version string, year bigint"
+        )
+        rows = run.select(*RUN, "team", published_probability("winner").alias("win_probability"))
+        self.table.replace(rows, own_slice)
+
+    def apply_runs(self, scores: DataFrame) -> None:
+        """Apply every run in `scores`, oldest first."""
+        # Times travel as text, since Python would shift them by the local time zone.
+        runs = scores.select(*RUN).distinct().selectExpr("string(scored_at)", *SLICE)
+        for scored_at, version, year in sorted(runs.collect()):
+            is_run = (
+                (F.col("model_version") == version)
+                & (F.col("year") == year)
+                & (F.col("scored_at") == F.lit(scored_at).cast("timestamp_ntz"))
+            )
+            self.apply_run(version, year, scores.where(is_run))

@@ -1,0 +1,116 @@
+"""What the warehouse's constraints and column types would make of the staged rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupcast.functions.casts import convert, is_missing, number
+from cupcast.operators.constraints import null_counts, orphans, repeated_keys
+from cupcast.operators.lookups import canonicalize, lookup
+from cupcast.operators.members import union_all
+from cupcast.operators.reshape import summarize_columns
+from cupcast.quality.names import spelling_counts
+from cupcast.sources.staging import ALIASES, Staging
+from cupcast.tournament import CURRENT_YEAR
+from cupcast.warehouse.dimensions import known_countries
+from cupcast.warehouse.facts import measure_types
+from cupcast.warehouse.schema import FACT_MATCHES, FACT_PLAYER_STATS, FACT_TEAM_STATS
+
+REQUIRED = {
+    "stg_field": ["team"],
+    "stg_players": ["player"],
+    "stg_editions": ["year"],
+    ALIASES: ["raw_name", "canonical_name"],
+}
+COUNTRY_CHILDREN = ("stg_players.team_country", "stg_teams.team_country", "model_scores.team")
+EDITION_CHILDREN = ("stg_matches", "model_scores")
+FACT_OF = {
+    "stg_matches": FACT_MATCHES,
+    "stg_players": FACT_PLAYER_STATS,
+    "stg_teams": FACT_TEAM_STATS,
+}
+
+
+def missing_required(staging: Staging) -> DataFrame:
+    """Per required column, how many rows lack it."""
+    return union_all(
+        null_counts(staging.table(table), columns).selectExpr(
+            f"'{table}.' || column_name AS checked_column",
+            "row_count",
+            "null_rows",
+            "null_rows = 0 AS passed",
+        )
+        for table, columns in REQUIRED.items()
+    )
+
+
+def repeated_natural_keys(staging: Staging) -> DataFrame:
+    """The countries, editions and aliases that come more than once, and in how many variants."""
+    field = canonicalize(staging.field, staging.aliases, team="team")
+    edition_attributes = ["host", "champion", "runner_up", "goals", "attendance"]
+    rules = {
+        "country": (field, "team", ["confederation", "world_rank"]),
+        "edition": (staging.editions, "year", edition_attributes),
+        "alias": (staging.aliases, "raw_name", ["canonical_name"]),
+    }
+    return union_all(
+        repeated_keys(rows, key, attributes).selectExpr(
+            f"'{rule}' AS rule", f"string({key}) AS key_value", "row_count", "variants"
+        )
+        for rule, (rows, key, attributes) in rules.items()
+    )
+
+
+def missing_parents(staging: Staging, year: int = CURRENT_YEAR) -> DataFrame:
+    """The countries and years that rows name but the dimensions wouldn't have."""
+    names = (
+        canonicalize(spelling_counts(staging, COUNTRY_CHILDREN), staging.aliases, orphan_value="raw_name")
+        .groupBy(F.col("source_column").alias("child_column"), "orphan_value")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+    countries = lookup(names, known_countries(staging), {"orphan_value": "country_name"}, "left_anti")
+    years = (
+        orphans(staging.table(table).where(F.col("year") != year), "year", staging.editions, "year")
+        .selectExpr(f"'{table}.year' AS child_column", "string(year) AS orphan_value", "row_count")
+        for table in EDITION_CHILDREN
+    )
+    return union_all([countries, *years])
+
+
+def conversion_outcomes(staging: Staging) -> DataFrame:
+    """Per converted column, how many values are missing, refused, rounded or taken as they are."""
+
+    def outcomes(table: str, types: dict[str, str]) -> DataFrame:
+        rows = staging.unchecked(table)
+        counts = {}
+        for name, sql_type in types.items():
+            missing, value = is_missing(rows, name), convert(rows, name, sql_type)
+            changed = F.lit(False) if sql_type == "date" else value != number(rows, name)
+            counts[name] = {
+                "missing_values": F.count_if(missing),
+                "refused_values": F.count_if(~missing) - F.count(value),
+                "rounded_values": F.count_if(changed),
+                "exact_values": F.count(value) - F.count_if(changed),
+            }
+        summary = summarize_columns(rows, "column_name", counts)
+        return summary.select(F.lit(table).alias("table_name"), "*")
+
+    checked = {table: measure_types(fact) for table, fact in FACT_OF.items()}
+    checked["stg_teams"] = {name: checked["stg_teams"][name] for name in ("possession", "avg_age")}
+    return union_all(outcomes(table, types) for table, types in checked.items())
+
+
+def ambiguous_players(staging: Staging) -> DataFrame:
+    """Players with several dimension rows, and the number of facts that their rows will become."""
+    named = canonicalize(staging.players, staging.aliases, country_name="team_country")
+    variants = (
+        named.where("player IS NOT NULL")
+        .groupBy(F.col("player").alias("player_name"), "country_name", "position", "club")
+        .count()
+    )
+    ambiguous = (
+        variants.groupBy("player_name", "country_name")
+        .agg(F.sum("count").alias("source_rows"), F.count("*").alias("dimension_rows"))
+        .where("dimension_rows > 1")
+        .withColumn("joined_rows", F.expr("source_rows * dimension_rows"))
+    )
+    return lookup(ambiguous, known_countries(staging), ["country_name"], "left_semi")
