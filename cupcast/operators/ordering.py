@@ -65,10 +65,13 @@ def number_as_stored(stored: DataFrame, name: str) -> DataFrame:
     The numbers depend on the files alone, not on how Spark splits them or retries its tasks. What
     is collected and broadcast has one row per file, like the listing that Spark holds anyway.
     """
+    file_count = len(stored.inputFiles())
+    if file_count == 0:
+        return stored.withColumn(name, F.monotonically_increasing_id() + 1)
     placed = stored.selectExpr(
         "*", "_metadata.file_path AS _file", f"_metadata.row_index + 1 AS {name}"
     )
-    if len(stored.inputFiles()) <= 1:
+    if file_count == 1:
         return placed.drop("_file")
     offsets, before = [], 0
     for file, size in sorted(placed.groupBy("_file").count().collect()):

@@ -15,9 +15,14 @@ conversions AS (
     FROM named_teams
     UNION ALL
     SELECT 'stg_matches', 'date', length(date), length(match_date::varchar) FROM named_matches
+),
+checked AS (
+    SELECT 'stg_matches' AS table_name, unnest(['date', 'score1', 'score2']) AS column_name
+    UNION ALL SELECT 'stg_players', unnest(['goals', 'assists', 'pens_made', 'games'])
+    UNION ALL SELECT 'stg_teams', unnest(['possession', 'avg_age'])
 )
-SELECT table_name, column_name, count(*) - count(given) AS missing_values,
+SELECT table_name, column_name, count(c.column_name) - count(given) AS missing_values,
        count(given) - count(kept) AS refused_values,
        count(*) FILTER (kept != given) AS rounded_values,
        count(*) FILTER (kept = given) AS exact_values
-FROM conversions GROUP BY ALL
+FROM checked LEFT JOIN conversions c USING (table_name, column_name) GROUP BY ALL

@@ -55,7 +55,7 @@ sides AS (
     FROM results
 ),
 named_players AS (
-    SELECT p.* REPLACE (nullif(p.assists, 'NaN') AS assists),
+    SELECT p.* REPLACE (if(isnan(p.assists), NULL, p.assists) AS assists),
            coalesce(m.canonical_name, p.team_country) AS country_name
     FROM stg_players p LEFT JOIN country_name_map m ON m.raw_name = p.team_country
 ),
@@ -85,8 +85,8 @@ player_totals AS (
 ),
 named_teams AS (
     SELECT coalesce(m.canonical_name, t.team_country) AS country_name, goals, goals_against, shots,
-           cards_yellow, cards_red, nullif(possession, 'NaN') AS possession,
-           nullif(avg_age, 'NaN') AS avg_age,
+           cards_yellow, cards_red, if(isnan(possession), NULL, possession) AS possession,
+           if(isnan(avg_age), NULL, avg_age) AS avg_age,
            try_cast(possession::varchar AS decimal(5, 2)) AS possession_pct,
            try_cast(avg_age::varchar AS decimal(4, 1)) AS squad_age_avg
     FROM stg_teams t LEFT JOIN country_name_map m ON m.raw_name = t.team_country

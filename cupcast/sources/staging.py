@@ -147,8 +147,8 @@ class Staging:
             expected = StructType.fromDDL(SCHEMAS[name])
             rows = self._find(name, expected)
             if rows is None:
-                if not self.folder.exists():
-                    raise FileNotFoundError(f"No staging area at {self.folder.path}")
+                if not self.folder.glob(table_of("*")):
+                    raise FileNotFoundError(f"No source is staged in {self.folder.path}")
                 log.warning("%s has no table %s, which counts as empty", self.folder.path, name)
                 rows = literal_table(self.spark, [], expected)
             self._opened[name] = rows, expected
