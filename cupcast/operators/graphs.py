@@ -4,6 +4,7 @@ Each step is a join and a partial aggregation, so no task gathers the neighbours
 state between steps lies in shared storage.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -15,6 +16,9 @@ from cupcast.scratch import materialize
 
 STEPS_BETWEEN_CHECKS = 6
 
+# The state of a node is three numbers, so this bounds a broadcast at some 100 MB.
+MAX_BROADCAST_NODES = 1_000_000
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow each `node`'s one `target` until a name has none: gives `end` and `hops`.
@@ -78,45 +82,58 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return handed_on.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
-def damped_average(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Solve value = base + damping * (weighted mean value of the neighbours) for every `node`.
+def damped_average(
+    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Add to `nodes` the `value` that is `base` plus `damping` times their neighbours' mean value.
 
-    `links` has a row per `node` and other `neighbour`, with the node's `base` and the neighbour's
-    `share` in its mean. Shares must stem from symmetric weights, and every neighbour must be a
-    node. The iteration ends once its residual proves each value to be within `tolerance`.
+    `links` has the `weight` that each `neighbour` has in the mean of another `node`, equal in both
+    directions. The iteration ends once its residual proves every value to be within `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError("Only a damping from 0 up to, but excluding, 1 has a single solution")
-    # A link from each node to itself carries its own state through the one join of a step.
-    loops = links.groupBy("node").agg(F.max("base").alias("base"))
-    steps = materialize(
-        links.selectExpr("node", "neighbour", "share", "double(NULL) AS base").unionByName(
-            loops.selectExpr("node", "node AS neighbour", "0D AS share", "base")
-        )
-    )
-    state = steps.where("base IS NOT NULL").selectExpr("node", "base AS value", "base AS previous")
+    numbered = nodes.withColumn("id", F.monotonically_increasing_id())
+    nodes, (node_count,) = _store_and_measure(numbered, F.count("*"))
+    flows = materialize(_flows(nodes, links))
+    state = nodes.selectExpr("id", f"base / {1 - damping!r}D AS value", "0D AS previous")
     factors = _chebyshev_factors(damping)
     while True:
         for factor in islice(factors, STEPS_BETWEEN_CHECKS):
-            state = _relax(steps, state, damping, factor)
+            known = F.broadcast(state) if node_count <= MAX_BROADCAST_NODES else state
+            state = _relax(flows, known, damping, factor)
         state, (residual,) = _store_and_measure(state, F.expr("max(abs(image - previous))"))
+        if not math.isfinite(residual or 0):
+            raise ValueError("Bases and weights must be finite")
         if (residual or 0) * damping / (1 - damping) <= tolerance:
-            return state.selectExpr("node", "image AS value")
+            return lookup(nodes, state.selectExpr("id", "image AS value"), ["id"]).drop("id")
+
+
+def _flows(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between ids, clustered so that a task can sum up nearly all of a node's by itself.
+
+    A link from each node to itself carries its base and its own state through the join of a step.
+    """
+    for end, key in {"node": "id", "neighbour": "source"}.items():
+        links = lookup(links, nodes.selectExpr("node", f"id AS {key}"), {end: "node"}, "inner")
+    loops = nodes.selectExpr("id", "id AS source", "0 AS weight", "base")
+    flows = loops.unionByName(links.select("id", "source", "weight"), allowMissingColumns=True)
+    return flows.hint("rebalance", "id").sortWithinPartitions("id")
 
 
-def _relax(steps: DataFrame, state: DataFrame, damping: float, factor: float) -> DataFrame:
+def _relax(flows: DataFrame, state: DataFrame, damping: float, factor: float) -> DataFrame:
     """Apply the equation once, giving `image`, and overshoot it by `factor`."""
+    mean = "coalesce(try_divide(sum(weight * value), sum(weight)), 0)"
     gathered = (
-        lookup(steps, state.select("node", "value", "previous"), {"neighbour": "node"}, "inner")
-        .groupBy("node")
+        lookup(flows, state.select("id", "value", "previous"), {"source": "id"})
+        .groupBy("id")
         .agg(
-            F.expr(f"max(base) + {damping!r}D * sum(share * value) AS image"),
+            F.expr(f"max(base) + {damping!r}D * {mean} AS image"),
             F.expr("max(value) FILTER (WHERE base IS NOT NULL) AS previous"),
             F.expr("max(previous) FILTER (WHERE base IS NOT NULL) AS earlier"),
         )
     )
     return gathered.selectExpr(
-        "node", "image", "previous", f"earlier + {factor!r}D * (image - earlier) AS value"
+        "id", "image", "previous", f"earlier + {factor!r}D * (image - earlier) AS value"
     )
 
 

@@ -60,26 +60,20 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, size: int) -
 
 
 def number_as_stored(stored: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a Parquet table from 1 by file and position, without moving them.
+    """Number the rows of a Parquet table from 1 by file and position, without sorting them.
 
-    The numbers depend on the files alone, not on how Spark splits them or retries its tasks. What
-    is collected and broadcast has one row per file, like the listing that Spark holds anyway.
+    The numbers depend on the files alone, not on how Spark splits them or retries its tasks.
     """
     file_count = len(stored.inputFiles())
     if file_count == 0:
         return stored.withColumn(name, F.monotonically_increasing_id() + 1)
-    placed = stored.selectExpr(
-        "*", "_metadata.file_path AS _file", f"_metadata.row_index + 1 AS {name}"
-    )
-    if file_count == 1:
-        return placed.drop("_file")
-    offsets, before = [], 0
-    for file, size in sorted(placed.groupBy("_file").count().collect()):
-        offsets.append((file, before))
-        before += size
-    starts = literal_table(stored.sparkSession, offsets, "_file string, _before bigint")
-    numbered = placed.join(F.broadcast(starts), "_file", "left")
-    return numbered.withColumn(name, F.col(name) + F.col("_before")).drop("_file", "_before")
+    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    position = "_row + 1"
+    if file_count > 1:
+        sizes = placed.groupBy("_file").agg(F.count("*").alias("_size"))
+        placed = lookup(placed, running_totals(sizes, ["_file"], {"_end": "_size"}), ["_file"])
+        position += " + _end - _size"
+    return placed.withColumn(name, F.expr(position)).drop("_file", "_row", "_size", "_end")
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:

@@ -48,8 +48,10 @@ def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
 
 def _remainders(names: DataFrame, if_uncut: list[int], if_shortened: int) -> DataFrame:
     """Each name whole and with each letter cut out, under every `cut` at which it may match."""
+    # Spread first: Spark sizes its tasks by the names, and each name is about to become many rows.
     positions = (
-        names.selectExpr("*", "lower(trim(name)) AS folded")
+        names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", "lower(trim(name)) AS folded")
         .selectExpr("*", "length(folded) AS letters")
         .selectExpr("*", "explode(sequence(0, letters)) AS position")
     )

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupcast.forecast.runs import RUN, SLICE
 from cupcast.functions.casts import PROBABILITY, published_probability
+from cupcast.operators.lookups import broadcast_if_small, lookup
 from cupcast.operators.screening import screen
 from cupcast.sources.folders import Folder
-from cupcast.sources.jdbc import Database
 from cupcast.sources.literals import literal_table
 from cupcast.sources.staging import Staging
 from cupcast.sources.tables import SlicedTable, Table
@@ -57,15 +57,6 @@ def build_scorer_register(
     return register.read()
 
 
-def goals_by_player(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """The rows and goals of each player and position in a database table."""
-    return (
-        database.read(spark, table)
-        .groupBy("player", "position")
-        .agg(F.count("*").alias("row_count"), F.sum("goals").alias("goals"))
-    )
-
-
 class TitleScores:
     """The title scores of each model version and edition, as its last applied run left them."""
 
@@ -78,20 +69,21 @@ class TitleScores:
 
     def apply_run(self, model_version: str, year: int, run: DataFrame) -> None:
         """Put a run's rows in place of its version and year. A run without rows clears them."""
-        own_slice = literal_table(
-            self.spark, [(model_version, year)], "model_version string, year bigint"
-        )
-        rows = run.select(*RUN, "team", published_probability("winner").alias("win_probability"))
-        self.table.replace(rows, own_slice)
+        schema = "model_version string, year bigint"
+        self._replace(run, literal_table(self.spark, [(model_version, year)], schema))
 
     def apply_runs(self, scores: DataFrame) -> None:
-        """Apply every run in `scores`, oldest first."""
-        # Times travel as text, since Python would shift them by the local time zone.
-        runs = scores.select(*RUN).distinct().selectExpr("string(scored_at)", *SLICE)
-        for scored_at, version, year in sorted(runs.collect()):
-            is_run = (
-                (F.col("model_version") == version)
-                & (F.col("year") == year)
-                & (F.col("scored_at") == F.lit(scored_at).cast("timestamp_ntz"))
-            )
-            self.apply_run(version, year, scores.where(is_run))
+        """Apply every run in `scores`, those of each version and year in order of time.
+
+        Runs of different slices don't affect each other, so all first runs share one scan, then
+        all second runs, and so on.
+        """
+        turn = F.row_number().over(Window.partitionBy(*SLICE).orderBy("scored_at"))
+        runs = broadcast_if_small(scores.select(*RUN).distinct().withColumn("turn", turn))
+        for current in range(runs.agg(F.max("turn")).first()[0] or 0):
+            due = runs.where(F.col("turn") == current + 1)
+            self._replace(lookup(scores, due, RUN, "left_semi"))
+
+    def _replace(self, scores: DataFrame, slices: DataFrame | None = None) -> None:
+        probability = published_probability("winner").alias("win_probability")
+        self.table.replace(scores.select(*RUN, "team", probability), slices)

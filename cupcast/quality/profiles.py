@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
@@ -32,20 +32,22 @@ def features_by_edition(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per named `frame`, `version` and numeric feature: its gaps, zeros, mean and spread."""
     features = numeric_features(*frames.values())
     numbers = union_all(
-        _numbers(rows, features, F.lit(name).alias("frame"), "version") for name, rows in frames.items()
+        rows.select(F.lit(frame).alias("frame"), "version", *_numbers(rows, features))
+        for frame, rows in frames.items()
+    )
+    values = F.posexplode(F.array(*map(quoted, features))).alias("feature", "value")
+    return (
+        numbers.select("frame", "version", values)
+        .groupBy("frame", "version", "feature")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr("count_if(value IS NULL) AS missing_values"),
+            F.expr("count_if(value = 0) AS zero_values"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_pop("value").alias("stddev_value"),
+        )
+        .withColumn("feature", F.get(F.lit(features), "feature"))
     )
-    statistics = {
-        "row_count": "count(*)",
-        "missing_values": "count(*) - count({})",
-        "zero_values": "count_if({} = 0)",
-        "mean_value": "avg({})",
-        "stddev_value": "stddev_pop({})",
-    }
-    aggregates = {
-        feature: {name: F.expr(sql.format(quoted(feature))) for name, sql in statistics.items()}
-        for feature in features
-    }
-    return summarize_columns(numbers, "feature", aggregates, by=["frame", "version"])
 
 
 def feature_quantiles(rows: DataFrame, percentiles: Sequence[int] = DECILES) -> DataFrame:
@@ -60,14 +62,14 @@ def feature_quantiles(rows: DataFrame, percentiles: Sequence[int] = DECILES) ->
         for feature in features
     }
     return (
-        summarize_columns(_numbers(rows, features), "feature", aggregates)
+        summarize_columns(rows.select(_numbers(rows, features)), "feature", aggregates)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .selectExpr("feature", "percentile", "value_count", "estimates[position] AS estimate")
     )
 
 
-def _numbers(rows: DataFrame, features: Sequence[str], *others) -> DataFrame:
-    return rows.select(*others, *(finite_number(rows, name).alias(name) for name in features))
+def _numbers(rows: DataFrame, features: Sequence[str]) -> list[Column]:
+    return [finite_number(rows, name).alias(name) for name in features]
 
 
 def _profile(rows: DataFrame, columns: Sequence[str], sql_type: str) -> DataFrame:

@@ -21,19 +21,16 @@ def opponent_components(named_matches: DataFrame) -> DataFrame:
 
 def strength_rating(played: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Ratings that are 1, plus the points per match, plus half the opponents' mean rating."""
-    pairs = materialize(
+    links = materialize(
         appearances(played)
-        .groupBy("country_name", "opponent")
-        .agg(F.count("*").alias("meetings"), F.expr(f"sum({POINTS}) AS points"))
+        .groupBy(F.col("country_name").alias("node"), F.col("opponent").alias("neighbour"))
+        .agg(F.count("*").alias("weight"), F.expr(f"sum({POINTS}) AS points"))
     )
-    countries = pairs.groupBy("country_name").agg(
-        F.sum("meetings").alias("played"), F.expr("sum(points) / sum(meetings) AS points_per_match")
+    countries = (
+        links.groupBy("node")
+        .agg(F.expr("sum(weight) AS played"), F.expr("sum(points) / sum(weight) AS points_per_match"))
+        .withColumn("base", 1 + F.col("points_per_match"))
     )
-    links = lookup(pairs, countries, ["country_name"]).selectExpr(
-        "country_name AS node",
-        "opponent AS neighbour",
-        "meetings / played AS share",
-        "1 + points_per_match AS base",
+    return damped_average(countries, links, OPPONENT_WEIGHT, tolerance).selectExpr(
+        "node AS country_name", "played", "points_per_match", "value AS rating"
     )
-    ratings = damped_average(links, OPPONENT_WEIGHT, tolerance).withColumnRenamed("value", "rating")
-    return lookup(countries, ratings, {"country_name": "node"})

@@ -54,6 +54,17 @@ class Folder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    @contextmanager
+    def for_the_block(self) -> Iterator[Folder]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            file_system, path = self._resolve(self.path)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def _resolve(self, location: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -13,8 +13,7 @@ from cupcast.session import runs_in_one_process
 
 URL_SETTING = "spark.cupcast.jdbc.url"
 
-# Written beside the data, so that it can be read back in even parts whatever its own keys are.
-SHARD_COLUMN = "read_shard"
+SHARD = "shard"
 SHARDS = 1024
 
 DERBY_DROPPED_STATE = "08006"
@@ -22,7 +21,10 @@ DERBY_DROPPED_STATE = "08006"
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. `properties` holds the user, the password and Spark's JDBC options."""
+    """A JDBC database. `properties` holds the user, the password and Spark's JDBC options.
+
+    Each connection commits on its own, so a write that fails may leave a part of its rows.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -33,30 +35,36 @@ class Database:
         self._write(table, rows, "overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to a table that `replace` has created."""
+        """Add `rows` to `table`. The database fills the columns that they lack."""
         self._write(table, rows, "append")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table that `replace` has created, over all connections."""
-        rows = spark.read.jdbc(
+    def read(self, spark: SparkSession, table: str, split_by: str, bounds: range) -> DataFrame:
+        """Read a whole table over all connections, each taking a stretch of the column `split_by`.
+
+        `bounds` says where most values lie; rows outside it are read as well.
+        """
+        return spark.read.jdbc(
             self.url,
             table,
-            column=SHARD_COLUMN,
-            lowerBound=0,
-            upperBound=SHARDS,
+            column=split_by,
+            lowerBound=bounds.start,
+            upperBound=bounds.stop,
             numPartitions=self.connections,
             properties=dict(self.properties),
         )
-        return rows.drop(SHARD_COLUMN)
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """Have the database answer `sql`, over one connection."""
         return spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        shard = (F.monotonically_increasing_id() % SHARDS).cast("int")
-        sharded = rows.repartition(self.connections).withColumn(SHARD_COLUMN, shard)
-        sharded.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.properties})
+        options = {"batchsize": "10000", **self.properties}
+        rows.repartition(self.connections).write.jdbc(self.url, table, mode, options)
+
+
+def with_shard(rows: DataFrame) -> DataFrame:
+    """Add an even `shard` number below `SHARDS`, for tables without a key to split reads by."""
+    return rows.withColumn(SHARD, (F.monotonically_increasing_id() % SHARDS).cast("int"))
 
 
 @contextmanager

@@ -58,11 +58,11 @@ class SlicedTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self._slice_folders())
+        return bool(_slice_folders(self.folder))
 
     def read(self, slices: DataFrame | None = None) -> DataFrame:
         """The whole table, or only the slices that occur in `slices`."""
-        stored = self._slice_folders()
+        stored = _slice_folders(self.folder)
         wanted = stored.keys() if slices is None or not stored else self._names(slices)
         folders = [folder for name, folder in stored.items() if name in wanted]
         if not folders:
@@ -80,24 +80,37 @@ class SlicedTable:
             for name in listed:
                 (version / f"slice={name}").touch("_REPLACED")
 
-    def _slice_folders(self) -> dict[str, Folder]:
-        complete = {version.name for version in complete_versions(self.folder)}
-        return {
-            folder.name.removeprefix("slice="): folder
-            for folder in self.folder.glob(f"{VERSION_GLOB}/slice=*")
-            if folder.parent.name in complete
-        }
-
     def _name(self) -> Column:
         """A folder name that hints at the slice and is safe whatever its values hold."""
         hint = F.regexp_replace(F.concat_ws("-", *self.slice_by), r"[^\w-]", "")
         return F.concat_ws("-", hint.substr(1, 60), F.md5(F.to_json(F.struct(*self.slice_by))))
 
     def _names(self, slices: DataFrame) -> set[str]:
-        return {row[0] for row in slices.select(*self.slice_by).distinct().select(self._name()).collect()}
+        names = slices.select(*self.slice_by).distinct().select(self._name())
+        return {name for (name,) in names.collect()}
+
+
+def superseded_versions(folder: Folder) -> list[Folder]:
+    """The versions of a table, warehouse or dashboard that new readers no longer need.
+
+    Nothing removes them by itself, because only the operator knows when the last old reader is done.
+    """
+    current = current_version(folder)
+    in_use = {part.parent.name for part in _slice_folders(folder).values()}
+    return [v for v in folder.glob(VERSION_GLOB) if v.name < current.name and v.name not in in_use]
 
 
 def read_parquet(folders: Sequence[Folder], schema: StructType | str | None = None) -> DataFrame:
     """Read Parquet folders. A known schema saves the job that would look for one."""
     reader = folders[0].spark.read
     return (reader.schema(schema) if schema else reader).parquet(*(part.path for part in folders))
+
+
+def _slice_folders(table: Folder) -> dict[str, Folder]:
+    """The newest complete folder of each slice, by the slice's name."""
+    complete = {version.name for version in complete_versions(table)}
+    return {
+        folder.name.removeprefix("slice="): folder
+        for folder in table.glob(f"{VERSION_GLOB}/slice=*")
+        if folder.parent.name in complete
+    }

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.operators.lookups import lookup
-from cupcast.plans.load import listed_files, parse_once
-from cupcast.session import concurrently
+from cupcast.plans.load import listed_files, parsed_once
 from cupcast.sources.csv_files import file_records
 from cupcast.sources.csv_types import read_source, source_layouts
 from cupcast.sources.staging import BATCH_COLUMN, Staging, table_of
@@ -35,17 +34,21 @@ class FileIntake:
         return self.log.read()
 
     def _store(self, files: DataFrame, batch_name: str) -> None:
-        cells = parse_once(file_records(listed_files(files)))
-        loaded = cells.groupBy("file_id", "encoding").agg(F.expr("count_if(record_no > 0) AS rows"))
-        entries = lookup(files.select("file_id", "source"), loaded, ["file_id"]).selectExpr(
-            "file_id",
-            "source",
-            "IF(rows IS NULL, 'ignored', 'loaded') AS status",
-            "encoding",
-            "coalesce(rows, 0) AS row_count",
-        )
-        appends = [(self.log, entries)]
-        for source, layout in source_layouts(cells.where("record_no = 0")).items():
-            records = read_source(cells, source, [(name, "string") for name, _ in layout.columns])
-            appends.append((self.staging.streamed(table_of(source)), records))
-        concurrently(files.sparkSession, lambda entry: append_once(*entry, batch_name), appends)
+        with parsed_once(file_records(listed_files(files))) as cells:
+            appends = {self.log: _log_entries(files, cells)}
+            for source, layout in source_layouts(cells.where("record_no = 0")).items():
+                as_text = [(name, "string") for name, _ in layout.columns]
+                table = self.staging.streamed(table_of(source))
+                appends[table] = read_source(cells, source, as_text)
+            append_once(appends, batch_name)
+
+
+def _log_entries(files: DataFrame, cells: DataFrame) -> DataFrame:
+    loaded = cells.groupBy("file_id", "encoding").agg(F.expr("count_if(record_no > 0) AS records"))
+    return lookup(files.select("file_id", "source"), loaded, ["file_id"]).selectExpr(
+        "file_id",
+        "source",
+        "IF(records IS NULL, 'ignored', 'loaded') AS status",
+        "encoding",
+        "coalesce(records, 0) AS row_count",
+    )

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from cupcast.functions.casts import convert, parse_day
 from cupcast.operators.lookups import broadcast_if_small, lookup
 from cupcast.reports.results import with_countries
-from cupcast.session import concurrently
 from cupcast.sources.folders import Folder
 from cupcast.sources.literals import literal_table
 from cupcast.sources.staging import BATCH_COLUMN, SCHEMAS, Staging
@@ -60,8 +59,7 @@ class MatchFacts:
             "stage",
             "match_date",
         )
-        appends = [(self.facts, facts), (self.rejected, rejected)]
-        concurrently(matches.sparkSession, lambda entry: append_once(*entry, batch_name), appends)
+        append_once({self.facts: facts, self.rejected: rejected}, batch_name)
 
 
 class MatchdayTotals:

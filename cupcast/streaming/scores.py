@@ -11,7 +11,7 @@ from cupcast.operators.lookups import broadcast_if_small, lookup
 from cupcast.sources.folders import Folder
 from cupcast.sources.staging import BATCH_COLUMN
 from cupcast.sources.tables import SlicedTable
-from cupcast.streaming.sinks import append_once, for_each_batch
+from cupcast.streaming.sinks import for_each_batch, in_batch
 from cupcast.tournament import STAGES
 
 RUNS_SCHEMA = f"""
@@ -41,7 +41,8 @@ class NewestRuns:
         stored = self.runs.read()
         newest = broadcast_if_small(newest_times(scores.select(*RUN).union(stored.select(*RUN))))
         superseded = lookup(stored, newest, RUN, "left_anti")
-        append_once(self.runs, lookup(scores, newest, RUN, "left_semi"), batch_name, superseded)
+        current = lookup(scores, newest, RUN, "left_semi")
+        self.runs.replace(in_batch(current, batch_name), superseded)
 
 
 class TeamScoring:

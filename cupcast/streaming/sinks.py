@@ -1,12 +1,13 @@
 """Writing micro-batches so that one which is repeated after a failure changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.operators.members import greatest_per_key
+from cupcast.session import concurrently
 from cupcast.sources.staging import BATCH_COLUMN
 from cupcast.sources.tables import SlicedTable
 
@@ -14,7 +15,7 @@ QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call `store` with each micro-batch, computed once, and a name that a repetition keeps.
+    """Call `store` with each micro-batch and a name that a repetition keeps.
 
     The name includes the query's id, so the batches of a query with fresh progress, which counts
     from 0 again, aren't taken for repetitions.
@@ -22,24 +23,31 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        batch.persist()
-        try:
-            store(batch, f"{batch_id:08d}-{query_id}")
-        finally:
-            batch.unpersist()
+        store(batch, f"{batch_id:08d}-{query_id}")
 
     return stream.writeStream.foreachBatch(handle)
 
 
-def append_once(
-    table: SlicedTable, rows: DataFrame, batch_name: str, clearing: DataFrame | None = None
-) -> None:
-    """Add a batch to a table that is sliced by batch, and clear the slices in `clearing`."""
-    table.replace(rows.withColumn(BATCH_COLUMN, F.lit(batch_name)), clearing)
+def in_batch(rows: DataFrame, batch_name: str) -> DataFrame:
+    return rows.withColumn(BATCH_COLUMN, F.lit(batch_name))
+
+
+def append_once(appends: Mapping[SlicedTable, DataFrame], batch_name: str) -> None:
+    """Add rows to tables that are sliced by batch, in place of any earlier attempt's."""
+
+    def append(table: SlicedTable) -> None:
+        table.replace(in_batch(appends[table], batch_name))
+
+    concurrently(next(iter(appends.values())).sparkSession, append, appends)
 
 
 def upsert(table: SlicedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Keep per key the greatest row by `order`, stored or new. Only touched slices are rewritten."""
-    candidates = table.read(rows).unionByName(rows)
-    merged = greatest_per_key(candidates, [*table.slice_by, *key], order)
-    table.replace(merged.hint("rebalance", *table.slice_by))
+    """Keep per key the greatest row by `order`, stored or new. Rewrites touched slices only."""
+    key = [*table.slice_by, *key]
+    newest = greatest_per_key(rows, key, order).persist()
+    try:
+        # No key has over two rows now. Ranges spread a large slice and keep a small one in one file.
+        candidates = table.read(newest).unionByName(newest).repartitionByRange(*key)
+        table.replace(greatest_per_key(candidates, key, order))
+    finally:
+        newest.unpersist()

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cupcast.forecast.boosting import BoostingParams
 from cupcast.forecast.features import FeatureLayout
 from cupcast.forecast.models import StageModels
+from cupcast.forecast.params import BoostingParams
 from cupcast.forecast.validation import backtest_latest_edition, fit_and_validate
 from cupcast.queries import audits, models, streams
 from cupcast.sources.staging import Staging

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cupcast.operators import graphs
 from cupcast.operators.graphs import connected_components, damped_average, follow_pointers
 from cupcast.operators.lookups import broadcast_if_small, by_spelling, canonicalize, lookup
 from cupcast.operators.members import new_members, priority_union
@@ -115,17 +116,23 @@ def test_components_of_long_shuffled_paths(table):
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)
 
 
-def test_damped_average_solves_the_linear_system(table):
+@pytest.mark.parametrize("broadcast_limit", [0, 30])
+def test_damped_average_solves_the_linear_system(
+    table, as_on_a_cluster, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", broadcast_limit)
     dice = np.random.default_rng(4)
     weights = np.diag(dice.integers(1, 4, 29), 1)
     weights[0, 2:20] = 1000
     weights[19, 20] = 0
     weights += weights.T
-    shares, base = weights / weights.sum(axis=1, keepdims=True), dice.uniform(1, 4, 30)
-    links = [(int(a), int(b), shares[a, b], base[a]) for a, b in zip(*weights.nonzero())]
-    schema = "node int, neighbour int, share double, base double"
-    solved = [value for _, value in rows_of(damped_average(table(schema, links), 0.5, 1e-9))]
-    assert solved == pytest.approx(np.linalg.solve(np.eye(30) - shares / 2, base), abs=1e-9)
+    base = dice.uniform(1, 4, 30)
+    exact = np.linalg.solve(np.eye(30) - weights / weights.sum(axis=1, keepdims=True) / 2, base)
+
+    nodes = table("node int, base double", list(enumerate(base)))
+    linked = [(a, b, weights[a, b]) for a, b in zip(*weights.nonzero())]
+    solved = damped_average(nodes, table("node int, neighbour int, weight int", linked), 0.5, 1e-9)
+    assert [value for _, value in rows_of(solved, "node", "value")] == pytest.approx(exact, abs=1e-9)
 
 
 def edit_distance(a: str, b: str) -> int:

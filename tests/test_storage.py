@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from cupcast import scratch
 from cupcast.sources.folders import Folder
 from cupcast.sources.jdbc import session_database
-from cupcast.sources.tables import SlicedTable, Table
+from cupcast.sources.tables import SlicedTable, Table, superseded_versions
 from tests.comparison import in_order, rows_of
 
 SCHEMA = "key string, value int"
@@ -47,6 +47,24 @@ def test_slices_are_replaced_one_by_one_whatever_their_values(table, folder):
     assert rows_of(stored.read(table("key string", ["A", "*", "new"]))) == [("A", 1)]
 
 
+def test_a_version_is_superseded_once_none_of_its_slices_counts(table, folder):
+    plain, sliced = Table(folder / "plain"), SlicedTable(folder / "sliced", ["key"])
+    for keys in ("ab", "a", "a", "c"):
+        for stored in (plain, sliced):
+            stored.replace(table("key string", keys))
+    assert [int(version.name[1:]) for version in superseded_versions(plain.folder)] == [1, 2, 3]
+    assert [int(version.name[1:]) for version in superseded_versions(sliced.folder)] == [2]
+
+
+def test_only_a_folder_made_for_the_purpose_is_ever_removed(folder):
+    with folder.for_the_block():
+        folder.touch("file")
+        with pytest.raises(FileExistsError), folder.for_the_block():
+            pass
+        assert (folder / "file").exists()
+    assert not folder.exists()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, settings, tmp_path):
     with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings({scratch.CHECKPOINT_SETTING: str(tmp_path)}):
@@ -69,5 +87,5 @@ def test_rows_survive_the_database_unchanged(spark, table):
         database.replace("things", table("stale int", [1]))
         database.replace("things", table(SCHEMA, rows[:3]))
         database.append("things", table(SCHEMA, rows[3:]))
-        assert rows_of(database.read(spark, "things")) == in_order(rows)
+        assert rows_of(database.read(spark, "things", "value", range(2, 4))) == in_order(rows)
         assert rows_of(database.query(spark, 'SELECT sum("value") AS total FROM things')) == [(13,)]

@@ -4,12 +4,14 @@ from decimal import Decimal
 import pytest
 
 from cupcast.plans.dashboard import read_panel, refresh_dashboard
+from cupcast.plans.export import export_warehouse
 from cupcast.plans.load import load_delivery
 from cupcast.plans.publish import publish_latest_runs, publish_scores
 from cupcast.plans.refresh import refresh_warehouse
 from cupcast.plans.setup import set_up_warehouse
 from cupcast.queries import warehouse as queries
 from cupcast.sources.folders import Folder
+from cupcast.sources.jdbc import Database, session_database
 from cupcast.sources.staging import ALIASES, SCHEMAS, Staging
 from cupcast.sources.tables import Table
 from cupcast.warehouse import views
@@ -195,6 +197,17 @@ def test_publishing_replaces_one_version_and_edition_only(spark, staged, scores,
         publish_scores(snapshot, again, aliases, 2030)
 
 
+def test_the_export_reads_back_like_the_warehouse(spark, small_dir, location):
+    staging, snapshot = Staging(spark, small_dir), refresh_warehouse(spark, small_dir, location)
+    publish_latest_runs(snapshot, staging.scores, staging.aliases)
+    with session_database(spark) as embedded:
+        database = Database(embedded.url, {"preferTimestampNTZ": "true"}, connections=2)
+        export_warehouse(spark, location, database)
+        for spec in TABLES:
+            copy = database.read(spark, spec.name, spec.primary_key, range(1, 1000))
+            assert rows_of(copy) == rows_of(snapshot.read(spec)) != []
+
+
 def test_adding_countries_again_changes_nothing(spark, table, location):
     dimension = Table(Folder(spark, location), DIM_COUNTRY.schema)
     dimension.replace(table(DIM_COUNTRY.schema, [(7, "B", "North", 1)]))
