@@ -1 +1 @@
-"""Features, boosted-tree classifiers and the measures by which forecasts are judged."""
+"""Features, boosted-tree classifiers and measures of how good forecasts were."""

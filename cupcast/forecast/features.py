@@ -44,7 +44,7 @@ class FeatureLayout:
     def of(cls, *frames: DataFrame) -> FeatureLayout:
         """The layout that covers the columns and categories of all the frames."""
         values = union_all(frame.select(CATEGORY) for frame in frames).dropna().distinct()
-        categories = [row[0] for row in values.orderBy(CATEGORY).limit(MAX_CATEGORIES + 1).collect()]
+        categories = sorted(value for (value,) in values.take(MAX_CATEGORIES + 1))
         if len(categories) > MAX_CATEGORIES:
             raise ValueError(f"Column {CATEGORY} has more than {MAX_CATEGORIES} different values")
         return cls(numeric_features(*frames), categories)

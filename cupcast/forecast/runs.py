@@ -16,7 +16,9 @@ def newest_times(scores: DataFrame) -> DataFrame:
     return scores.groupBy(*SLICE).agg(F.max("scored_at").alias("scored_at"))
 
 
-def latest_runs(scores: DataFrame, year: int | None = None, version: str | None = None) -> DataFrame:
+def latest_runs(
+    scores: DataFrame, year: int | None = None, version: str | None = None
+) -> DataFrame:
     """The rows of each model version's newest run, per year or for just one year or version."""
     for column, value in {"year": year, "model_version": version}.items():
         if value is not None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cupcast.operators.lookups import lookup
 from cupcast.scratch import materialize
 
-STEPS_BETWEEN_CHECKS = 6
+STEPS_BETWEEN_CHECKS = 4
 
 # The state of a node is three numbers, so this bounds a broadcast at some 100 MB.
 MAX_BROADCAST_NODES = 1_000_000
@@ -37,7 +37,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         )
         before = ended
         walks, (ended, total) = _store_and_measure(longer, F.count_if("ended"), F.count("*"))
-        # A chain has a walk of every length up to its own, so each step ends one until none is left.
+        # A chain holds walks of all lengths up to its own, so only circles outlast an idle step.
         if ended in (before, total):
             return walks.selectExpr(
                 "node", "IF(ended, target, NULL) AS end", "IF(ended, hops, NULL) AS hops"

@@ -27,8 +27,8 @@ def screen(rows: DataFrame, types: Mapping[str, str], required: Sequence[str] =
         F.when(value.isNull() & ~is_missing(rows, name), f"{name} is no valid {types[name]}")
         for name, value in converted.items()
     ]
-    judged = rows.withColumn("reason", F.coalesce(*faults, F.lit(None).cast("string")))
+    marked = rows.withColumn("reason", F.coalesce(*faults, F.lit(None).cast("string")))
     return Screened(
-        accepted=judged.where("reason IS NULL").drop("reason").withColumns(converted),
-        rejected=judged.where("reason IS NOT NULL"),
+        accepted=marked.where("reason IS NULL").drop("reason").withColumns(converted),
+        rejected=marked.where("reason IS NOT NULL"),
     )

@@ -33,13 +33,14 @@ def refresh_dashboard(
     chances, stats, lines = concurrently(
         spark, materialize, [inputs.chances, inputs.team_stats, inputs.player_lines]
     )
+    confederations = inputs.confederations
     panels = [
         ("predictions", "championship_ranking", predictions.championship_ranking(chances)),
         ("predictions", "predicted_champion", predictions.predicted_champion(chances)),
         ("predictions", "top_contenders", predictions.top_contenders(chances)),
         ("teams", "team_profile", teams.team_profile(stats, selected)),
         ("teams", "team_comparison", teams.team_comparison(stats, selected)),
-        ("teams", "possession_gauge", teams.possession_gauge(stats, inputs.confederations, selected)),
+        ("teams", "possession_gauge", teams.possession_gauge(stats, confederations, selected)),
         ("players", "top_scorers", players.top_scorers(lines)),
         ("players", "assist_leaders", players.assist_leaders(lines)),
         ("players", "squad_leaders", players.squad_leaders(lines)),

@@ -62,12 +62,14 @@ def repeated_natural_keys(staging: Staging) -> DataFrame:
 
 def missing_parents(staging: Staging, year: int = CURRENT_YEAR) -> DataFrame:
     """The countries and years that rows name but the dimensions wouldn't have."""
+    spellings = spelling_counts(staging, COUNTRY_CHILDREN)
     names = (
-        canonicalize(spelling_counts(staging, COUNTRY_CHILDREN), staging.aliases, orphan_value="raw_name")
+        canonicalize(spellings, staging.aliases, orphan_value="raw_name")
         .groupBy(F.col("source_column").alias("child_column"), "orphan_value")
         .agg(F.sum("row_count").alias("row_count"))
     )
-    countries = lookup(names, known_countries(staging), {"orphan_value": "country_name"}, "left_anti")
+    known = known_countries(staging)
+    countries = lookup(names, known, {"orphan_value": "country_name"}, "left_anti")
     years = (
         orphans(staging.table(table).where(F.col("year") != year), "year", staging.editions, "year")
         .selectExpr(f"'{table}.year' AS child_column", "string(year) AS orphan_value", "row_count")

@@ -59,7 +59,8 @@ def unmatched_teams(staging: Staging, repairs: Mapping[str, str] = NAME_REPAIRS)
 
 def alias_suggestions(staging: Staging) -> DataFrame:
     """Match teams outside the current field that are at most one letter from a country in it."""
-    field = canonicalize(staging.field, staging.aliases, name="team").select("name").dropna().distinct()
+    entrants = staging.field.dropna(subset=["team"])
+    field = canonicalize(entrants, staging.aliases, name="team").select("name").distinct()
     teams = (
         canonicalize(spelling_counts(staging, MATCH_SIDES), staging.aliases, name="raw_name")
         .groupBy("name")
@@ -79,7 +80,9 @@ def alias_chains(aliases: DataFrame) -> DataFrame:
         "node AS raw_name",
         "end AS final_name",
         "int(hops) AS hops",
-        "CASE WHEN hops IS NULL THEN 'cycle' WHEN hops = 1 THEN 'direct' ELSE 'chain' END AS status",
+        """CASE WHEN hops IS NULL THEN 'cycle'
+                WHEN hops = 1 THEN 'direct'
+                ELSE 'chain' END AS status""",
     )
     identities = aliases.where("raw_name = canonical_name").selectExpr(
         "raw_name", "raw_name AS final_name", "0 AS hops", "'identity' AS status"

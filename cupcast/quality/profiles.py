@@ -85,9 +85,7 @@ def _profile(rows: DataFrame, columns: Sequence[str], sql_type: str) -> DataFram
             F.count("value").alias("distinct_values"),
             F.min("value").cast("double").alias("min_value"),
             F.max("value").cast("double").alias("max_value"),
-            F.expr("sum(double(value) * count) / sum(count) FILTER (WHERE value IS NOT NULL)").alias(
-                "mean_value"
-            ),
+            F.expr("sum(double(value) * count) / sum(nvl2(value, count, NULL)) AS mean_value"),
         )
     )
     names = literal_table(rows.sparkSession, enumerate(columns), "position int, column_name string")

@@ -39,7 +39,8 @@ def rank_disagreements(staging: Staging) -> DataFrame:
         ),
     }
     statements = union_all(
-        rows.dropna().distinct().withColumn(source, F.col("rank")) for source, rows in sources.items()
+        rows.dropna().distinct().withColumn(source, F.col("rank"))
+        for source, rows in sources.items()
     )
     return (
         canonicalize(statements, staging.aliases, country_name="team")

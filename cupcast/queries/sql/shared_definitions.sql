@@ -142,7 +142,7 @@ feature_texts AS (
 ),
 feature_values AS (
     SELECT frame, row_no, version, feature,
-           CASE WHEN regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+           CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                  AND isfinite(try_cast(cell AS double))
                 THEN try_cast(cell AS double) END AS value
     FROM feature_texts

@@ -69,8 +69,8 @@ class StagingInputs:
         return dimensions.confederations(self.staging.field, self.staging.aliases)
 
     def _facts(self, rows: DataFrame, fact: TableSpec) -> DataFrame:
-        accepted = screen_measures(rows, fact).accepted
-        return self._known(canonicalize(accepted, self.staging.aliases, country_name="team_country"))
+        named = canonicalize(rows, self.staging.aliases, country_name="team_country")
+        return self._known(screen_measures(named, fact).accepted)
 
     def _known(self, rows: DataFrame) -> DataFrame:
         known = dimensions.known_countries(self.staging)

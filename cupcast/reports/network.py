@@ -28,7 +28,10 @@ def strength_rating(played: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     )
     countries = (
         links.groupBy("node")
-        .agg(F.expr("sum(weight) AS played"), F.expr("sum(points) / sum(weight) AS points_per_match"))
+        .agg(
+            F.sum("weight").alias("played"),
+            F.expr("sum(points) / sum(weight) AS points_per_match"),
+        )
         .withColumn("base", 1 + F.col("points_per_match"))
     )
     return damped_average(countries, links, OPPONENT_WEIGHT, tolerance).selectExpr(

@@ -14,7 +14,8 @@ PLAYER = ("player_name", "country_name")
 
 def top_scorers(lines: DataFrame, size: int = 10) -> DataFrame:
     """The players with most goals, summed over their clubs."""
-    return _leaderboard(lines, ["goals", "assists", "penalties", "matches_played"], "goal_rank", size)
+    counts = ["goals", "assists", "penalties", "matches_played"]
+    return _leaderboard(lines, counts, "goal_rank", size)
 
 
 def assist_leaders(lines: DataFrame, size: int = 10) -> DataFrame:

@@ -58,7 +58,8 @@ def all_time_table(played: DataFrame) -> DataFrame:
     table = _records(appearances(played), "country_name").withColumns(
         {"points": F.expr("3 * wins + draws"), "difference": F.expr("goals_for - goals_against")}
     )
-    ranked = rank_descending(materialize(table), ["points", "difference", "goals_for"], "table_rank")
+    measures = ["points", "difference", "goals_for"]
+    ranked = rank_descending(materialize(table), measures, "table_rank")
     return ranked.drop("difference").withColumnsRenamed(
         {"wins": "won", "draws": "drawn", "losses": "lost"}
     )
@@ -90,7 +91,7 @@ def recent_form(played: DataFrame, days: int = FOUR_YEARS_IN_DAYS) -> DataFrame:
     Matches are first summed by day, so a country's window holds at most one row per calendar day.
     The record is the difference of two running sums; a sliding frame would be summed for each row.
     """
-    dated = played.withColumn("match_date", parse_day(F.col("date"))).where("match_date IS NOT NULL")
+    dated = played.withColumn("match_date", parse_day(F.col("date"))).dropna(subset=["match_date"])
     daily = _records(appearances(dated, "match_date"), "country_name", "match_date")
     history = Window.partitionBy("country_name").orderBy("day")
     before = history.rangeBetween(Window.unboundedPreceding, -1)
@@ -123,7 +124,7 @@ def knockout_winners(played: DataFrame) -> DataFrame:
             "stage",
             "home_country",
             "away_country",
-            "CASE WHEN home_won THEN home_country WHEN NOT home_won THEN away_country END AS winner",
+            "CASE home_won WHEN true THEN home_country WHEN false THEN away_country END AS winner",
             """CASE WHEN score1 != score2 THEN 'score'
                     WHEN home_won IS NULL THEN 'unknown'
                     ELSE 'penalties' END AS decided_by""",
@@ -144,8 +145,12 @@ def stage_totals(matches: DataFrame, editions: DataFrame) -> DataFrame:
     )
     # A rollup would triple the matches before counting them, and lose its total if there are none.
     sums = [F.zeroifnull(F.sum(count)).alias(count) for count in ("matches", "goals", "draws")]
-    levels = {"stage": stages, "edition": stages.groupBy("year").agg(*sums), "all": stages.agg(*sums)}
-    totals = union_all(rows.select(F.lit(name).alias("level"), "*") for name, rows in levels.items())
+    levels = {
+        "stage": stages,
+        "edition": stages.groupBy("year").agg(*sums),
+        "all": stages.agg(*sums),
+    }
+    totals = union_all(rows.withColumn("level", F.lit(name)) for name, rows in levels.items())
     hosts = editions.groupBy("year").agg(F.min("host").alias("host_nation"))
     return lookup(totals, hosts, ["year"]).selectExpr(
         "level",

@@ -10,14 +10,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These affect speed only. Every job gives the same rows in a session without them.
+# These bear on speed and memory only. Every job gives the same rows in a session without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 partitions Spark would record average block sizes only, and overlook hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_JOBS = 8

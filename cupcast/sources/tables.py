@@ -93,7 +93,7 @@ class SlicedTable:
 def superseded_versions(folder: Folder) -> list[Folder]:
     """The versions of a table, warehouse or dashboard that new readers no longer need.
 
-    Nothing removes them by itself, because only the operator knows when the last old reader is done.
+    No job removes them, because only the operator knows when the last old reader is done.
     """
     current = current_version(folder)
     in_use = {part.parent.name for part in _slice_folders(folder).values()}

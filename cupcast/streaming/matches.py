@@ -40,7 +40,7 @@ class MatchFacts:
         years = literal_table(staging.spark, [(year,)], "edition int").union(
             staging.editions.select(convert(staging.editions, "year", "int"))
         )
-        self.editions = broadcast_if_small(years.distinct().selectExpr("edition", "edition AS year"))
+        self.editions = broadcast_if_small(years.distinct().selectExpr("*", "edition AS year"))
 
     def writer(self, matches: DataFrame) -> DataStreamWriter:
         return for_each_batch(matches, self._store)
@@ -66,7 +66,7 @@ class MatchdayTotals:
     """Keeps totals per match day current while results arrive late and more than once.
 
     No result is ever too late, so there is no watermark: the state holds a 32-byte digest of every
-    match seen. Run it with the RocksDB state store when that outgrows the executors' memory.
+    match seen. A session from `build_session` keeps it in RocksDB, off the executors' heap.
     """
 
     def __init__(self, spark: SparkSession, location: str):

@@ -46,7 +46,7 @@ def upsert(table: SlicedTable, rows: DataFrame, key: Sequence[str], order: Seque
     key = [*table.slice_by, *key]
     newest = greatest_per_key(rows, key, order).persist()
     try:
-        # No key has over two rows now. Ranges spread a large slice and keep a small one in one file.
+        # No key has over two rows now. Ranges spread a large slice and keep a small one together.
         candidates = table.read(newest).unionByName(newest).repartitionByRange(*key)
         table.replace(greatest_per_key(candidates, key, order))
     finally:

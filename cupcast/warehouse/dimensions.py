@@ -82,14 +82,17 @@ def edition_dimension(editions: DataFrame, year: int) -> Screened:
 
 
 def player_dimension(players: DataFrame, country_keys: DataFrame) -> Screened:
-    """The distinct players by name, country, position and club. An unknown country is null."""
+    """The distinct players by name, country, position and club. An unknown country is null.
+
+    This dimension is as large as a fact table, so a member's id is its first `source_row`.
+    """
     accepted, rejected = screen(players, {}, required=["player"])
     members = (
         lookup(accepted, country_keys, {"team_country": "spelling"})
-        .selectExpr("player AS player_name", "country_id", "position", "club")
-        .distinct()
+        .groupBy(F.col("player").alias("player_name"), "country_id", "position", "club")
+        .agg(F.min("source_row").alias("player_id"))
     )
-    return Screened(number_rows(members, members.columns, "player_id"), rejected)
+    return Screened(members, rejected)
 
 
 def country_keys(countries: DataFrame, aliases: DataFrame) -> DataFrame:

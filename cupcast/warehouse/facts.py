@@ -1,17 +1,16 @@
 """The rows of the three fact tables. A lookup that fails leaves a null key and drops nothing.
 
-Match and team facts take the position of their staged row as their id. That is unique, equal on
-every rerun and leads back to the source, and it spares sorting the largest table.
+A fact takes the position of its staged row, `source_row`, as its id. That is unique, equal on every
+rerun and leads back to the source, and it spares sorting the largest tables.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupcast.functions.casts import convert
 from cupcast.operators.lookups import lookup
-from cupcast.operators.ordering import number_rows
 from cupcast.operators.screening import Screened, screen
 from cupcast.warehouse.schema import FACT_MATCHES, FACT_PLAYER_STATS, FACT_TEAM_STATS, TableSpec
 
@@ -66,16 +65,22 @@ def player_facts(
 ) -> Screened:
     """Each player row once per dimension row with its name and country, or once without any.
 
-    The source can't tell a namesake from a change of club, so such rows multiply.
+    The source can't tell a namesake from a change of club, so such rows multiply. The ids of the
+    further copies lie above those of all staged rows.
     """
     accepted, rejected = screen_measures(players, FACT_PLAYER_STATS)
+    copy = F.row_number().over(Window.partitionBy("player_name", "country_id").orderBy("player_id"))
     facts = lookup(
         lookup(accepted, country_keys, {"team_country": "spelling"}),
-        dim_player.select("player_name", "country_id", "player_id"),
+        dim_player.select("player_name", "country_id", "player_id", (copy - 1).alias("copy")),
         {"player": "player_name", "country_id": "country_id"},
-    ).select("source_row", "player_id", *MEASURES[FACT_PLAYER_STATS].values())
-    numbered = number_rows(facts, ["source_row", "player_id"], "stat_id").drop("source_row")
-    return Screened(numbered.withColumn("edition_id", F.lit(edition_id)), rejected)
+    ).select(
+        F.expr(f"source_row + coalesce(copy, 0) * {players.count()}L AS stat_id"),
+        "player_id",
+        F.lit(edition_id).alias("edition_id"),
+        *MEASURES[FACT_PLAYER_STATS].values(),
+    )
+    return Screened(facts, rejected)
 
 
 def team_facts(teams: DataFrame, country_keys: DataFrame, edition_id: int) -> Screened:

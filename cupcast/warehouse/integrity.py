@@ -9,12 +9,14 @@ from cupcast.operators.constraints import null_counts, orphans, repeated_keys
 from cupcast.operators.members import union_all
 from cupcast.warehouse.schema import TableSpec
 
+Parents = Mapping[TableSpec, DataFrame]
+
 
 class IntegrityError(Exception):
     """Rows break a rule of their table."""
 
 
-def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def violations(spec: TableSpec, rows: DataFrame, parents: Parents) -> DataFrame:
     """One row per broken `rule`, with the `row_count` of the rows that break it."""
     required = [name for name, field in spec.fields.items() if field.required]
     unique = [name for name, field in spec.fields.items() if field.unique]
@@ -25,12 +27,12 @@ def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[TableSpec, Dat
     nulls = null_counts(rows, required).selectExpr(
         "column_name || ' is null' AS rule", "null_rows AS row_count"
     )
-    found = [part.select(F.lit(rule).alias("rule"), "row_count") for rule, part in offenders.items()]
+    found = [bad.select(F.lit(rule).alias("rule"), "row_count") for rule, bad in offenders.items()]
     totals = union_all([nulls, *found]).groupBy("rule").agg(F.sum("row_count").alias("row_count"))
     return totals.where("row_count > 0")
 
 
-def enforce(spec: TableSpec, rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> None:
+def enforce(spec: TableSpec, rows: DataFrame, parents: Parents) -> None:
     """Raise `IntegrityError` if `rows` break a required column, a unique key or a foreign key."""
     if broken := sorted(violations(spec, rows, parents).collect()):
         details = "; ".join(f"{rule} in {count} rows" for rule, count in broken)

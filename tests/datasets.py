@@ -57,7 +57,9 @@ SCORES = [0.0, 0.03125, 0.09375, 0.1, 0.25, 0.250001, 0.7, 0.99999, 1.0]
 
 
 def schema_of(table: str) -> pa.Schema:
-    ddl = f"team string, {SCHEMAS[table]}, pens_won double" if table == "stg_teams" else SCHEMAS[table]
+    ddl = SCHEMAS[table]
+    if table == "stg_teams":
+        ddl = f"team string, {ddl}, pens_won double"
     columns = (column.split() for column in ddl.split(","))
     return pa.schema([(name, ARROW_TYPES[sql_type]) for name, sql_type in columns])
 
@@ -186,7 +188,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             team=anyone,
             **dict.fromkeys(TARGETS, SCORES),
         ),
-        "stg_train": team_history(dice, 1500, [2014, 2018, 2022, 2014, 2018, 2022, None], COUNTRIES),
+        "stg_train": team_history(dice, 1500, [2014, 2018, 2022] * 2 + [None], COUNTRIES),
         "stg_test": [
             row | dict.fromkeys(TARGETS) | {"continent": dice.choice(["East", "Outer Isles", None])}
             for row in team_history(dice, 120, [2026], anyone)
@@ -227,7 +229,8 @@ def delivery_of(tables: dict[str, list[dict]]) -> list[dict]:
         if table.startswith("stg_") and table != "stg_top_scorers":
             plain = as_csv(table, rows[0::2], lineterminator="\n") + "\n\n"
             quoted = as_csv(table, rows[1::2], quoting=csv.QUOTE_ALL).removesuffix("\r\n")
-            texts = [plain.encode(), quoted.encode("latin-1", "replace"), as_csv(table, []).encode()]
+            header_only = as_csv(table, [])
+            texts = [plain.encode(), quoted.encode("latin-1", "replace"), header_only.encode()]
             contents += [(table.removeprefix("stg_"), text) for text in texts]
     return [
         {"file_id": n, "source": source, "file_name": f"{source}_{n}.csv", "content": content}

@@ -53,14 +53,18 @@ def test_screen_keeps_missing_values_and_names_the_first_fault(table):
     rows = table("name string, goals string", [("a", None), ("b", "2"), ("c", "x"), (None, "x")])
     accepted, rejected = screen(rows, {"goals": "int"}, required=["name"])
     assert rows_of(accepted) == [("a", None), ("b", 2)]
-    assert rows_of(rejected) == [("c", "x", "goals is no valid int"), (None, "x", "name is missing")]
+    assert rows_of(rejected) == [
+        ("c", "x", "goals is no valid int"),
+        (None, "x", "name is missing"),
+    ]
 
 
 def test_repairs_cover_the_whole_name_and_are_idempotent(table):
     # Damaged spellings made up for the test.
     names = {"Tesao": "Tesaçao", "Tesa\n?o": "Tesaçao", "tesa?o": "tesa?o", "Tesa?o ": "Tesa?o "}
     once = repaired(F.col("name"), {"Tesa%o": "Tesaçao"})
-    mended = table("name string", [*names, None]).select(once, repaired(once, {"Tesa%o": "Tesaçao"}))
+    twice = repaired(once, {"Tesa%o": "Tesaçao"})
+    mended = table("name string", [*names, None]).select(once, twice)
     assert [tuple(row) for row in mended.collect()] == [(n, n) for n in (*names.values(), None)]
 
 

@@ -12,7 +12,8 @@ OUTCOMES = "model string, score double, positives bigint, negatives bigint"
 
 
 def test_tied_scores_count_half_and_one_class_has_no_area(table):
-    rows = [("a", 0.1, 0, 1), ("a", 0.5, 0, 1), ("a", 0.5, 1, 0), ("a", 0.9, 1, 0), ("b", 0.5, 0, 3)]
+    rows = [("a", 0.1, 0, 1), ("a", 0.5, 0, 1), ("a", 0.5, 1, 0), ("a", 0.9, 1, 0)]
+    rows.append(("b", 0.5, 0, 3))
     assert rows_of(exact_auc(table(OUTCOMES, rows), ["model"])) == [
         ("a", 2, 2, 0.875),
         ("b", 0, 3, None),
@@ -50,7 +51,11 @@ def test_approx_roc_auc(spark, awkward_dir, medium_dir):
 def test_approx_distinct_opponents(spark, staged):
     dice = random.Random(6)
     matches = [
-        {"team1": "Hub", "team2": f"T{dice.randrange(15_000)}", "venue": dice.choice([None, "", str(n)])}
+        {
+            "team1": "Hub",
+            "team2": f"T{dice.randrange(15_000)}",
+            "venue": dice.choice([None, "", str(n)]),
+        }
         for n in range(30_000)
     ]
     seen = defaultdict(list)

@@ -84,7 +84,7 @@ def test_approx_feature_quantiles(spark, awkward_dir, medium_dir):
             values = sorted(v for row in history if (v := as_number(row[feature])) is not None)
             centre, reach = count * percentile // 100, count // 100
             assert count == len(values)
-            assert estimate in values[centre - reach : centre + reach] if values else estimate is None
+            assert estimate in (values[centre - reach : centre + reach] if values else [None])
 
 
 def test_stage_probabilities(spark, staging, awkward_dir):
@@ -97,12 +97,28 @@ def test_stage_probabilities(spark, staging, awkward_dir):
         assert rank_correlation(scored, target) < -0.6
 
 
+def test_title_favourites(spark, staged):
+    tables = datasets.awkward_tables()
+    field = [row | {"team": f"{n}", RANK: n} for n, row in enumerate(tables["stg_test"][:60], 1)]
+    favourites = models.title_favourites(spark, staged(**tables | {"stg_test": field}))
+    places, teams, shares = zip(*rows_of(favourites, "place", "team", "winner_share"))
+    assert places == tuple(range(1, 11))
+    assert max(map(int, teams)) <= 15
+    assert list(shares) == sorted(shares, reverse=True) and 0.7 < sum(shares) < 1
+
+
+def test_nothing_is_published_without_a_history(spark, staged):
+    with pytest.raises(ValueError, match="no past editions"):
+        models.train_and_publish(spark, staged(stg_test=[{"row_no": 1, "team": "Avon"}]))
+
+
 def test_cross_validation(spark, awkward_dir):
     report = models.cross_validation(spark, awkward_dir).toPandas().set_index(["target", "fold"])
     folds = expected_rows("stratified_folds", awkward_dir).to_pandas().groupby(["target", "fold"])
     assert report.row_count.to_dict() == folds.size().to_dict()
     assert report.positives.to_dict() == folds.label.sum().to_dict()
-    assert list(report.mean_auc) == pytest.approx(list(report.groupby("target").auc.transform("mean")))
+    means = report.groupby("target").auc.transform("mean")
+    assert list(report.mean_auc) == pytest.approx(list(means))
     assert report.mean_auc.min() > 0.85
 
 
@@ -124,7 +140,7 @@ def test_too_few_positives_leave_the_mean_open_but_the_model_fitted(staging):
     measured = rows_of(report.where("auc IS NOT NULL"), "target", "fold")
     assert measured == [("winner", 1), ("winner", 2), ("winner", 3)]
     assert rows_of(report, "mean_auc") == [(None,)] * 10
-    assert fitted.score(staging.test).where("winner BETWEEN 0 AND 1").count() == staging.test.count()
+    assert all(0 < row.winner < 1 for row in fitted.score(staging.test).collect())
 
 
 def test_champion_classifier(spark, staging, awkward_dir):
@@ -147,7 +163,8 @@ def test_a_saved_model_scores_alike_and_sees_features_only(spark, staging, tmp_p
             "continent": F.nullif("continent", F.lit("Outer Isles")),
         }
     )
-    reloaded = StageModels.load(spark, str(tmp_path)).score(disguised.select(disguised.columns[::-1]))
+    reordered = disguised.select(disguised.columns[::-1])
+    reloaded = StageModels.load(spark, str(tmp_path)).score(reordered)
     columns = ("row_no", *TARGETS)
     assert rows_of(reloaded, *columns) == rows_of(fitted.score(staging.test), *columns)
 
@@ -163,7 +180,8 @@ def test_held_out_labels_do_not_leak(staging):
     unused = "version = 2022 OR version IS NULL"
     flipped = staging.train.withColumn("winner", F.expr(f"IF({unused}, 1 - winner, winner)"))
     backtest = partial(backtest_latest_edition, params=FEW_TREES)
-    assert rows_of(backtest(flipped).drop("label")) == rows_of(backtest(staging.train).drop("label"))
+    altered, original = (backtest(rows).drop("label") for rows in (flipped, staging.train))
+    assert rows_of(altered) == rows_of(original)
 
 
 def test_feature_importance(spark, awkward_dir):

@@ -4,7 +4,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cupcast.operators import graphs
 from cupcast.operators.graphs import connected_components, damped_average, follow_pointers
@@ -132,7 +131,8 @@ def test_damped_average_solves_the_linear_system(
     nodes = table("node int, base double", list(enumerate(base)))
     linked = [(a, b, weights[a, b]) for a, b in zip(*weights.nonzero())]
     solved = damped_average(nodes, table("node int, neighbour int, weight int", linked), 0.5, 1e-9)
-    assert [value for _, value in rows_of(solved, "node", "value")] == pytest.approx(exact, abs=1e-9)
+    _, values = zip(*rows_of(solved, "node", "value"))
+    assert values == pytest.approx(exact, abs=1e-9)
 
 
 def edit_distance(a: str, b: str) -> int:

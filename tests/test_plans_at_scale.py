@@ -37,7 +37,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, as_on_a_cluster, settings, plan_of):
+def test_a_lookup_splits_a_hot_key_even_between_aggregations(
+    spark, as_on_a_cluster, settings, plan_of
+):
     with settings(SMALL_SKEW):
         rows = spark.range(0, 90_000, 1, 8).selectExpr(
             "IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS payload"

@@ -8,7 +8,7 @@ from cupcast.queries import catalog
 from tests.comparison import assert_same_table, expected_rows
 
 QUERIES = catalog.by_name()
-WITH_SQL = [name for name in QUERIES if files("cupcast.queries").joinpath(f"sql/{name}.sql").is_file()]
+WITH_SQL = [name for name in QUERIES if (files("cupcast.queries") / f"sql/{name}.sql").is_file()]
 
 
 def check(spark, name: str, data_dir: str) -> None:

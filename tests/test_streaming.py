@@ -78,7 +78,7 @@ def test_newest_runs(run_with_a_crash, spark, staging, output, awkward_dir):
 
 
 @pytest.mark.parametrize("microseconds", [(0, 417), (417, 0)])
-def test_the_newer_run_wins_whichever_comes_first(spark, staging, output, awkward_dir, microseconds):
+def test_the_newer_run_wins_in_either_order(spark, staging, output, awkward_dir, microseconds):
     job = NewestRuns(spark, output)
     for microsecond in microseconds:
         backfill(job, staging.scores.where(f"date_part('s', scored_at) * 1e6 = {microsecond}"), 1)

@@ -66,7 +66,8 @@ def test_warehouse_setup_describes_what_it_stored(spark, awkward_dir):
 
 def test_setup_refuses_a_faulty_alias_table(spark, table, location):
     aliases = table(SCHEMAS[ALIASES], [("a", "b"), ("a", "c"), ("d", None)])
-    with pytest.raises(IntegrityError, match="canonical_name is null in 1.*raw_name is repeated in 2"):
+    both_faults = "canonical_name is null in 1 rows; raw_name is repeated in 2 rows"
+    with pytest.raises(IntegrityError, match=both_faults):
         set_up_warehouse(spark, location, location, aliases)
 
 
@@ -188,7 +189,8 @@ def test_publishing_replaces_one_version_and_edition_only(spark, staged, scores,
     others = [("v1", 2022, "A", Decimal("0.1")), ("v2", 2026, "A", Decimal("0.3"))]
     assert (written, rows_of(unmatched)) == (4, [("v1", "Atlantis")])
     assert titles() == sorted([*others, ("v1", 2026, "B", Decimal("0.6"))])
-    assert rows_of(snapshot.read(PREDICTIONS), "prediction_id", "predicted_at")[-1] == (16, LOADED_AT)
+    stamps = rows_of(snapshot.read(PREDICTIONS), "prediction_id", "predicted_at")
+    assert stamps[-1] == (16, LOADED_AT)
     snapshot.validate(PREDICTIONS)
 
     publish_scores(snapshot, scores(), aliases, versions=["v1"])
