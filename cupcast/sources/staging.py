@@ -83,9 +83,9 @@ def _typed_table(name: str) -> property:
 class Staging:
     """The tables in a staging location.
 
-    A table is looked for as the load job stores it, then as the file intake does, and then as
-    `<name>.parquet`, where any other tool may supply it in the types of `SCHEMAS`. It is opened
-    once, so a job sees one state of it even if a load comes in between.
+    A table comes from either the load job or the file intake. Failing that, any other tool may
+    supply it as `<name>.parquet` in the types of `SCHEMAS`. It is opened once, so a job sees one
+    state of it even if a load comes in between.
     """
 
     matches = _typed_table("stg_matches")
@@ -155,9 +155,12 @@ class Staging:
         return self._opened[name]
 
     def _find(self, name: str, expected: StructType | None = None) -> DataFrame | None:
-        for table in (self.loaded(name), self.streamed(name)):
-            if table.folder.exists() and table.exists():
-                return table.read().drop(BATCH_COLUMN)
+        kinds = (self.loaded(name), self.streamed(name))
+        found = [table for table in kinds if table.folder.exists() and table.exists()]
+        if len(found) > 1:
+            raise ValueError(f"{name} was both loaded and streamed into {self.folder.path}")
+        if found:
+            return found[0].read().drop(BATCH_COLUMN)
         supplied = self.folder / f"{name}.parquet"
         return read_parquet([supplied], expected) if supplied.exists() else None
 

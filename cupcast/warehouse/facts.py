@@ -70,9 +70,10 @@ def player_facts(
     """
     accepted, rejected = screen_measures(players, FACT_PLAYER_STATS)
     copy = F.row_number().over(Window.partitionBy("player_name", "country_id").orderBy("player_id"))
+    members = dim_player.dropna(subset=["country_id"])
     facts = lookup(
         lookup(accepted, country_keys, {"team_country": "spelling"}),
-        dim_player.select("player_name", "country_id", "player_id", (copy - 1).alias("copy")),
+        members.select("player_name", "country_id", "player_id", (copy - 1).alias("copy")),
         {"player": "player_name", "country_id": "country_id"},
     ).select(
         F.expr(f"source_row + coalesce(copy, 0) * {players.count()}L AS stat_id"),

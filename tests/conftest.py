@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -54,6 +55,14 @@ def as_on_a_cluster(settings):
         yield
 
 
+@pytest.fixture(scope="module")
+def in_background():
+    """Starts a function and gives its future. Queries on small tables leave most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    yield pool.submit
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def table(spark):
     """Builds a table from a schema and rows; a row of one column may be given as its value."""

@@ -29,6 +29,20 @@ def staging(spark, awkward_dir):
     return Staging(spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, in_background, awkward_dir):
+    queries = (
+        models.stage_probabilities,
+        models.cross_validation,
+        models.champion_classifier,
+        models.edition_holdout,
+        models.feature_importance,
+        streams.stream_team_scoring,
+    )
+    running = {query: in_background(query, spark, awkward_dir) for query in queries}
+    return lambda query: running[query].result()
+
+
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     differences = scores[labels == 1].to_numpy()[:, None] - scores[labels != 1].to_numpy()
     return (differences > 0).mean() + (differences == 0).mean() / 2
@@ -87,8 +101,8 @@ def test_approx_feature_quantiles(spark, awkward_dir, medium_dir):
             assert estimate in (values[centre - reach : centre + reach] if values else [None])
 
 
-def test_stage_probabilities(spark, staging, awkward_dir):
-    scored = with_rank(models.stage_probabilities(spark, awkward_dir), staging.test)
+def test_stage_probabilities(result_of, staging):
+    scored = with_rank(result_of(models.stage_probabilities), staging.test)
     history = staging.train.toPandas()
     assert len(scored) == staging.test.count()
     assert scored.winner_share.sum() == pytest.approx(1)
@@ -112,8 +126,8 @@ def test_nothing_is_published_without_a_history(spark, staged):
         models.train_and_publish(spark, staged(stg_test=[{"row_no": 1, "team": "Avon"}]))
 
 
-def test_cross_validation(spark, awkward_dir):
-    report = models.cross_validation(spark, awkward_dir).toPandas().set_index(["target", "fold"])
+def test_cross_validation(result_of, awkward_dir):
+    report = result_of(models.cross_validation).toPandas().set_index(["target", "fold"])
     folds = expected_rows("stratified_folds", awkward_dir).to_pandas().groupby(["target", "fold"])
     assert report.row_count.to_dict() == folds.size().to_dict()
     assert report.positives.to_dict() == folds.label.sum().to_dict()
@@ -143,8 +157,8 @@ def test_too_few_positives_leave_the_mean_open_but_the_model_fitted(staging):
     assert all(0 < row.winner < 1 for row in fitted.score(staging.test).collect())
 
 
-def test_champion_classifier(spark, staging, awkward_dir):
-    scored = models.champion_classifier(spark, awkward_dir)
+def test_champion_classifier(result_of, staging):
+    scored = result_of(models.champion_classifier)
     history = with_rank(scored.where("frame = 'train'"), staging.train)
     field = with_rank(scored.where("frame = 'test' AND label IS NULL"), staging.test)
     assert (len(history), len(field)) == (staging.train.count(), staging.test.count())
@@ -169,8 +183,8 @@ def test_a_saved_model_scores_alike_and_sees_features_only(spark, staging, tmp_p
     assert rows_of(reloaded, *columns) == rows_of(fitted.score(staging.test), *columns)
 
 
-def test_edition_holdout(spark, staging, awkward_dir):
-    held_out = with_rank(models.edition_holdout(spark, awkward_dir), staging.train)
+def test_edition_holdout(result_of, staging):
+    held_out = with_rank(result_of(models.edition_holdout), staging.train)
     assert len(held_out) == staging.train.where("version = 2022").count()
     by_rank = auc(-held_out[RANK].fillna(999), held_out.label)
     assert auc(held_out.probability, held_out.label) > by_rank - 0.1
@@ -184,8 +198,8 @@ def test_held_out_labels_do_not_leak(staging):
     assert rows_of(altered) == rows_of(original)
 
 
-def test_feature_importance(spark, awkward_dir):
-    ranking = rows_of(models.feature_importance(spark, awkward_dir), "importance_rank", "*")
+def test_feature_importance(result_of):
+    ranking = rows_of(result_of(models.feature_importance), "importance_rank", "*")
     shares = {feature: importance for _, feature, importance, _ in ranking}
     assert sorted(shares) == sorted([*FEATURES, "continent"])
     assert sum(shares.values()) == pytest.approx(1)
@@ -193,8 +207,8 @@ def test_feature_importance(spark, awkward_dir):
     assert list(shares.items())[-2:] == [("finals_before", 0), ("is_host", 0)]
 
 
-def test_stream_team_scoring(spark, staging, awkward_dir):
-    scored = with_rank(streams.stream_team_scoring(spark, awkward_dir), staging.test)
+def test_stream_team_scoring(result_of, staging):
+    scored = with_rank(result_of(streams.stream_team_scoring), staging.test)
     assert len(scored) == staging.test.count()
     assert rank_correlation(scored, "probability") < -0.6
 

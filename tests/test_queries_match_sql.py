@@ -6,25 +6,30 @@ import pytest
 
 from cupcast.queries import catalog
 from tests.comparison import assert_same_table, expected_rows
+from tests.conftest import AS_ON_A_CLUSTER
 
 QUERIES = catalog.by_name()
 WITH_SQL = [name for name in QUERIES if (files("cupcast.queries") / f"sql/{name}.sql").is_file()]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected_rows(name, data_dir))
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def results(spark, in_background, data_dir, awkward_dir):
+    session = spark.newSession()
+    if data_dir == awkward_dir:
+        for key, value in AS_ON_A_CLUSTER.items():
+            session.conf.set(key, value)
 
+    def run(name: str):
+        return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_spread_over_partitions(spark, as_on_a_cluster, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    return {name: in_background(run, name) for name in WITH_SQL}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_matches_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), expected_rows(name, data_dir))

@@ -100,3 +100,8 @@ def test_streamed_staging_feeds_a_refresh(run_with_a_crash, spark, staging, outp
     snapshot = refresh_warehouse(spark, output, str(tmp_path / "warehouse"), tables=[FACT_MATCHES])
     expected = expected_rows("fact_matches_build", staging.folder.path)
     assert snapshot.read(FACT_MATCHES).count() == expected.num_rows
+
+    both = Staging(spark, output)
+    both.loaded("stg_matches").replace(staging.matches)
+    with pytest.raises(ValueError, match="both loaded and streamed"):
+        both.table("stg_matches")
