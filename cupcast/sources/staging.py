@@ -1,6 +1,7 @@
 """The staging area: source data as delivered, before any cleaning."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -76,6 +77,14 @@ def table_of(source: str) -> str:
     return f"stg_{source}"
 
 
+def file_stems(unusual: Mapping[str, str] | None = None) -> dict[str, str]:
+    """How each source's file names begin: with the source's own name, unless it is `unusual`."""
+    unusual = unusual or {}
+    if unknown := set(unusual) - set(SOURCES):
+        raise ValueError(f"No such source: {', '.join(sorted(unknown))}")
+    return {source: unusual.get(source, source) for source in SOURCES}
+
+
 def _typed_table(name: str) -> property:
     return property(lambda staging: staging.table(name))
 

@@ -1,13 +1,18 @@
-"""Where streams come from: a folder that Parquet files are dropped into."""
+"""Where streams come from: a folder that files are dropped into."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cupcast.scratch import scratch_path
+from cupcast.sources.csv_files import file_identity
+from cupcast.sources.staging import file_stems
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class StreamingJob(Protocol):
@@ -21,11 +26,20 @@ class StreamingJob(Protocol):
 def read_arrivals(
     spark: SparkSession, landing_dir: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
-    """The rows of the files that arrive in `landing_dir`, at most `max_files` to a batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_dir)
+    """The rows of the Parquet files that arrive in `landing_dir`, up to `max_files` to a batch."""
+    return _reader(spark, schema, max_files).parquet(landing_dir)
+
+
+def read_csv_arrivals(
+    spark: SparkSession,
+    landing_dir: str,
+    stems: Mapping[str, str] | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """The CSV files that arrive in `landing_dir`, one to a row and so of less than 2 GB each."""
+    reader = _reader(spark, BINARY_FILE_SCHEMA, max_files).option("pathGlobFilter", "*.csv")
+    files = reader.format("binaryFile").load(landing_dir)
+    return files.select(*file_identity(file_stems(stems)), "content")
 
 
 def catch_up(writer: DataStreamWriter, progress_dir: str) -> None:
@@ -46,3 +60,10 @@ def backfill(job: StreamingJob, stored: DataFrame, deliveries: int = 3) -> DataF
         part.write.mode("append").parquet(landing_dir)
         catch_up(job.writer(read_arrivals(spark, landing_dir, stored.schema)), progress_dir)
     return job.read()
+
+
+def _reader(
+    spark: SparkSession, schema: StructType | str, max_files: int | None
+) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.functions.casts import convert, parse_day
 from cupcast.operators.lookups import broadcast_if_small, lookup
+from cupcast.operators.members import union_all
 from cupcast.reports.results import with_countries
 from cupcast.sources.folders import Folder
 from cupcast.sources.literals import literal_table
 from cupcast.sources.staging import BATCH_COLUMN, SCHEMAS, Staging
-from cupcast.sources.tables import SlicedTable
-from cupcast.streaming.sinks import append_once, for_each_batch, upsert
+from cupcast.sources.tables import SlicedTable, Table
+from cupcast.streaming.sinks import append_once, for_each_batch, in_batch
 from cupcast.tournament import CURRENT_YEAR
 from cupcast.warehouse.facts import screen_measures
 from cupcast.warehouse.schema import FACT_MATCHES
@@ -19,9 +20,9 @@ from cupcast.warehouse.schema import FACT_MATCHES
 FACTS_SCHEMA = """
     year int, home_country string, away_country string, home_score int, away_score int,
     stage string, match_date date"""
-TOTALS_SCHEMA = """
-    decade int, match_date date, matches bigint, goals bigint, draws bigint,
-    widest_margin bigint"""
+TOTALS_SCHEMA = f"""
+    match_date date, matches bigint, goals bigint, draws bigint, widest_margin bigint,
+    {BATCH_COLUMN} string"""
 
 
 class MatchFacts:
@@ -65,33 +66,50 @@ class MatchFacts:
 class MatchdayTotals:
     """Keeps totals per match day current while results arrive late and more than once.
 
-    No result is ever too late, so there is no watermark: the state holds a 32-byte digest of every
+    No result is ever too late, so there is no watermark, and the state has a small row for every
     match seen. A session from `build_session` keeps it in RocksDB, off the executors' heap.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.totals = SlicedTable(Folder(spark, location), ["decade"], TOTALS_SCHEMA)
+        self.spark = spark
+        self.totals = Table(Folder(spark, location), TOTALS_SCHEMA)
 
     def writer(self, matches: DataFrame) -> DataStreamWriter:
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
-        totals = (
-            matches.select(digest, parse_day(F.col("date")).alias("match_date"), "score1", "score2")
+        day = parse_day(F.col("date")).alias("match_date")
+        # Unlike dropDuplicates, an aggregate merges the copies of a match before they are shuffled.
+        # The time is that of the batch, so a match is new if it has been seen at one time only.
+        seen = (
+            matches.select(digest, day, "score1", "score2", F.current_timestamp().alias("seen_at"))
             .dropna(subset=["match_date", "score1", "score2"])
-            .dropDuplicates(["digest"])
-            .groupBy("match_date")
-            .agg(
-                F.count("*").alias("matches"),
-                F.expr("sum(score1 + score2) AS goals"),
-                F.expr("count_if(score1 = score2) AS draws"),
-                F.expr("max(abs(score1 - score2)) AS widest_margin"),
-            )
+            .groupBy("digest", "match_date", "score1", "score2")
+            .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
         )
-        return for_each_batch(totals, self._store).outputMode("update")
+        return for_each_batch(seen.where("is_new"), self._store).outputMode("update")
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop("decade")
-
-    def _store(self, changed: DataFrame, _batch_name: str) -> None:
-        # A day's number of matches only grows, so its greatest row is its newest.
-        days = changed.withColumn("decade", F.expr("int(year(match_date) DIV 10 * 10)"))
-        upsert(self.totals, days, ["match_date"], ["matches", "goals", "draws", "widest_margin"])
+        return self._stored().drop(BATCH_COLUMN)
+
+    def _stored(self) -> DataFrame:
+        if self.totals.exists():
+            return self.totals.read()
+        return literal_table(self.spark, [], TOTALS_SCHEMA)
+
+    def _store(self, new_matches: DataFrame, batch_name: str) -> None:
+        """Add a batch to the totals, which are rewritten whole since the calendar bounds them."""
+        stored = self._stored()
+        if not stored.where(F.col(BATCH_COLUMN) == batch_name).isEmpty():
+            # An earlier attempt has added it, but Spark saves its state only if the batch is read.
+            new_matches.count()
+            return
+        added = new_matches.selectExpr(
+            "match_date",
+            "1 AS matches",
+            "score1 + score2 AS goals",
+            "int(score1 = score2) AS draws",
+            "abs(score1 - score2) AS widest_margin",
+        )
+        sums = [F.sum(count).alias(count) for count in ("matches", "goals", "draws")]
+        widest = F.max("widest_margin").alias("widest_margin")
+        totals = union_all([stored, added]).groupBy("match_date").agg(*sums, widest)
+        self.totals.replace(in_batch(totals, batch_name))

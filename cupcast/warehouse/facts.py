@@ -46,7 +46,9 @@ def measure_types(fact: TableSpec) -> dict[str, str]:
 def screen_measures(rows: DataFrame, fact: TableSpec) -> Screened:
     """Give staged measures the names and types they have in `fact`; reject rows that don't fit."""
     accepted, rejected = screen(rows, measure_types(fact))
-    return Screened(accepted.withColumnsRenamed(dict(MEASURES[fact])), rejected)
+    names = dict(MEASURES[fact])
+    namesakes = set(names.values()) - set(names)
+    return Screened(accepted.drop(*namesakes).withColumnsRenamed(names), rejected)
 
 
 def match_facts(matches: DataFrame, country_keys: DataFrame, editions: DataFrame) -> Screened:

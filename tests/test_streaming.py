@@ -5,25 +5,27 @@ from pyspark.errors import StreamingQueryException
 
 from cupcast.plans.refresh import refresh_warehouse
 from cupcast.sources.staging import Staging
-from cupcast.sources.tables import SlicedTable
-from cupcast.streaming.arrivals import backfill, catch_up, read_arrivals
+from cupcast.sources.tables import SlicedTable, Table
+from cupcast.streaming.arrivals import backfill, catch_up, read_arrivals, read_csv_arrivals
 from cupcast.streaming.intake import FileIntake
 from cupcast.streaming.matches import MatchdayTotals, MatchFacts
 from cupcast.streaming.players import CurrentPlayers
 from cupcast.streaming.scores import NewestRuns
 from cupcast.warehouse.schema import FACT_MATCHES
-from tests.comparison import assert_same_table, expected_rows
+from tests.comparison import assert_same_table, expected_rows, rows_of
 
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, monkeypatch):
     """Feeds rows to a job in three batches, of which the second is stored twice."""
     landing_dir, progress_dir = str(tmp_path / "landing"), str(tmp_path / "progress")
-    replace = SlicedTable.replace
 
-    def replace_and_die(*args):
-        replace(*args)
-        raise ConnectionError("lost after the write")
+    def dying_after(write):
+        def write_and_die(*args):
+            write(*args)
+            raise ConnectionError("lost after the write")
+
+        return write_and_die
 
     def run(job, rows):
         def start():
@@ -36,7 +38,8 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         for part in later:
             part.write.mode("append").parquet(landing_dir)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(SlicedTable, "replace", replace_and_die)
+            for kind in (Table, SlicedTable):
+                patch.setattr(kind, "replace", dying_after(kind.replace))
             start()
         start()
         return job.read().toArrow()
@@ -91,6 +94,22 @@ def test_a_job_with_fresh_progress_adds_to_its_output(staging, output):
     assert backfill(job, staging.matches, deliveries=1).count() == 2 * once
 
 
+def test_files_dropped_into_a_folder_are_staged_once(spark, output, tmp_path):
+    job, landing = FileIntake(spark, output), tmp_path / "landing"
+    landing.mkdir()
+    files = {"entrants_1": "utf-8", "referees": "utf-8", "entrants_2": "latin-1"}
+    for name, encoding in files.items():
+        (landing / f"{name}.csv").write_text("team,world_rank\nÉmor,3\n", encoding)
+        arrivals = read_csv_arrivals(spark, str(landing), {"field": "entrants"})
+        catch_up(job.writer(arrivals), str(tmp_path / "progress"))
+    assert rows_of(Staging(spark, output).field) == [("Émor", 3)] * 2
+    assert rows_of(job.read().drop("file_id")) == [
+        ("field", "loaded", "latin-1", 1),
+        ("field", "loaded", "utf-8", 1),
+        (None, "ignored", None, 0),
+    ]
+
+
 def test_streamed_staging_feeds_a_refresh(run_with_a_crash, spark, staging, output, tmp_path):
     log = run_with_a_crash(FileIntake(spark, output), staging.files)
     assert sorted(log["file_id"].to_pylist()) == list(range(staging.files.count()))
