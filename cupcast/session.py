@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh alone generates more classes than the 100 that Spark would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets a task hand over its gradient sums directly, and not by way of the block manager.
-    "spark.task.maxDirectResultSize": "4m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
