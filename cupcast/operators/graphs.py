@@ -1,18 +1,18 @@
 """Iterative algorithms on tables of links.
 
 Each step is a join and a partial aggregation, so no task gathers the neighbours of a hub, and the
-state between steps lies in shared storage.
+state between steps lies in shared storage, where each state is freed once the next is stored.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupcast.operators.lookups import lookup
-from cupcast.scratch import materialize
+from cupcast.scratch import LoopState, materialize, materialized
 
 STEPS_BETWEEN_CHECKS = 4
 
@@ -26,17 +26,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Both are null for a walk that runs in a circle. Every step doubles the distance covered.
     """
     walks = pointers.selectExpr("node", "target", "1L AS hops", "false AS ended")
-    ended = 0
+    state, ended = LoopState(), 0
     while True:
-        ahead = walks.select("node", F.struct("target", "hops", "ended").alias("ahead"))
-        longer = lookup(walks, ahead, {"target": "node"}).selectExpr(
-            "node",
-            "coalesce(ahead.target, target) AS target",
-            "hops + coalesce(ahead.hops, 0) AS hops",
-            "coalesce(ahead.ended, true) AS ended",
-        )
-        before = ended
-        walks, (ended, total) = _store_and_measure(longer, F.count_if("ended"), F.count("*"))
+        walks, before = state.store(_doubled(walks)), ended
+        ended, total = walks.agg(F.count_if("ended"), F.count("*")).first()
         # A chain holds walks of all lengths up to its own, so only circles outlast an idle step.
         if ended in (before, total):
             return walks.selectExpr(
@@ -44,6 +37,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             )
 
 
+def _doubled(walks: DataFrame) -> DataFrame:
+    ahead = walks.select("node", F.struct("target", "hops", "ended").alias("ahead"))
+    return lookup(walks, ahead, {"target": "node"}).selectExpr(
+        "node",
+        "coalesce(ahead.target, target) AS target",
+        "hops + coalesce(ahead.hops, 0) AS hops",
+        "coalesce(ahead.ended, true) AS ended",
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` of the undirected links (`a`, `b`) with the least of its `component`.
 
@@ -54,9 +57,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = materialize(
         links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").dropna().distinct()
     )
-    edges, moved = pairs.where("high != low"), True
+    state, edges, moved = LoopState(), pairs.where("high != low"), True
     while moved:
-        edges, (moved,) = _store_and_measure(_small_star(_large_star(edges)), F.count_if("moved"))
+        edges = state.store(_small_star(_large_star(edges)))
+        moved = edges.where("moved").count()
     nodes = pairs.selectExpr("explode(array(high, low)) AS node").distinct()
     return lookup(nodes, edges, {"node": "high"}).selectExpr(
         "node", "coalesce(low, node) AS component"
@@ -92,20 +96,20 @@ def damped_average(
     """
     if not 0 <= damping < 1:
         raise ValueError("Only a damping from 0 up to, but excluding, 1 has a single solution")
-    numbered = nodes.withColumn("id", F.monotonically_increasing_id())
-    nodes, (node_count,) = _store_and_measure(numbered, F.count("*"))
-    flows = materialize(_flows(nodes, links))
-    state = nodes.selectExpr("id", f"base / {1 - damping!r}D AS value", "0D AS previous")
-    factors = _chebyshev_factors(damping)
-    while True:
-        for factor in islice(factors, STEPS_BETWEEN_CHECKS):
-            known = F.broadcast(state) if node_count <= MAX_BROADCAST_NODES else state
-            state = _relax(flows, known, damping, factor)
-        state, (residual,) = _store_and_measure(state, F.expr("max(abs(image - previous))"))
-        if not math.isfinite(residual or 0):
-            raise ValueError("Bases and weights must be finite")
-        if (residual or 0) * damping / (1 - damping) <= tolerance:
-            return lookup(nodes, state.selectExpr("id", "image AS value"), ["id"]).drop("id")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    small = nodes.count() <= MAX_BROADCAST_NODES
+    values = nodes.selectExpr("id", f"base / {1 - damping!r}D AS value", "0D AS previous")
+    state, factors = LoopState(), _chebyshev_factors(damping)
+    with materialized(_flows(nodes, links)) as flows:
+        while True:
+            for factor in islice(factors, STEPS_BETWEEN_CHECKS):
+                values = _relax(flows, F.broadcast(values) if small else values, damping, factor)
+            values = state.store(values)
+            residual = values.selectExpr("coalesce(max(abs(image - previous)), 0)").first()[0]
+            if not math.isfinite(residual):
+                raise ValueError("Bases and weights must be finite")
+            if residual * damping / (1 - damping) <= tolerance:
+                return lookup(nodes, values.selectExpr("id", "image AS value"), ["id"]).drop("id")
 
 
 def _flows(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -144,8 +148,3 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
     while True:
         factor = 1 / (1 - damping**2 * factor / 4)
         yield factor
-
-
-def _store_and_measure(state: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
-    stored = materialize(state)
-    return stored, stored.agg(*measures).first()

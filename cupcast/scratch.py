@@ -1,6 +1,8 @@
 """Intermediate results in shared storage, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that depend on partitioning, and tells Spark the true size
     of the result, so that a later join broadcasts it only if it is small.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is needed only inside the block and freed after it."""
+    with closing(LoopState()) as state:
+        yield state.store(rows)
+
+
+class LoopState:
+    """The stored state of a loop. Storing the next state frees the one before it."""
+
+    def __init__(self) -> None:
+        self._removals: list[Callable[[], None]] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+        self._removals.append(folder.create_temporary())
+        stored = _store(rows, (folder / "table").path)
+        while len(self._removals) > 1:
+            self._removals.pop(0)()
+        return stored
+
+    def close(self) -> None:
+        """Free the last state too, which otherwise lasts until the application ends."""
+        while self._removals:
+            self._removals.pop()()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,29 +41,43 @@ class Folder:
         found = [status.getPath().toString() for status in file_system.globStatus(path) or []]
         return [Folder(self.spark, entry) for entry in sorted(found)]
 
-    def touch(self, name: str) -> None:
-        """Put an empty file into this folder, creating the folder if need be."""
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        file_system, path = self._resolve(self.path)
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
+    def touch(self, name: str, content: bytes = b"") -> None:
+        """Put a new file into this folder, creating the folder if need be."""
         file_system, path = self._resolve(f"{self.path}/{name}")
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and have it removed when the application ends.
+
+        Gives a function that removes it sooner.
+        """
         file_system, path = self._resolve(self.path)
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return remove
+
     @contextmanager
     def for_the_block(self) -> Iterator[Folder]:
         """Create this folder, which must be new, and remove it when the block ends."""
-        self.create_temporary()
+        remove = self.create_temporary()
         try:
             yield self
         finally:
-            file_system, path = self._resolve(self.path)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            remove()
 
     def _resolve(self, location: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
