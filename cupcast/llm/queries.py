@@ -9,13 +9,22 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupcast.llm.bm25 import Bm25Index
 from cupcast.llm.exact_dedup import find_copies
+from cupcast.llm.language_id import LanguageModel
 from cupcast.llm.mixing import Mix, repeating_weights
 from cupcast.llm.packing import pack_documents
+from cupcast.llm.page_archive import archive_pages, archived_pages
 from cupcast.llm.pii import BASE_KINDS, find_personal_data
 from cupcast.llm.simhash import find_near_copies
 from cupcast.llm.token_files import read_token_files, write_token_files
-from cupcast.scratch import scratch_path
+from cupcast.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    ToxicityModel,
+    language_thresholds,
+    with_verdicts,
+)
+from cupcast.scratch import materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -29,6 +38,9 @@ WINDOW = 4096
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 
+QUERY_SPACING = 20
+HITS_PER_QUERY = 10
+
 
 def equivalent_sql(query: str) -> str:
     """SQL that gives the rows of `query` from views named like the tables."""
@@ -39,6 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the `fold` that a model doesn't see. One without an id is not."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % folds
+    return remainder.eqNullSafe(fold).alias("held_out")
+
+
 def plan_mix(docs: DataFrame) -> Mix:
     return Mix(docs, repeating_weights(*SOURCE_WEIGHTS), [MIX_BUDGET], MAX_EPOCHS)
 
@@ -65,11 +83,32 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and of its spans, learned from two thirds of the corpus."""
+    docs, unseen = read_table(spark, data_dir), held_out(3, 1)
+    found = LanguageModel.fit(docs.where(~unseen)).identify(docs)
+    return found.select("doc_id", unseen, "lang_pred", "score", "spans")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packed_pieces(read_table(spark, data_dir)).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels.
+
+    `predicted` applies the default threshold, and `rejected` that of the document's language.
+    """
+    docs, unseen = read_table(spark, data_dir), held_out(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~unseen)
+    score = ToxicityModel.fit(docs, labels).score("text")
+    scores = materialize(docs.select("doc_id", "lang", score.alias("score")))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    judged = with_verdicts(scores, language_thresholds(scores, labels))
+    return judged.select("doc_id", unseen, "score", predicted, "threshold", "rejected")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text."""
     return find_copies(read_table(spark, data_dir))
@@ -82,6 +121,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", digits, "component_id")
 
 
+def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as a WARC archive with revisits, and list each record as it is read back."""
+    folder = scratch_path(spark, "archive")
+    archive_pages(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return archived_pages(spark, folder)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of every twentieth, itself included."""
+    docs = read_table(spark, data_dir)
+    asking = docs.where(F.col("doc_id") % QUERY_SPACING == 0)
+    return Bm25Index(docs).search(asking.selectExpr("doc_id AS query_id", "text"), HITS_PER_QUERY)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a checksum of the base spans, and all spans as text."""
     found = find_personal_data(read_table(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,14 @@ def in_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -
 class Words:
     """The words of several texts: runs of letters, digits and combining marks, in lower case.
 
-    `starts` and `lengths` place them in `content`, and `offsets` says which belong to each text.
+    `content` holds the texts from their `bounds` on, each after a space. `starts` and `lengths`
+    place the words in it.
     """
 
     content: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
-    offsets: np.ndarray
 
     @staticmethod
     def of(texts: pa.Array) -> Words:
@@ -48,7 +49,21 @@ class Words:
         in_word = _in_word(content)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts = edges[::2].copy()
-        return Words(content, starts, edges[1::2] - starts, np.searchsorted(starts, bounds))
+        return Words(content, bounds, starts, edges[1::2] - starts)
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """The first word of each text, and at last the number of words."""
+        return np.searchsorted(self.starts, self.bounds)
+
+    def where(self, chosen: np.ndarray) -> Words:
+        return Words(self.content, self.bounds, self.starts[chosen], self.lengths[chosen])
+
+    def characters_before(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Places in `content` as counts of code points from the start of their `texts`."""
+        firsts, trailing = self.bounds[texts] + 1, np.flatnonzero(self.content >> 6 == 2)
+        skipped = np.searchsorted(trailing, places) - np.searchsorted(trailing, firsts)
+        return places - firsts - skipped
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its beginning."""
