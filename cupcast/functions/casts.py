@@ -47,6 +47,13 @@ def finite_number(rows: DataFrame, name: str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def truncated(value: Column) -> Column:
+    """A number, or a text that is one, cut to a whole number; null if that isn't possible."""
+    text = value.cast("string")
+    from_text = F.coalesce(parse_whole(text), parse_number(text).try_cast("bigint"))
+    return F.when(F.typeof(value) == "string", from_text).otherwise(value.try_cast("bigint"))
+
+
 def is_missing(rows: DataFrame, name: str) -> Column:
     """Whether a value is null or NaN."""
     value = F.col(quoted(name))

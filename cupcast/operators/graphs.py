@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupcast.operators.lookups import lookup
-from cupcast.scratch import LoopState, materialize, materialized
+from cupcast.scratch import ScratchSlot, materialize, materialized
 
 STEPS_BETWEEN_CHECKS = 4
 
@@ -26,7 +26,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Both are null for a walk that runs in a circle. Every step doubles the distance covered.
     """
     walks = pointers.selectExpr("node", "target", "1L AS hops", "false AS ended")
-    state, ended = LoopState(), 0
+    state, ended = ScratchSlot(), 0
     while True:
         walks, before = state.store(_doubled(walks)), ended
         ended, total = walks.agg(F.count_if("ended"), F.count("*")).first()
@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = materialize(
         links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").dropna().distinct()
     )
-    state, edges, moved = LoopState(), pairs.where("high != low"), True
+    state, edges, moved = ScratchSlot(), pairs.where("high != low"), True
     while moved:
         edges = state.store(_small_star(_large_star(edges)))
         moved = edges.where("moved").count()
@@ -99,7 +99,7 @@ def damped_average(
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     small = nodes.count() <= MAX_BROADCAST_NODES
     values = nodes.selectExpr("id", f"base / {1 - damping!r}D AS value", "0D AS previous")
-    state, factors = LoopState(), _chebyshev_factors(damping)
+    state, factors = ScratchSlot(), _chebyshev_factors(damping)
     with materialized(_flows(nodes, links)) as flows:
         while True:
             for factor in islice(factors, STEPS_BETWEEN_CHECKS):

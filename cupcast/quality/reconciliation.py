@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupcast.functions.casts import convert
 from cupcast.operators.lookups import canonicalize
 from cupcast.operators.members import union_all
 from cupcast.reports.players import goal_tallies
@@ -31,9 +32,10 @@ def squad_goals(staging: Staging) -> DataFrame:
 
 def rank_disagreements(staging: Staging) -> DataFrame:
     """Countries with more than one world rank across the field, scoring input and fixtures."""
+    scoring_rank = convert(staging.test, "rank_pre_tournament", "bigint").alias("rank")
     sources = {
         "field_rank": staging.field.selectExpr("team", "world_rank AS rank"),
-        "scoring_rank": staging.test.selectExpr("team", "rank_pre_tournament AS rank"),
+        "scoring_rank": staging.test.select("team", scoring_rank),
         "fixture_rank": staging.fixtures.selectExpr(
             "stack(2, team1, team1_world_rank, team2, team2_world_rank) AS (team, rank)"
         ),

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from cupcast.session import runs_in_one_process
@@ -42,12 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that is needed only inside the block and freed after it."""
-    with closing(LoopState()) as state:
+    with closing(ScratchSlot()) as state:
         yield state.store(rows)
 
 
-class LoopState:
-    """The stored state of a loop. Storing the next state frees the one before it."""
+class ScratchSlot:
+    """Holds one scratch table, such as the state of a loop. Storing the next frees the last."""
 
     def __init__(self) -> None:
         self._removals: list[Callable[[], None]] = []
@@ -61,11 +62,18 @@ class LoopState:
         return stored
 
     def close(self) -> None:
-        """Free the last state too, which otherwise lasts until the application ends."""
+        """Free the table now, which otherwise lasts until the application ends."""
         while self._removals:
             self._removals.pop()()
 
 
+def checkpoint(cached: RDD, spark: SparkSession) -> None:
+    """Have the next job save an RDD in shared storage, which cuts its lineage."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    cached.checkpoint()
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

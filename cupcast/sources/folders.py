@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -36,8 +37,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """The entries below this folder that match `pattern`, in order of path."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        file_system, path = self._resolve(f"{literal}/{pattern}")
+        file_system, path = self._resolve(f"{glob_escape(self.path)}/{pattern}")
         found = [status.getPath().toString() for status in file_system.globStatus(path) or []]
         return [Folder(self.spark, entry) for entry in sorted(found)]
 
@@ -53,6 +53,20 @@ class Folder:
         with closing(file_system.create(path, False)) as stream:
             stream.write(content)
 
+    def publish(self, name: str, content: bytes) -> None:
+        """Like `touch`, for a file that readers must find complete or not at all."""
+        self.touch(draft := f"_{name}-{uuid4().hex}", content)
+        file_system, source = self._resolve(f"{self.path}/{draft}")
+        _, target = self._resolve(f"{self.path}/{name}")
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def content(self, name: str) -> bytes:
+        """All of a small file in this folder."""
+        file_system, path = self._resolve(f"{self.path}/{name}")
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes()
+
     def create_temporary(self) -> Callable[[], None]:
         """Create this folder, which must be new, and have it removed when the application ends.
 
@@ -84,6 +98,11 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def glob_escape(text: str) -> str:
+    """A pattern that matches nothing but `text`."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 def complete_versions(folder: Folder) -> list[Folder]:
     """The versions in `folder` whose writer finished, oldest first."""
     return [marker.parent for marker in folder.glob(f"{VERSION_GLOB}/{COMPLETE_MARKER}")]

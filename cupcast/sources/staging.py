@@ -1,18 +1,16 @@
 """The staging area: source data as delivered, before any cleaning."""
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupcast.functions.casts import convert
 from cupcast.operators.ordering import number_as_stored
+from cupcast.sources.batch_tables import BatchTable
 from cupcast.sources.folders import Folder
 from cupcast.sources.literals import literal_table
-from cupcast.sources.tables import SlicedTable, Table, read_parquet
-
-log = logging.getLogger(__name__)
+from cupcast.sources.tables import Table, read_parquet
 
 # The sources that a delivery should hold. Each is staged under 'stg_' plus its name.
 SOURCES = (
@@ -28,8 +26,13 @@ SOURCES = (
 )
 ALIASES = "country_name_map"
 
-# Marks the rows of a streamed table with the micro-batch that brought them.
-BATCH_COLUMN = "_batch"
+# Stored beside the columns of a delivery: a record's place among those of its source, from 1.
+POSITION = "_position"
+
+# In these tables only the identifying columns are converted. The model reads the others as they
+# were staged, and may be given any further feature.
+MODEL_INPUTS = ("stg_train", "stg_test")
+TEAM_IDENTITY = ("row_no", "version", "team", "continent")
 
 _TEAM_FEATURES = """
     row_no bigint, version bigint, team string, continent string, is_host bigint,
@@ -93,8 +96,9 @@ class Staging:
     """The tables in a staging location.
 
     A table comes from either the load job or the file intake. Failing that, any other tool may
-    supply it as `<name>.parquet` in the types of `SCHEMAS`. It is opened once, so a job sees one
-    state of it even if a load comes in between.
+    supply it as `<name>.parquet`. It is opened once, so a job sees one state of it even if a load
+    comes in between. A job fails if it lacks a column that it uses, or a table that isn't declared
+    `optional`; such a table counts as empty.
     """
 
     matches = _typed_table("stg_matches")
@@ -110,68 +114,83 @@ class Staging:
     scores = _typed_table("model_scores")
     files = _typed_table("raw_files")
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, optional: Collection[str] = ()):
+        if unknown := set(optional) - set(SCHEMAS):
+            raise ValueError(f"No such table: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._opened: dict[str, tuple[DataFrame, StructType]] = {}
+        self.optional = optional
+        self._opened: dict[str, DataFrame] = {}
 
     def loaded(self, name: str) -> Table:
         return Table(self.folder / name)
 
-    def streamed(self, name: str) -> SlicedTable:
-        return SlicedTable(self.folder / f"{name}.batches", [BATCH_COLUMN])
+    def streamed(self, name: str) -> BatchTable:
+        return BatchTable(self.folder / f"{name}.batches")
 
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
     def stored(self, name: str) -> DataFrame:
-        """A table with all its columns, exactly as it is stored."""
-        rows = self._find(name)
-        if rows is None:
-            raise FileNotFoundError(f"No table {name} in {self.folder.path}")
-        return rows
+        """A table with all its delivered columns, exactly as they are stored."""
+        return self._require(name).drop(POSITION)
 
     def table(self, name: str) -> DataFrame:
         """A table in the expected types, with null for a cell that can't be read as its type.
 
         Where `row_no` is expected and the delivery has none, it is the row's position.
         """
-        rows, expected = self._open(name)
-        if "row_no" in expected.names and "row_no" not in rows.columns:
-            rows = number_as_stored(rows, "row_no")
-        return _conform(rows, expected.fields)
+        rows, expected = self._open(name), _expected_fields(name)
+        if name in MODEL_INPUTS:
+            rows = rows if "row_no" in rows.columns else _numbered(rows, "row_no")
+            expected = [field for field in expected if field.name in TEAM_IDENTITY]
+        return _conform(rows.drop(POSITION), expected)
 
     def unchecked(self, name: str) -> DataFrame:
         """A table with its number columns as they were staged, so that bad cells can be found."""
-        rows, expected = self._open(name)
-        return _conform(rows, [f for f in expected if isinstance(f.dataType, StringType)])
+        return _conform(self._open(name).drop(POSITION), _text_fields(name))
 
     def numbered(self, name: str) -> DataFrame:
         """The `unchecked` table with each row's position as `source_row`."""
-        return number_as_stored(self.unchecked(name), "source_row")
+        return _conform(_numbered(self._open(name), "source_row"), _text_fields(name))
 
-    def _open(self, name: str) -> tuple[DataFrame, StructType]:
-        """A table's rows, none if it was never delivered, and the schema expected of it."""
+    def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            expected = StructType.fromDDL(SCHEMAS[name])
-            rows = self._find(name, expected)
-            if rows is None:
-                if not self.folder.glob(table_of("*")):
-                    raise FileNotFoundError(f"No source is staged in {self.folder.path}")
-                log.warning("%s has no table %s, which counts as empty", self.folder.path, name)
-                rows = literal_table(self.spark, [], expected)
-            self._opened[name] = rows, expected
+            if name in self.optional and not self.has(name):
+                return literal_table(self.spark, [], SCHEMAS[name])
+            self._opened.setdefault(name, self._require(name))
         return self._opened[name]
 
-    def _find(self, name: str, expected: StructType | None = None) -> DataFrame | None:
+    def _require(self, name: str) -> DataFrame:
+        rows = self._find(name)
+        if rows is None:
+            raise FileNotFoundError(f"No table {name} in {self.folder.path}")
+        return rows
+
+    def _find(self, name: str) -> DataFrame | None:
         kinds = (self.loaded(name), self.streamed(name))
         found = [table for table in kinds if table.folder.exists() and table.exists()]
         if len(found) > 1:
             raise ValueError(f"{name} was both loaded and streamed into {self.folder.path}")
         if found:
-            return found[0].read().drop(BATCH_COLUMN)
+            return found[0].read()
         supplied = self.folder / f"{name}.parquet"
-        return read_parquet([supplied], expected) if supplied.exists() else None
+        return read_parquet([supplied]) if supplied.exists() else None
+
+
+def _expected_fields(name: str) -> list[StructField]:
+    return StructType.fromDDL(SCHEMAS[name]).fields
+
+
+def _text_fields(name: str) -> list[StructField]:
+    return [field for field in _expected_fields(name) if isinstance(field.dataType, StringType)]
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's place in its delivery or, for a supplied table, in its files."""
+    if POSITION in rows.columns:
+        return rows.withColumnRenamed(POSITION, name)
+    return number_as_stored(rows, name)
 
 
 def _conform(rows: DataFrame, fields: list[StructField]) -> DataFrame:

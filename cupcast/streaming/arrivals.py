@@ -34,12 +34,12 @@ def read_csv_arrivals(
     spark: SparkSession,
     landing_dir: str,
     stems: Mapping[str, str] | None = None,
-    max_files: int | None = None,
+    max_files: int = 10_000,
 ) -> DataFrame:
-    """The CSV files that arrive in `landing_dir`, one to a row and so of less than 2 GB each."""
+    """The paths of the CSV files that arrive in `landing_dir`, up to `max_files` to a batch."""
     reader = _reader(spark, BINARY_FILE_SCHEMA, max_files).option("pathGlobFilter", "*.csv")
     files = reader.format("binaryFile").load(landing_dir)
-    return files.select(*file_identity(file_stems(stems)), "content")
+    return files.select(*file_identity(file_stems(stems)), "path")
 
 
 def catch_up(writer: DataStreamWriter, progress_dir: str) -> None:

@@ -1,15 +1,19 @@
 """Staging CSV files as they arrive."""
 
+from contextlib import closing
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.operators.lookups import lookup
 from cupcast.plans.load import listed_files, parsed_once
-from cupcast.sources.csv_files import file_records
-from cupcast.sources.csv_types import read_source, source_layouts
-from cupcast.sources.staging import BATCH_COLUMN, Staging, table_of
-from cupcast.sources.tables import SlicedTable
+from cupcast.scratch import ScratchSlot
+from cupcast.sources.batch_tables import BatchTable
+from cupcast.sources.csv_files import file_records, path_records
+from cupcast.sources.csv_types import read_source, source_layouts, with_positions
+from cupcast.sources.staging import POSITION, Staging, table_of
 from cupcast.streaming.sinks import append_once, for_each_batch
 
 LOG_SCHEMA = "file_id bigint, source string, status string, encoding string, row_count bigint"
@@ -18,13 +22,14 @@ LOG_SCHEMA = "file_id bigint, source string, status string, encoding string, row
 class FileIntake:
     """Appends each file's records to its source's staging table exactly once, and logs the file.
 
+    A file comes as a row of `file_id`, `source` and its `content` or, if of any size, its `path`.
     Cells are staged as text, because a later file could overturn any type inferred from earlier
     ones. Jobs convert them when they read the table.
     """
 
     def __init__(self, spark: SparkSession, staging_dir: str):
         self.staging = Staging(spark, staging_dir)
-        self.log = SlicedTable(self.staging.folder / "intake_log", [BATCH_COLUMN], LOG_SCHEMA)
+        self.log = BatchTable(self.staging.folder / "intake_log", LOG_SCHEMA)
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         return for_each_batch(files, self._store)
@@ -34,12 +39,15 @@ class FileIntake:
         return self.log.read()
 
     def _store(self, files: DataFrame, batch_name: str) -> None:
-        with parsed_once(file_records(listed_files(files))) as cells:
-            appends = {self.log: _log_entries(files, cells)}
+        blocks, by_path = ScratchSlot(), "path" in files.columns
+        read = partial(path_records, store=blocks.store) if by_path else file_records
+        with closing(blocks), parsed_once(read(listed_files(files))) as cells:
+            appends, placed = {self.log: _log_entries(files, cells)}, with_positions(cells)
             for source, layout in source_layouts(cells.where("record_no = 0")).items():
-                as_text = [(name, "string") for name, _ in layout.columns]
+                rows = read_source(placed, source, [(name, "string") for name, _ in layout.columns])
                 table = self.staging.streamed(table_of(source))
-                appends[table] = read_source(cells, source, as_text)
+                earlier_rows = sum(table.manifest().parts.values())
+                appends[table] = rows.withColumn(POSITION, F.col(POSITION) + earlier_rows)
             append_once(appends, batch_name)
 
 

@@ -1,18 +1,20 @@
 """Match results as they come in."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.functions.casts import convert, parse_day
 from cupcast.operators.lookups import broadcast_if_small, lookup
-from cupcast.operators.members import union_all
 from cupcast.reports.results import with_countries
+from cupcast.sources.batch_tables import BatchTable
 from cupcast.sources.folders import Folder
 from cupcast.sources.literals import literal_table
-from cupcast.sources.staging import BATCH_COLUMN, SCHEMAS, Staging
-from cupcast.sources.tables import SlicedTable, Table
-from cupcast.streaming.sinks import append_once, for_each_batch, in_batch
+from cupcast.sources.staging import SCHEMAS, Staging
+from cupcast.streaming.sinks import append_once, for_each_batch
 from cupcast.tournament import CURRENT_YEAR
 from cupcast.warehouse.facts import screen_measures
 from cupcast.warehouse.schema import FACT_MATCHES
@@ -20,9 +22,7 @@ from cupcast.warehouse.schema import FACT_MATCHES
 FACTS_SCHEMA = """
     year int, home_country string, away_country string, home_score int, away_score int,
     stage string, match_date date"""
-TOTALS_SCHEMA = f"""
-    match_date date, matches bigint, goals bigint, draws bigint, widest_margin bigint,
-    {BATCH_COLUMN} string"""
+TOTALS_SCHEMA = "match_date date, matches bigint, goals bigint, draws bigint, widest_margin bigint"
 
 
 class MatchFacts:
@@ -33,10 +33,8 @@ class MatchFacts:
 
     def __init__(self, staging: Staging, location: str, year: int = CURRENT_YEAR):
         folder = Folder(staging.spark, location)
-        self.facts = SlicedTable(folder / "facts", [BATCH_COLUMN], FACTS_SCHEMA)
-        self.rejected = SlicedTable(
-            folder / "rejected", [BATCH_COLUMN], f"{SCHEMAS['stg_matches']}, reason string"
-        )
+        self.facts = BatchTable(folder / "facts", FACTS_SCHEMA)
+        self.rejected = BatchTable(folder / "rejected", f"{SCHEMAS['stg_matches']}, reason string")
         self.aliases = staging.aliases
         years = literal_table(staging.spark, [(year,)], "edition int").union(
             staging.editions.select(convert(staging.editions, "year", "int"))
@@ -71,34 +69,19 @@ class MatchdayTotals:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.totals = Table(Folder(spark, location), TOTALS_SCHEMA)
+        self.totals = BatchTable(Folder(spark, location), TOTALS_SCHEMA)
 
     def writer(self, matches: DataFrame) -> DataStreamWriter:
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
         day = parse_day(F.col("date")).alias("match_date")
-        # Unlike dropDuplicates, an aggregate merges the copies of a match before they are shuffled.
-        # The time is that of the batch, so a match is new if it has been seen at one time only.
-        seen = (
-            matches.select(digest, day, "score1", "score2", F.current_timestamp().alias("seen_at"))
-            .dropna(subset=["match_date", "score1", "score2"])
-            .groupBy("digest", "match_date", "score1", "score2")
-            .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
-        )
-        return for_each_batch(seen.where("is_new"), self._store).outputMode("update")
+        results = _thinned_out(matches.select(digest, day, "score1", "score2").dropna())
+        return for_each_batch(results.dropDuplicates(["digest"]), self._store)
 
     def read(self) -> DataFrame:
-        return self._stored().drop(BATCH_COLUMN)
-
-    def _stored(self) -> DataFrame:
-        if self.totals.exists():
-            return self.totals.read()
-        return literal_table(self.spark, [], TOTALS_SCHEMA)
+        return _by_day(self.totals.read())
 
     def _store(self, new_matches: DataFrame, batch_name: str) -> None:
-        """Add a batch to the totals, which are rewritten whole since the calendar bounds them."""
-        stored = self._stored()
-        if not stored.where(F.col(BATCH_COLUMN) == batch_name).isEmpty():
+        if self.totals.manifest().batch_name == batch_name:
             # An earlier attempt has added it, but Spark saves its state only if the batch is read.
             new_matches.count()
             return
@@ -109,7 +92,20 @@ class MatchdayTotals:
             "int(score1 = score2) AS draws",
             "abs(score1 - score2) AS widest_margin",
         )
-        sums = [F.sum(count).alias(count) for count in ("matches", "goals", "draws")]
-        widest = F.max("widest_margin").alias("widest_margin")
-        totals = union_all([stored, added]).groupBy("match_date").agg(*sums, widest)
-        self.totals.replace(in_batch(totals, batch_name))
+        self.totals.append(added, batch_name, _by_day)
+
+
+def _thinned_out(rows: DataFrame) -> DataFrame:
+    """Merge the copies in each Arrow batch. A stream's dropDuplicates would shuffle them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def _by_day(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(count).alias(count) for count in ("matches", "goals", "draws")]
+    return totals.groupBy("match_date").agg(*sums, F.max("widest_margin").alias("widest_margin"))

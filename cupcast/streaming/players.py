@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.operators.lookups import canonicalize
+from cupcast.operators.members import greatest_per_key
+from cupcast.sources.batch_tables import BatchTable
 from cupcast.sources.folders import Folder
 from cupcast.sources.staging import Staging
-from cupcast.sources.tables import SlicedTable
-from cupcast.streaming.sinks import for_each_batch, upsert
+from cupcast.streaming.sinks import for_each_batch
 
 SCHEMA = """
-    bucket bigint, player_name string, country_name string, club string, games bigint,
-    goals bigint, assists double, pens_made bigint"""
+    player_name string, country_name string, club string, games bigint, goals bigint,
+    assists double, pens_made bigint"""
 
 # Totals only grow, so of two rows for a player the one that is greater by these is the later.
 PROGRESS = ("games", "goals", "assists", "pens_made", "club")
@@ -21,24 +22,22 @@ PROGRESS = ("games", "goals", "assists", "pens_made", "club")
 class CurrentPlayers:
     """Keeps the most advanced row of each player, in whatever order updates arrive.
 
-    The table is cut into `buckets` by country, and a batch rewrites those of the countries that
-    have played. Their number must stay the same for as long as the table is kept.
+    A batch stores only its own players. Their older rows lose when the table is read, and are gone
+    once its parts have been merged.
     """
 
-    def __init__(self, staging: Staging, location: str, buckets: int = 8):
+    def __init__(self, staging: Staging, location: str):
         self.aliases = staging.aliases
-        self.buckets = buckets
-        self.players = SlicedTable(Folder(staging.spark, location), ["bucket"], SCHEMA)
+        self.players = BatchTable(Folder(staging.spark, location), SCHEMA)
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         return for_each_batch(updates.dropna(subset=["player", "team_country"]), self._store)
 
     def read(self) -> DataFrame:
-        return self.players.read().drop("bucket")
+        return _most_advanced(self.players.read())
 
-    def _store(self, updates: DataFrame, _batch_name: str) -> None:
+    def _store(self, updates: DataFrame, batch_name: str) -> None:
         rows = canonicalize(updates, self.aliases, country_name="team_country").select(
-            F.pmod(F.xxhash64("country_name"), self.buckets).alias("bucket"),
             F.col("player").alias("player_name"),
             "country_name",
             "club",
@@ -47,4 +46,8 @@ class CurrentPlayers:
             F.nanvl("assists", F.lit(None)).alias("assists"),
             "pens_made",
         )
-        upsert(self.players, rows, ["player_name", "country_name"], PROGRESS)
+        self.players.append(rows, batch_name, _most_advanced)
+
+
+def _most_advanced(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, ["player_name", "country_name"], PROGRESS).select(rows.columns)

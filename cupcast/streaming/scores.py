@@ -1,48 +1,56 @@
 """Scores on the move: handed in by other models, or computed as teams arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupcast.forecast.models import StageModels
-from cupcast.forecast.runs import RUN, SLICE, newest_times
+from cupcast.forecast.runs import RUN, newest_times
 from cupcast.functions.casts import PROBABILITY, published_probability
 from cupcast.operators.lookups import broadcast_if_small, lookup
+from cupcast.sources.batch_tables import BatchTable
 from cupcast.sources.folders import Folder
-from cupcast.sources.staging import BATCH_COLUMN
-from cupcast.sources.tables import SlicedTable
-from cupcast.streaming.sinks import for_each_batch, in_batch
+from cupcast.streaming.sinks import for_each_batch
 from cupcast.tournament import STAGES
 
+TIMES_SCHEMA = "model_version string, year bigint, scored_at timestamp_ntz"
 RUNS_SCHEMA = f"""
-    model_version string, year bigint, scored_at timestamp_ntz, team string,
-    {", ".join(f"{stage} {PROBABILITY}" for stage in STAGES.values())}, {BATCH_COLUMN} string"""
+    {TIMES_SCHEMA}, team string, {", ".join(f"{stage} {PROBABILITY}" for stage in STAGES.values())}
+"""
 TEAM_SCORES_SCHEMA = "row_no bigint, team string, probability double"
 
 
 class NewestRuns:
     """Keeps only the newest run of each model version and edition, though rows come in any order.
 
-    A run that spans batches is extended without being rewritten. The batch that brings a newer one
-    clears the old run in the same step.
+    A small table says which run is the newest of each slice, so a batch reads no stored score. The
+    rows of older runs are hidden by it at once, and are gone once their parts have been merged.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.runs = SlicedTable(Folder(spark, location), [*SLICE, BATCH_COLUMN], RUNS_SCHEMA)
+        self.scores = BatchTable(Folder(spark, location) / "scores", RUNS_SCHEMA)
+        self.times = BatchTable(Folder(spark, location) / "times", TIMES_SCHEMA)
 
     def writer(self, scores: DataFrame) -> DataStreamWriter:
         published = (published_probability(target).alias(stage) for target, stage in STAGES.items())
         return for_each_batch(scores.select(*RUN, "team", *published), self._store)
 
     def read(self) -> DataFrame:
-        return self.runs.read().drop(BATCH_COLUMN)
+        return _rows_of(newest_times(self.times.read()))(self.scores.read())
 
     def _store(self, scores: DataFrame, batch_name: str) -> None:
-        stored = self.runs.read()
-        newest = broadcast_if_small(newest_times(scores.select(*RUN).union(stored.select(*RUN))))
-        superseded = lookup(stored, newest, RUN, "left_anti")
-        current = lookup(scores, newest, RUN, "left_semi")
-        self.runs.replace(in_batch(current, batch_name), superseded)
+        """Readers go by the old times until the new ones are stored, so their rows must stay."""
+        before = newest_times(self.times.read())
+        after = newest_times(scores.select(*RUN).union(before))
+        self.scores.append(scores, batch_name, _rows_of(after.union(before)))
+        self.times.append(scores.select(*RUN), batch_name, newest_times)
+
+
+def _rows_of(runs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return partial(lookup, table=broadcast_if_small(runs), on=RUN, how="left_semi")
 
 
 class TeamScoring:

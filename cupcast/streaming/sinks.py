@@ -1,15 +1,12 @@
 """Writing micro-batches so that one which is repeated after a failure changes nothing."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cupcast.operators.members import greatest_per_key
 from cupcast.session import concurrently
-from cupcast.sources.staging import BATCH_COLUMN
-from cupcast.sources.tables import SlicedTable
+from cupcast.sources.batch_tables import BatchTable
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -28,26 +25,7 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -
     return stream.writeStream.foreachBatch(handle)
 
 
-def in_batch(rows: DataFrame, batch_name: str) -> DataFrame:
-    return rows.withColumn(BATCH_COLUMN, F.lit(batch_name))
-
-
-def append_once(appends: Mapping[SlicedTable, DataFrame], batch_name: str) -> None:
-    """Add rows to tables that are sliced by batch, in place of any earlier attempt's."""
-
-    def append(table: SlicedTable) -> None:
-        table.replace(in_batch(appends[table], batch_name))
-
-    concurrently(next(iter(appends.values())).sparkSession, append, appends)
-
-
-def upsert(table: SlicedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Keep per key the greatest row by `order`, stored or new. Rewrites touched slices only."""
-    key = [*table.slice_by, *key]
-    newest = greatest_per_key(rows, key, order).persist()
-    try:
-        # No key has over two rows now. Ranges spread a large slice and keep a small one together.
-        candidates = table.read(newest).unionByName(newest).repartitionByRange(*key)
-        table.replace(greatest_per_key(candidates, key, order))
-    finally:
-        newest.unpersist()
+def append_once(appends: Mapping[BatchTable, DataFrame], batch_name: str) -> None:
+    """Add a batch's rows to several tables, but for those that an earlier attempt has reached."""
+    spark = next(iter(appends.values())).sparkSession
+    concurrently(spark, lambda table: table.append(appends[table], batch_name), appends)

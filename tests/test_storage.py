@@ -3,6 +3,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cupcast import scratch
+from cupcast.operators.graphs import connected_components
+from cupcast.sources import batch_tables
+from cupcast.sources.batch_tables import BatchTable
 from cupcast.sources.folders import Folder
 from cupcast.sources.jdbc import session_database
 from cupcast.sources.tables import SlicedTable, Table, superseded_versions
@@ -56,6 +59,33 @@ def test_a_version_is_superseded_once_none_of_its_slices_counts(table, folder):
     assert [int(version.name[1:]) for version in superseded_versions(sliced.folder)] == [2]
 
 
+def test_a_batch_table_stays_in_few_parts_and_is_read_without_a_listing(table, folder, monkeypatch):
+    monkeypatch.setattr(batch_tables, "PARTS_PER_MERGE", 3)
+    stored = BatchTable(folder, SCHEMA)
+    assert stored.read().isEmpty()
+    for batch in (*range(11), 10):
+        stored.append(table(SCHEMA, [("a", batch)] * (batch != 4)), f"batch {batch}")
+    assert len(stored.manifest().parts) <= 3
+    assert len(stored.superseded()) == len(folder.glob("batch-*")) - len(stored.manifest().parts)
+    monkeypatch.delattr(Folder, "glob")
+    assert rows_of(stored.read()) == [("a", batch) for batch in range(11) if batch != 4]
+
+
+def test_a_graph_loop_holds_two_states_at_most(spark, monkeypatch):
+    store, paths, held = scratch._store, [], []
+
+    def store_and_count(rows, path):
+        stored = store(rows, path)
+        paths.extend([path] * ("moved" in rows.columns))
+        held.append(sum(Folder(spark, state).exists() for state in paths))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_count)
+    chain = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(chain) == [(node, 0) for node in range(21)]
+    assert len(paths) > 3 and max(held) == 2
+
+
 def test_only_a_folder_made_for_the_purpose_is_ever_removed(folder):
     with folder.for_the_block():
         folder.touch("file")

@@ -1,11 +1,15 @@
 """A job that dies after storing a batch, but before its progress is saved, must not double it."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cupcast.plans.refresh import refresh_warehouse
-from cupcast.sources.staging import Staging
-from cupcast.sources.tables import SlicedTable, Table
+from cupcast.scratch import materialize
+from cupcast.sources import batch_tables
+from cupcast.sources.batch_tables import BatchTable
+from cupcast.sources.staging import ALIASES, Staging
 from cupcast.streaming.arrivals import backfill, catch_up, read_arrivals, read_csv_arrivals
 from cupcast.streaming.intake import FileIntake
 from cupcast.streaming.matches import MatchdayTotals, MatchFacts
@@ -18,6 +22,7 @@ from tests.comparison import assert_same_table, expected_rows, rows_of
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, monkeypatch):
     """Feeds rows to a job in three batches, of which the second is stored twice."""
+    monkeypatch.setattr(batch_tables, "PARTS_PER_MERGE", 2)
     landing_dir, progress_dir = str(tmp_path / "landing"), str(tmp_path / "progress")
 
     def dying_after(write):
@@ -38,8 +43,7 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         for part in later:
             part.write.mode("append").parquet(landing_dir)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            for kind in (Table, SlicedTable):
-                patch.setattr(kind, "replace", dying_after(kind.replace))
+            patch.setattr(BatchTable, "append", dying_after(BatchTable.append))
             start()
         start()
         return job.read().toArrow()
@@ -88,6 +92,31 @@ def test_the_newer_run_wins_in_either_order(spark, staging, output, awkward_dir,
     assert_same_table(job.read().toArrow(), expected_rows("stream_prediction_slices", awkward_dir))
 
 
+def test_a_few_updates_write_a_few_rows(spark, staging, output):
+    def players(count: int, games: int):
+        return materialize(
+            spark.range(count).selectExpr(
+                *("string(id) AS player", "string(id % 50) AS team_country", "'FC' AS club"),
+                *(f"{games}L AS games", "id AS goals", "0D AS assists", "0L AS pens_made"),
+            )
+        )
+
+    job = CurrentPlayers(staging, output)
+    backfill(job, players(10_000, games=1), deliveries=1)
+    current = backfill(job, players(30, games=2), deliveries=1)
+    assert rows_of(current.groupBy("games").count()) == [(1, 9970), (2, 30)]
+    assert spark.read.parquet(f"{output}/batch-*").count() == 10_030
+
+
+def test_a_batch_of_scores_reads_no_stored_score(spark, staging, output):
+    job = NewestRuns(spark, output)
+    backfill(job, staging.scores, deliveries=1)
+    for file in Path(output).glob("scores/batch-*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    backfill(job, staging.scores, deliveries=1)
+    assert job.scores.manifest().number == 2
+
+
 def test_a_job_with_fresh_progress_adds_to_its_output(staging, output):
     job = MatchFacts(staging, output)
     once = backfill(job, staging.matches, deliveries=1).count()
@@ -95,9 +124,9 @@ def test_a_job_with_fresh_progress_adds_to_its_output(staging, output):
 
 
 def test_files_dropped_into_a_folder_are_staged_once(spark, output, tmp_path):
-    job, landing = FileIntake(spark, output), tmp_path / "landing"
+    job, landing = FileIntake(spark, output), tmp_path / "landing, 100% ä"
     landing.mkdir()
-    files = {"entrants_1": "utf-8", "referees": "utf-8", "entrants_2": "latin-1"}
+    files = {"entrants_1": "utf-8", "referees": "utf-8", "entrants_[2]": "latin-1"}
     for name, encoding in files.items():
         (landing / f"{name}.csv").write_text("team,world_rank\nÉmor,3\n", encoding)
         arrivals = read_csv_arrivals(spark, str(landing), {"field": "entrants"})
@@ -116,7 +145,8 @@ def test_streamed_staging_feeds_a_refresh(run_with_a_crash, spark, staging, outp
     streamed = Staging(spark, output).matches
     assert (streamed.dtypes, streamed.count()) == (staging.matches.dtypes, staging.matches.count())
 
-    snapshot = refresh_warehouse(spark, output, str(tmp_path / "warehouse"), tables=[FACT_MATCHES])
+    location = str(tmp_path / "warehouse")
+    snapshot = refresh_warehouse(spark, output, location, tables=[FACT_MATCHES], optional=[ALIASES])
     expected = expected_rows("fact_matches_build", staging.folder.path)
     assert snapshot.read(FACT_MATCHES).count() == expected.num_rows
 
