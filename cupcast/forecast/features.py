@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupcast.functions.casts import finite_number
+from cupcast.forecast.params import MAX_CATEGORIES
+from cupcast.functions.casts import finite_number, truncated
 from cupcast.operators.members import union_all
 from cupcast.operators.ordering import number_rows
 from cupcast.tournament import TARGETS
@@ -18,9 +19,6 @@ INDICATOR_PREFIX = "cont_"
 # Every other column of the training and scoring tables is a numeric feature.
 NOT_NUMERIC_FEATURES = frozenset({"row_no", "version", "team", CATEGORY, *TARGETS})
 
-# Each category widens every row, so a column with more values than this is a broken delivery.
-MAX_CATEGORIES = 10_000
-
 
 def numeric_features(*frames: DataFrame) -> list[str]:
     """The numeric feature columns of any of the frames, in table order."""
@@ -30,7 +28,7 @@ def numeric_features(*frames: DataFrame) -> list[str]:
 
 def label(target: str) -> Column:
     """1 if the team is known to have come that far, else 0."""
-    return F.col(target).eqNullSafe(1).cast("int")
+    return truncated(F.col(target)).eqNullSafe(1).cast("int")
 
 
 @dataclass(frozen=True)
@@ -41,12 +39,12 @@ class FeatureLayout:
     categories: list[str]
 
     @classmethod
-    def of(cls, *frames: DataFrame) -> FeatureLayout:
+    def of(cls, *frames: DataFrame, max_categories: int = MAX_CATEGORIES) -> FeatureLayout:
         """The layout that covers the columns and categories of all the frames."""
         values = union_all(frame.select(CATEGORY) for frame in frames).dropna().distinct()
-        categories = sorted(value for (value,) in values.take(MAX_CATEGORIES + 1))
-        if len(categories) > MAX_CATEGORIES:
-            raise ValueError(f"Column {CATEGORY} has more than {MAX_CATEGORIES} different values")
+        categories = sorted(value for (value,) in values.take(max_categories + 1))
+        if len(categories) > max_categories:
+            raise ValueError(f"Column {CATEGORY} has more than {max_categories} different values")
         return cls(numeric_features(*frames), categories)
 
     @property
@@ -68,7 +66,7 @@ class FeatureLayout:
 def feature_matrices(train: DataFrame, test: DataFrame) -> DataFrame:
     """The `features` of both tables in one layout, with the `labels` of the training rows."""
     layout = FeatureLayout.of(train, test)
-    labels = F.array(*(F.coalesce(F.col(t).try_cast("bigint"), F.lit(0)) for t in TARGETS))
+    labels = F.array(*(F.coalesce(truncated(F.col(t)), F.lit(0)) for t in TARGETS))
 
     def matrix(name: str, frame: DataFrame, *more: Column) -> DataFrame:
         features = layout.vector(frame).alias("features")

@@ -7,6 +7,7 @@ from functools import partial
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cupcast.forecast.features import FeatureLayout
@@ -89,6 +90,21 @@ def test_a_feature_that_one_table_lacks_is_zero_there(table):
     assert vectors == [[None, 2, 0, 1, 0], [1, 0, 3, 0, 1]]
 
 
+def test_the_limit_on_categories_is_a_parameter(staging):
+    with pytest.raises(ValueError, match="more than 3 different values"):
+        StageModels.fit(staging.train, params=BoostingParams(max_categories=3))
+
+
+def test_a_supplied_table_is_read_with_its_own_columns(spark, staging, tmp_path):
+    with_hint = staging.train.withColumn("hint", F.expr("int(winner = 1)")).drop("finalist")
+    with_hint.write.parquet(str(tmp_path / "stg_train.parquet"))
+    train = Staging(spark, str(tmp_path)).train
+    importance = StageModels.fit(train, ["winner"], FEW_TREES).importance(spark, "winner")
+    assert importance.first().feature == "hint"
+    with pytest.raises(AnalysisException, match="finalist"):
+        StageModels.fit(train, ["finalist"], FEW_TREES)
+
+
 def test_approx_feature_quantiles(spark, awkward_dir, medium_dir):
     for data_dir in (awkward_dir, medium_dir):
         history = datasets.read(data_dir, "stg_train")
