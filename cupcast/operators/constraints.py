@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupcast.operators.lookups import lookup
 from cupcast.operators.reshape import summarize_columns
 
 
@@ -31,4 +30,4 @@ def repeated_keys(rows: DataFrame, key: str, attributes: Sequence[str] = ()) ->
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The non-null values of `column` that no parent has, with their `row_count`."""
     values = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("row_count"))
-    return lookup(values, parents.select(parent_key), {column: parent_key}, "left_anti")
+    return values.join(parents.select(F.col(parent_key).alias(column)), column, "left_anti")

@@ -48,7 +48,7 @@ def canonicalize(rows: DataFrame, aliases: DataFrame, **columns: str) -> DataFra
 
     A name is matched exactly and followed for one hop; a name without an entry stays as it is.
     """
-    targets = aliases.selectExpr("raw_name", "canonical_name AS _canonical")
+    targets = renaming(aliases).selectExpr("raw_name", "canonical_name AS _canonical")
     for canonical, raw in columns.items():
         rows = lookup(rows, targets, {raw: "raw_name"})
         rows = rows.withColumn(canonical, F.coalesce("_canonical", raw)).drop("_canonical")
@@ -61,7 +61,11 @@ def by_spelling(members: DataFrame, name: str, aliases: DataFrame) -> DataFrame:
     Looking up raw names in the result takes one join of the large side, where aliases and members
     in turn would take two.
     """
-    itself = members.withColumn("spelling", F.col(name))
-    unlisted = lookup(itself, aliases, {"spelling": "raw_name"}, "left_anti")
-    listed = aliases.selectExpr("raw_name AS spelling", f"canonical_name AS {name}")
-    return unlisted.unionByName(lookup(listed, members, [name], "inner"))
+    listed = renaming(aliases).selectExpr("raw_name AS spelling", f"canonical_name AS {name}")
+    unlisted = members.withColumn("spelling", F.col(name)).join(listed, "spelling", "left_anti")
+    return unlisted.unionByName(listed.join(members, name))
+
+
+def renaming(aliases: DataFrame) -> DataFrame:
+    """The aliases that change a name. The many that map one to itself need not be joined."""
+    return aliases.where("raw_name != canonical_name")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupcast.forecast.runs import country_chances, latest_runs
-from cupcast.operators.lookups import canonicalize, lookup
+from cupcast.operators.lookups import lookup
 from cupcast.sources.staging import Staging
 from cupcast.tournament import CURRENT_YEAR, STAGES
 from cupcast.warehouse import dimensions, views
@@ -53,7 +53,9 @@ class StagingInputs:
     @cached_property
     def chances(self) -> DataFrame:
         runs = latest_runs(self.staging.scores, self.year)
-        return self._known(country_chances(runs, self.staging.aliases))
+        chances = country_chances(runs, self.staging.aliases)
+        known = dimensions.known_countries(self.staging)
+        return chances.join(known, "country_name", "left_semi").select(chances.columns)
 
     @cached_property
     def team_stats(self) -> DataFrame:
@@ -69,9 +71,7 @@ class StagingInputs:
         return dimensions.confederations(self.staging.field, self.staging.aliases)
 
     def _facts(self, rows: DataFrame, fact: TableSpec) -> DataFrame:
-        named = canonicalize(rows, self.staging.aliases, country_name="team_country")
-        return self._known(screen_measures(named, fact).accepted)
-
-    def _known(self, rows: DataFrame) -> DataFrame:
-        known = dimensions.known_countries(self.staging)
-        return lookup(rows, known, ["country_name"], "left_semi")
+        """One join both names the countries and leaves out the unknown ones."""
+        spellings = dimensions.known_spellings(self.staging)
+        accepted = screen_measures(rows, fact).accepted.drop("country_name")
+        return lookup(accepted, spellings, {"team_country": "spelling"}, "inner")

@@ -55,7 +55,7 @@ def possession_gauge(
         F.count("*").alias("countries"),
         F.try_divide(F.sum("total").cast("double"), F.sum("values")).alias("possession_pct"),
     ]
-    members = lookup(per_country, confederations, ["country_name"])
+    members = per_country.join(confederations, "country_name", "left")
     parts = members.groupBy(F.lit("confederation").alias("scope"), "confederation").agg(*gauge)
     whole = per_country.agg(F.lit("all").alias("scope"), *gauge)
     return parts.unionByName(whole, allowMissingColumns=True)

@@ -1,10 +1,10 @@
 """The members of the three dimensions, derived from staged rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupcast.functions.casts import convert
-from cupcast.operators.lookups import by_spelling, canonicalize, lookup
+from cupcast.operators.lookups import by_spelling, canonicalize, lookup, renaming
 from cupcast.operators.members import first_per_key, new_members, priority_union, union_all
 from cupcast.operators.ordering import number_rows
 from cupcast.operators.screening import Screened, screen
@@ -34,6 +34,23 @@ def known_countries(staging: Staging) -> DataFrame:
     return _canonical_countries(spellings, staging.aliases).distinct()
 
 
+def known_spellings(staging: Staging) -> DataFrame:
+    """The `country_name` for every `spelling` of a known country."""
+    targets = _alias_targets(staging.aliases)
+    mentions = [source.selectExpr("team", "true AS seen") for source in country_sources(staging)]
+    names = union_all([*mentions, targets.selectExpr("country_name AS team", "false AS seen")])
+    return (
+        names.dropna()
+        .groupBy("team")
+        .agg(F.bool_or("seen").alias("seen"))
+        .join(targets, "team", "full")
+        .withColumn("country_name", F.coalesce("country_name", "team"))
+        .withColumn("known", F.bool_or("seen").over(Window.partitionBy("country_name")))
+        .where("known")
+        .selectExpr("team AS spelling", "country_name")
+    )
+
+
 def confederations(field: DataFrame, aliases: DataFrame) -> DataFrame:
     """The `confederation` that the dimension gives each `country_name` of the field."""
     named = canonicalize(field, aliases, country_name="team")
@@ -103,4 +120,9 @@ def country_keys(countries: DataFrame, aliases: DataFrame) -> DataFrame:
 def _canonical_countries(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """Turn `team` into `country_name`. Repeats go first, so the join sees no fact-sized input."""
     spellings = teams.dropna(subset=["team"]).distinct()
-    return canonicalize(spellings, aliases, country_name="team").drop("team")
+    named = spellings.join(_alias_targets(aliases), "team", "left")
+    return named.withColumn("country_name", F.coalesce("country_name", "team")).drop("team")
+
+
+def _alias_targets(aliases: DataFrame) -> DataFrame:
+    return renaming(aliases).selectExpr("raw_name AS team", "canonical_name AS country_name")

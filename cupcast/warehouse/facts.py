@@ -6,11 +6,12 @@ rerun and leads back to the source, and it spares sorting the largest tables.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupcast.functions.casts import convert
 from cupcast.operators.lookups import lookup
+from cupcast.operators.ordering import running_totals
 from cupcast.operators.screening import Screened, screen
 from cupcast.warehouse.schema import FACT_MATCHES, FACT_PLAYER_STATS, FACT_TEAM_STATS, TableSpec
 
@@ -71,14 +72,14 @@ def player_facts(
     further copies lie above those of all staged rows.
     """
     accepted, rejected = screen_measures(players, FACT_PLAYER_STATS)
-    copy = F.row_number().over(Window.partitionBy("player_name", "country_id").orderBy("player_id"))
-    members = dim_player.dropna(subset=["country_id"])
+    pair = ["player_name", "country_id"]
+    members = dim_player.dropna(subset=["country_id"]).select(*pair, "player_id")
     facts = lookup(
         lookup(accepted, country_keys, {"team_country": "spelling"}),
-        members.select("player_name", "country_id", "player_id", (copy - 1).alias("copy")),
+        running_totals(members, ["player_id"], {"copy": F.lit(1)}, by=pair),
         {"player": "player_name", "country_id": "country_id"},
     ).select(
-        F.expr(f"source_row + coalesce(copy, 0) * {players.count()}L AS stat_id"),
+        F.expr(f"source_row + coalesce(copy - 1, 0) * {players.count()}L AS stat_id"),
         "player_id",
         F.lit(edition_id).alias("edition_id"),
         *MEASURES[FACT_PLAYER_STATS].values(),

@@ -1,13 +1,13 @@
 """Holding a table to the rules of its specification."""
 
 from collections.abc import Mapping
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupcast.operators.constraints import null_counts, orphans, repeated_keys
 from cupcast.operators.members import union_all
-from cupcast.warehouse.schema import TableSpec
+from cupcast.warehouse.schema import TEXT, Field, TableSpec
 
 Parents = Mapping[TableSpec, DataFrame]
 
@@ -17,19 +17,39 @@ class IntegrityError(Exception):
 
 
 def violations(spec: TableSpec, rows: DataFrame, parents: Parents) -> DataFrame:
-    """One row per broken `rule`, with the `row_count` of the rows that break it."""
-    required = [name for name, field in spec.fields.items() if field.required]
-    unique = [name for name, field in spec.fields.items() if field.unique]
-    offenders = {f"{name} is repeated": repeated_keys(rows, name) for name in unique} | {
-        f"{name} is not in {parent.name}": orphans(rows, name, parents[parent], parent.primary_key)
-        for name, parent in spec.foreign_keys.items()
-    }
-    nulls = null_counts(rows, required).selectExpr(
-        "column_name || ' is null' AS rule", "null_rows AS row_count"
+    """One row per broken `rule`, with the `row_count` of the rows that break it.
+
+    All rules share one scan and one aggregation, in which each checked value is counted and meets
+    the key of its parent, if there is one.
+    """
+    checked = {name: f for name, f in spec.fields.items() if f.required or f.unique or f.parent}
+    has_text = any(field.unique and field.data_type == TEXT for field in checked.values())
+    common_type = "string" if has_text else "bigint"
+
+    def compared(name: str, field: Field) -> Column:
+        value = F.col(name) if field.unique or field.parent else F.when(F.isnotnull(name), 0)
+        return value.cast(common_type)
+
+    values = F.posexplode(F.array(*starmap(compared, checked.items()))).alias("column", "value")
+    parts, rules = [rows.select(values, F.lit(1).alias("use"))], []
+    for place, (name, field) in enumerate(checked.items()):
+        here, is_null = F.col("column") == place, F.isnull("value")
+        if field.required:
+            rules.append(F.when(here & is_null, f"{name} is null"))
+        if field.unique:
+            rules.append(F.when(here & ~is_null & (F.col("uses") > 1), f"{name} is repeated"))
+        if parent := field.parent:
+            key = F.col(parent.primary_key).cast(common_type).alias("value")
+            parts.append(parents[parent].select(F.lit(place).alias("column"), key))
+            is_orphan = here & ~is_null & ~F.col("known")
+            rules.append(F.when(is_orphan, f"{name} is not in {parent.name}"))
+    tallies = union_all(parts).groupBy("column", "value")
+    return (
+        tallies.agg(F.count("use").alias("uses"), F.expr("bool_or(use IS NULL) AS known"))
+        .groupBy(F.coalesce(*rules).alias("rule"))
+        .agg(F.sum("uses").alias("row_count"))
+        .where("rule IS NOT NULL AND row_count > 0")
     )
-    found = [bad.select(F.lit(rule).alias("rule"), "row_count") for rule, bad in offenders.items()]
-    totals = union_all([nulls, *found]).groupBy("rule").agg(F.sum("row_count").alias("row_count"))
-    return totals.where("row_count > 0")
 
 
 def enforce(spec: TableSpec, rows: DataFrame, parents: Parents) -> None:

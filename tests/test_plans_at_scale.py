@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from cupcast.operators.lookups import lookup
 from cupcast.operators.ordering import number_rows
 from cupcast.queries import catalog, history, panels
+from cupcast.scratch import materialize
 from cupcast.sources.csv_files import file_records, record_cells
 from cupcast.sources.staging import SCHEMAS
+from cupcast.warehouse.integrity import violations
+from cupcast.warehouse.schema import FACT_MATCHES
 
 # Scales the thresholds for skew down to test size, and withdraws the session's help.
 SMALL_SKEW = {
@@ -66,6 +69,19 @@ def test_leaders_are_pruned_before_the_shuffle(spark, small_dir, plan_of, query)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir)))
 
 
+@pytest.mark.parametrize(("name", "most"), [("top_scorers", 6), ("possession_gauge", 11)])
+def test_panels_need_few_shuffles(spark, small_dir, as_on_a_cluster, plan_of, name, most):
+    rows = catalog.by_name()[name](spark, small_dir)
+    rows.collect()
+    assert len(re.findall(r"- Exchange ", plan_of(rows))) <= most
+
+
+def test_all_rules_of_a_table_are_checked_in_one_scan(spark, table, plan_of):
+    facts = materialize(table(FACT_MATCHES.schema, []))
+    parents = {parent: table(parent.schema, []) for parent in FACT_MATCHES.foreign_keys.values()}
+    assert plan_of(violations(FACT_MATCHES, facts, parents)).count("FileScan") == 1
+
+
 def test_results_are_read_without_their_long_notes(spark, small_dir, settings, plan_of):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(history.head_to_head(spark, small_dir))
