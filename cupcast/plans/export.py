@@ -2,22 +2,75 @@
 
 from pyspark.sql import SparkSession
 
-from cupcast.sources.jdbc import Database
-from cupcast.warehouse.schema import TABLES
+from cupcast.sources.jdbc import Database, Transaction
+from cupcast.sources.literals import literal_table
+from cupcast.tournament import CURRENT_YEAR
+from cupcast.warehouse.schema import DATE, PREDICTIONS, TABLES, Default, Field, TableSpec
 from cupcast.warehouse.store import Snapshot, Warehouse
 
+# Names the snapshot whose keys the database has. It is written last, so it also marks a full copy.
+VERSION_TABLE = "warehouse_version"
+INCOMING_TABLE = "predictions_incoming"
+
 
 def export_warehouse(spark: SparkSession, warehouse_dir: str, database: Database) -> Snapshot:
     """Replace the database's copy of every table with that of the current snapshot.
 
-    A task that is lost just after its commit is run again and doubles its rows, so each copy is
-    counted. If one is off, the job fails and can be run again.
+    The tables get their primary and foreign keys and their defaults. A task that is lost just after
+    its commit would double its rows; the keys then fail the job, which can be run again.
     """
     snapshot = Warehouse(spark, warehouse_dir).current()
+    with database.transaction(spark) as transaction:
+        for table in (VERSION_TABLE, *(spec.name for spec in reversed(TABLES))):
+            transaction.drop_if_exists(table)
+        for spec in TABLES:
+            _create(transaction, spec)
     for spec in TABLES:
-        rows = snapshot.read(spec)
-        database.replace(spec.name, rows)
-        copied = database.query(spark, f"SELECT count(*) AS copied FROM {spec.name}").first()[0]
-        if copied != (stored := rows.count()):
-            raise RuntimeError(f"{spec.name} has {stored} rows, but the database got {copied}")
+        database.append(spec.name, snapshot.read(spec))
+    database.replace(VERSION_TABLE, literal_table(spark, [(snapshot.folder.uri,)], "uri string"))
     return snapshot
+
+
+def export_predictions(
+    spark: SparkSession,
+    warehouse_dir: str,
+    database: Database,
+    model_version: str,
+    year: int = CURRENT_YEAR,
+) -> Snapshot:
+    """Replace the database's predictions of one model version and edition, and touch no others.
+
+    The rows are copied to a side table first, so that readers find either the old or the new slice.
+    """
+    snapshot = Warehouse(spark, warehouse_dir).current()
+    if database.query(spark, f"SELECT * FROM {VERSION_TABLE}").first() != (snapshot.folder.uri,):
+        raise ValueError("The database has the keys of another refresh; export all tables first")
+    key = (model_version, snapshot.edition_id(year))
+    chosen = literal_table(spark, [key], "model_version string, edition_id bigint")
+    database.replace(INCOMING_TABLE, snapshot.predictions.read(chosen))
+    with database.transaction(spark) as transaction:
+        version, edition = map(transaction.quoted, chosen.columns)
+        in_slice = f"CAST({version} AS VARCHAR(1000)) = ? AND {edition} = ?"
+        transaction.execute(f"DELETE FROM {PREDICTIONS.name} WHERE {in_slice}", *key)
+        transaction.execute(f"INSERT INTO {PREDICTIONS.name} SELECT * FROM {INCOMING_TABLE}")
+        transaction.execute(f"DROP TABLE {INCOMING_TABLE}")
+    return snapshot
+
+
+def _create(transaction: Transaction, spec: TableSpec) -> None:
+    """Names aren't declared unique, as some databases ignore their case or trailing spaces."""
+
+    def definition(name: str, field: Field) -> str:
+        now = "CURRENT_DATE" if field.data_type == DATE else "CURRENT_TIMESTAMP"
+        clauses = (
+            transaction.quoted(name),
+            transaction.type_name(field.data_type),
+            field.default and f"DEFAULT {0 if field.default is Default.ZERO else now}",
+            field.required and "NOT NULL",
+            field.primary and "PRIMARY KEY",
+            field.parent and f"REFERENCES {field.parent.name}",
+        )
+        return " ".join(filter(None, clauses))
+
+    columns = ", ".join(definition(name, field) for name, field in spec.fields.items())
+    transaction.execute(f"CREATE TABLE {spec.name} ({columns})")

@@ -9,6 +9,9 @@ Where a result can be stated exactly, `sql/` states it once more in plain SQL fo
 
 from importlib.resources import files
 
+# The sample tables have invented countries, and so a damaged name of their own.
+SAMPLE_REPAIRS = {"Tesa%o": "Tesaçao"}
+
 
 def equivalent_sql(query: str) -> str:
     """SQL that gives the rows of `query` from views named like the staged tables.

@@ -1,13 +1,15 @@
 """Exchanging tables with a relational database."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cupcast.session import runs_in_one_process
 
@@ -16,6 +18,7 @@ URL_SETTING = "spark.cupcast.jdbc.url"
 SHARD = "shard"
 SHARDS = 1024
 
+SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
 DERBY_DROPPED_STATE = "08006"
 
 
@@ -57,11 +60,59 @@ class Database:
         """Have the database answer `sql`, over one connection."""
         return spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
 
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator["Transaction"]:
+        """Statements that take effect together when the block ends, or not at all."""
+        jvm = spark._jvm
+        options = getattr(jvm, f"{SPARK_JDBC}.JDBCOptions")(
+            self.url, "none", jvm.PythonUtils.toScalaMap(dict(self.properties))
+        )
+        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(spark, connection, dialect)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": "10000", **self.properties}
         rows.repartition(self.connections).write.jdbc(self.url, table, mode, options)
 
 
+@dataclass(frozen=True)
+class Transaction:
+    """An open connection, and Spark's knowledge of the database's dialect."""
+
+    spark: SparkSession
+    connection: JavaObject
+    dialect: JavaObject
+
+    def execute(self, sql: str, *parameters: str | int) -> None:
+        with closing(self.connection.prepareStatement(sql)) as statement:
+            for position, value in enumerate(parameters, 1):
+                statement.setObject(position, value)
+            statement.executeUpdate()
+
+    def drop_if_exists(self, table: str) -> None:
+        catalog = self.connection.getMetaData()
+        name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+        with closing(catalog.getTables(None, self.connection.getSchema(), name, None)) as found:
+            exists = found.next()
+        if exists:
+            self.execute(f"DROP TABLE {table}")
+
+    def quoted(self, column: str) -> str:
+        return self.dialect.quoteIdentifier(column)
+
+    def type_name(self, data_type: DataType) -> str:
+        known = self.spark._jsparkSession.parseDataType(data_type.json())
+        utilities = getattr(self.spark._jvm, f"{SPARK_JDBC}.JdbcUtils")
+        return utilities.getJdbcType(known, self.dialect).databaseTypeDefinition()
+
+
 def with_shard(rows: DataFrame) -> DataFrame:
     """Add an even `shard` number below `SHARDS`, for tables without a key to split reads by."""
     return rows.withColumn(SHARD, (F.monotonically_increasing_id() % SHARDS).cast("int"))

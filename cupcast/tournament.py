@@ -17,7 +17,7 @@ TARGETS = tuple(STAGES)
 MODEL_VERSION = "gbt_v1"
 
 # LIKE pattern -> intact name, for names whose accents a wrong encoding has destroyed.
-NAME_REPAIRS = {"Tesa%o": "Tesaçao"}
+NAME_REPAIRS = {"Cura%o": "Curaçao"}
 
 # Spelling -> canonical name. A warehouse starts with these unless it is given an alias table.
 STARTER_ALIASES = {

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -139,13 +140,22 @@ def test_a_mistyped_staging_location_does_not_empty_the_warehouse(spark, tmp_pat
     assert not Warehouse(spark, location).exists()
 
 
+def test_a_missing_table_fails_the_refresh_and_leaves_the_old_snapshot(spark, staged, location):
+    data_dir = staged(stg_matches=[{"team1": "A", "team2": "B"}])
+    before = refresh_warehouse(spark, data_dir, location, tables=KEYS_ONLY)
+    Path(data_dir, "stg_matches.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="No table stg_matches"):
+        refresh_warehouse(spark, data_dir, location)
+    assert Warehouse(spark, location).current().folder.name == before.folder.name
+
+
 def test_a_cell_that_is_no_number_rejects_its_row_only(spark, tmp_path, location):
     raw, staging_dir = tmp_path / "raw", str(tmp_path / "staging")
     raw.mkdir()
     matches = [{"team1": "A", "score1": "2"}, {"team1": "B", "score1": "abandoned"}]
     (raw / "matches.csv").write_text(datasets.as_csv("stg_matches", matches))
     load_delivery(spark, str(raw), staging_dir)
-    snapshot = refresh_warehouse(spark, staging_dir, location)
+    snapshot = refresh_warehouse(spark, staging_dir, location, optional=set(SCHEMAS))
     assert rows_of(views.matches(snapshot), "home_country", "home_score") == [("A", 2)]
     assert rows_of(snapshot.rejected(FACT_MATCHES), "score1", "reason") == [
         ("abandoned", "score1 is no valid int")
