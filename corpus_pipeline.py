@@ -15,7 +15,7 @@ from cupcast.llm import queries
 from cupcast.llm.exact_dedup import drop_copies
 from cupcast.llm.simhash import drop_near_copies
 from cupcast.llm.toxicity import ToxicityModel
-from cupcast.scratch import LoopState
+from cupcast.scratch import ScratchSlot
 from cupcast.session import build_session
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`. At most two results are held."""
-    docs, state = queries.read_table(spark, sf_dir), LoopState()
+    docs, state = queries.read_table(spark, sf_dir), ScratchSlot()
     for _, stage in STAGES:
         docs = state.store(stage(spark, docs, sf_dir))
     return docs

@@ -53,8 +53,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     page_id = F.col("headers")[PAGE_ID_HEADER.lower()].cast("long").alias("page_id")
     responses = materialize(
-        read_warc(spark, path)
-        .where(F.col("record_type") == "response")
+        read_warc(spark, path, where="record_type = 'response'")
         .withColumn("sha1", F.sha1("payload"))
         .select(
             page_id,
@@ -64,10 +63,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
             "record_id",
         )
     )
-    revisits = (
-        read_warc(spark, path, blocks=False)
-        .where(F.col("record_type") == "revisit")
-        .select(page_id, "record_type", F.col("refers_to").alias("record_id"))
+    revisits = read_warc(spark, path, where="record_type = 'revisit'", blocks=False).select(
+        page_id, "record_type", F.col("refers_to").alias("record_id")
     )
     originals = responses.withColumnRenamed("page_id", "refers_to").drop("record_type")
     resolved = lookup(revisits, originals, ["record_id"])

@@ -59,8 +59,8 @@ def read_records(
             length, is_wanted, block = _content_length(headers), wanted(headers), None
             rest = length + len(END_OF_HEADERS) - len(ahead)
             if is_wanted and with_blocks:
-                block = (ahead + source.read(max(rest, 0)))[:length]
-                rest = min(rest, 0)
+                more = source.read(max(rest, 0))
+                block, rest = (ahead + more)[:length], rest - len(more)
             if source is file:
                 end = file.tell() + rest
             elif block is None and start[3] & 4 and start[12:16] == _GZIP_START[12:]:

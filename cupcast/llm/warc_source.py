@@ -15,8 +15,9 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,8 +72,10 @@ _TESTS: dict[type, Callable] = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
-    """The records of the file `path`, or of the .warc and .warc.gz files below it.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", blocks: bool = True
+) -> DataFrame:
+    """The records that meet `where`, of the file `path` or the .warc and .warc.gz files below it.
 
     Files are read whole, several to a task up to `spark.sql.files.maxPartitionBytes`. Without
     `blocks`, only headers are decoded, and `http_head` and `payload` are null. A missing header is
@@ -81,7 +84,9 @@ def read_warc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
     _register(spark)
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(blocks=blocks, task_bytes=task_bytes)
-    return reader.load(Folder(spark, path).uri)
+    # Spark 4.1 keeps the conditions last pushed into a Python source for all later uses of the
+    # frame, which would lose rows. A filter that it can't reorder lets only `where` through.
+    return reader.load(Folder(spark, path).uri).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = 1 << 30, level: int = 3) -> None:
