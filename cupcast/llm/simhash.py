@@ -27,7 +27,6 @@ from cupcast.llm.workers import Batches, map_batches, map_groups, ship_package,
 from cupcast.operators.graphs import connected_components
 from cupcast.operators.lookups import lookup
 from cupcast.scratch import materialize, materialized
-from cupcast.sources.literals import literal_table
 
 SEED = 42
 SHINGLES_PER_VOTE = 1 << 15
@@ -138,26 +137,26 @@ def _bucketed(distinct: DataFrame, radius: int, max_tree_nodes: int) -> tuple[Da
     keys lengthen as the corpus grows, and a large group of near copies is spread too.
     """
     hands = radius + 1
-    crowded, free_masks = distinct.withColumn("free", F.lit(-1).cast("long")), [-1]
+    crowded, waiting = distinct.withColumn("free", F.lit(-1).cast("long")), {-1: distinct.count()}
     settled, total = [], 0
-    while free_masks:
-        deals = [(free, left) for free in free_masks for left in _without_each_hand(free, hands)]
-        options = literal_table(distinct.sparkSession, deals, "free long, left long")
-        entries = lookup(crowded, options, ["free"], "inner").selectExpr(
-            "fingerprint", "left AS free", "xxhash64(left, fingerprint & ~left) AS bucket"
-        )
-        entries = materialize(entries.distinct()) if settled else entries
+    while waiting:
+        deals = [np.array(_without_each_hand(free, hands)) for free in waiting]
+        options = F.map_from_arrays(F.lit(np.array([*waiting])), F.array(*map(F.lit, deals)))
+        dealt = crowded.select("fingerprint", F.explode(options[F.col("free")]).alias("free"))
+        entries = dealt.withColumn("bucket", F.expr("xxhash64(free, fingerprint & ~free)"))
         overfull = materialize(
             entries.groupBy("bucket", "free")
             .count()
             .where(f"count > {max_tree_nodes} AND bit_count(free) >= {hands}")
         )
-        by_mask = dict(overfull.groupBy("free").sum("count").collect())
-        free_masks = list(by_mask)
-        total += entries.count() - sum(by_mask.values())
-        crowded = lookup(entries, overfull.select("bucket"), ["bucket"], "left_semi").drop("bucket")
-        settled.append(lookup(entries, overfull.select("bucket"), ["bucket"], "left_anti"))
-    return reduce(DataFrame.unionByName, settled).drop("free"), total
+        total += hands * sum(waiting.values())
+        if waiting := dict(overfull.groupBy("free").sum("count").collect()):
+            total -= sum(waiting.values())
+            inside = lookup(entries, overfull.select("bucket"), ["bucket"], "left_semi")
+            crowded = materialize(inside.drop("bucket").distinct())
+            entries = lookup(entries, overfull.select("bucket"), ["bucket"], "left_anti")
+        settled.append(entries.drop("free"))
+    return reduce(DataFrame.unionByName, settled), total
 
 
 def _without_each_hand(free: int, hands: int) -> list[int]:
