@@ -6,18 +6,21 @@ collision confuses little, and one by its first bytes, which its inflected forms
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
 
+from cupcast.llm.arrays import scramble
 from cupcast.llm.words import Words
 
 ROW_BITS = 19
 ROWS_PER_WORD = 3
 STEM_BYTES = 5
 WINDOWS_AT_ONCE = 8192
+MIN_PAIR_EVIDENCE = 0.5
 
 # Pads the texts. Its rows are all row 0, which stays zero.
 NO_WORD = np.uint64(0)
@@ -135,18 +138,31 @@ def _rows(words: np.ndarray) -> np.ndarray:
 def _untrained(
     texts: Sequence[np.ndarray], labels: np.ndarray, params: CnnParams, random: np.random.Generator
 ) -> TextCnn:
-    """A model whose filters look for words that are typical of class 1.
+    """A model whose filters look for words and pairs of words that are typical of class 1.
 
     Max pooling passes a gradient to one window per filter only, so from a random start the few
-    telling words of a long text would seldom be found.
+    telling words of a long text would seldom be found. The first dimension starts as a word's own
+    evidence, and the next two as that which it adds as the first and the second word of a pair.
     """
     rate = (labels.sum() + 0.1) / (len(labels) + 1)
     embeddings = np.zeros((1 << ROW_BITS, params.dimensions), np.float32)
-    embeddings[1:, 0] = _evidence(texts, labels, rate)[1:]
+    embeddings[:, 0] = alone = _evidence(map(_rows, texts), labels, rate)
+    paired = _evidence(map(_pair_rows, texts), labels, rate)
+    for words in compress(texts, labels):
+        rows = _rows(words)
+        by_word = alone[rows].max(axis=0)
+        added = paired[_pair_rows(words)].min(axis=0) - by_word[:-1] - by_word[1:]
+        telling = np.flatnonzero(added > MIN_PAIR_EVIDENCE)
+        for place, side in product((0, 1), rows):
+            np.maximum.at(embeddings[:, 1 + place], side[telling + place], added[telling])
+    embeddings[0] = 0
+
     widths = np.repeat(params.widths, params.filters_per_width)
     taps = (np.arange(widths.max()) < widths[:, None])[:, :, None]
     filters = random.normal(0, 0.1, (*taps.shape[:2], params.dimensions))
     filters[:, :, 0] += 1 / np.sqrt(widths[:, None])
+    for place in range(min(2, widths.max())):
+        filters[widths > 1, place, 1 + place] += 0.5
     return TextCnn(
         embeddings,
         filters=(filters * taps).astype(np.float32),
@@ -157,13 +173,17 @@ def _untrained(
     )
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, rate: float) -> np.ndarray:
+def _pair_rows(words: np.ndarray) -> np.ndarray:
+    return _rows(scramble(scramble(words[:-1]) ^ words[1:]))
+
+
+def _evidence(rows_by_text: Iterable[np.ndarray], labels: np.ndarray, rate: float) -> np.ndarray:
     """Per row, how far the share of class 1 among its texts surely exceeds the usual one."""
-    counts = np.zeros((2, 1 << ROW_BITS))
-    for words, label in zip(texts, labels):
-        counts[int(label), _rows(words)] += 1
-    total = counts.sum(axis=0)
-    usual = (counts[1].sum() + rate) / (total.sum() + 1)
+    counts = np.zeros((2, 1 << ROW_BITS), np.float32)
+    for rows, label in zip(rows_by_text, labels):
+        counts[int(label)][rows] += 1
+    total = counts.sum(axis=0, dtype=float)
+    usual = (counts[1].sum(dtype=float) + rate) / (total.sum() + 1)
 
     # The lower end of Wilson's interval at three standard deviations.
     margin = 3 * np.sqrt(counts[0] * counts[1] / np.maximum(total, 1) + 9 / 4)
