@@ -62,18 +62,21 @@ class BloomFilter:
 
     def may_hold(self, key: Column | str) -> Column:
         """The test for a key of the same type as the filter's."""
-        shared = self._shared
 
         @F.arrow_udf("boolean")
         def may_hold(hashes: pa.Array) -> pa.Array:
-            words, starts, sizes = shared.value
-            keys = hashes.to_numpy().view(np.uint64)
-            shards = keys % len(sizes)
-            places, masks = _bits(keys, sizes[shards])
-            return pa.array(words[starts[shards] + places] & masks == masks)
+            return self.test(hashes)
 
         return may_hold(F.xxhash64(key))
 
+    def test(self, hashes: pa.Array) -> pa.Array:
+        """`may_hold` for a task that runs Python anyway, given the `xxhash64` of the keys."""
+        words, starts, sizes = self._shared.value
+        keys = hashes.to_numpy().view(np.uint64)
+        shards = keys % len(sizes)
+        places, masks = _bits(keys, sizes[shards])
+        return pa.array(words[starts[shards] + places] & masks == masks)
+
     def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is surely absent, and the others."""
         return rows.where(~self.may_hold(key)), rows.where(self.may_hold(key))

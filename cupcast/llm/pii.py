@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupcast.llm.workers import ship_package
+from cupcast.llm.workers import prepare_tasks
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 BASE_KINDS = KINDS[:4]
@@ -55,7 +55,7 @@ class Span(NamedTuple):
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """A row per document: `doc_id` and its `spans`, ordered as in `KINDS` and then by start."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     types = (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.bool_())
     span = pa.struct(zip(Span._fields, types))
 
@@ -71,7 +71,7 @@ def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
     Spans that overlap become one mark, that of the first.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def mask(text: str) -> str:
         kept, end = [], 0

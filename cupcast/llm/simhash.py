@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from cupcast.llm.arrays import pack, unpack
 from cupcast.llm.bk_trees import Forest, join_groups
 from cupcast.llm.bloom import BloomFilter
-from cupcast.llm.workers import Batches, map_batches, map_groups, ship_package, task_count
+from cupcast.llm.workers import Batches, map_batches, map_groups, prepare_tasks, task_count
 from cupcast.operators.graphs import connected_components
 from cupcast.operators.lookups import lookup
 from cupcast.scratch import materialize, materialized
@@ -60,7 +60,7 @@ def find_near_copies(
     `radius` bits. `kept_fingerprint` is the fingerprint of that document, or the least one if
     several have its id. Null ids count last, repeated rows each get a row, and no rows give none.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     prints = materialize(docs.select("doc_id", _fingerprints(shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = _linked_groups(distinct.select("fingerprint"), radius, max_tree_nodes)
@@ -89,7 +89,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     contested_ids = BloomFilter.of(verdicts.where("NOT stays OR count > 1"), "doc_id")
     safe, contested = contested_ids.split(docs, "doc_id")
     keepers = verdicts.where("stays").where(contested_ids.may_hold("doc_id"))
-    keyed = contested.select(
+    # Stored first, since filtering and fingerprinting in one task would take two Python workers.
+    keyed = materialize(contested).select(
         F.struct("doc_id", _fingerprints(shingle_words).alias("fingerprint")).alias("key"),
         F.struct("*").alias("row"),
     )

@@ -20,7 +20,7 @@ from cupcast.llm.arrays import from_binary, to_binary
 from cupcast.llm.bloom import BloomFilter
 from cupcast.llm.text_cnn import CnnParams, TextCnn, hashed_words
 from cupcast.llm.words import in_slices
-from cupcast.llm.workers import Batches, map_batches, ship_package
+from cupcast.llm.workers import Batches, map_batches, prepare_tasks
 from cupcast.operators.lookups import broadcast_if_small, lookup
 from cupcast.scratch import materialize, materialized
 
@@ -32,7 +32,7 @@ class ToxicityModel:
     """A fitted classifier, sent to the tasks. Its size is fixed by its parameters, at 16 MB."""
 
     def __init__(self, spark: SparkSession, network: TextCnn):
-        ship_package(spark)
+        prepare_tasks(spark)
         self._shared = spark.sparkContext.broadcast(network)
 
     @staticmethod
@@ -65,23 +65,26 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. Null and empty texts score as one without words."""
-        shared = self._shared
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = [np.zeros(0)]
-            for some in in_slices([pa.record_batch({"text": texts})]):
-                words, offsets = hashed_words(some["text"])
-                scores.append(shared.value.probabilities(np.split(words, offsets[1:-1])))
-            return pa.array(np.concatenate(scores))
+            return self._scores(texts)
 
         return toxicity(text)
 
     def calibrate(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The `language_thresholds` of the labelled documents. The others are not scored."""
         labels = materialize(_known(labels))
-        labelled = docs.where(BloomFilter.of(labels, _id()).may_hold(_id()))
-        scores = labelled.select("doc_id", "lang", self.score("text").alias("score"))
+        labelled_ids = BloomFilter.of(labels, _id())
+
+        def score_labelled(batches: Batches) -> Batches:
+            for batch in batches:
+                some = batch.filter(labelled_ids.test(batch["key"]))
+                scores = self._scores(some["text"])
+                yield some.select(["doc_id", "lang"]).append_column("score", scores)
+
+        keyed = docs.select(_id().alias("doc_id"), "lang", "text", F.xxhash64(_id()).alias("key"))
+        scores = map_batches(keyed, score_labelled, "doc_id long, lang string, score double")
         return language_thresholds(scores, labels)
 
     def drop_toxic(self, docs: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -92,6 +95,13 @@ class ToxicityModel:
         scores = docs.select("lang", self.score("text").alias("score"), F.struct("*").alias("row"))
         return with_verdicts(scores, thresholds).where("NOT rejected").select("row.*")
 
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        scores = [np.zeros(0)]
+        for some in in_slices([pa.record_batch({"text": texts})]):
+            words, offsets = hashed_words(some["text"])
+            scores.append(self._shared.value.probabilities(np.split(words, offsets[1:-1])))
+        return pa.array(np.concatenate(scores))
+
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int = 30) -> DataFrame:
     """Per `lang`, the `threshold` on `score` whose mistakes cost least, in hundredths.

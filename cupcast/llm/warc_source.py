@@ -29,7 +29,7 @@ from cupcast.llm.warc_records import (
     gzip_member,
     read_records,
 )
-from cupcast.llm.workers import Batches, create_file, ship_package
+from cupcast.llm.workers import Batches, create_file, prepare_tasks
 from cupcast.sources.folders import Folder
 
 HEADER_COLUMNS = {
@@ -101,7 +101,7 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = 1 << 30, level:
 
 
 def _register(spark: SparkSession) -> None:
-    ship_package(spark)
+    prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 

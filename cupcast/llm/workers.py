@@ -20,11 +20,22 @@ Batches = Iterator[pa.RecordBatch]
 
 PACKAGE = Path(__file__).parents[1]
 
+# A batch is held several times over, in the JVM and in Python, and neither returns the memory soon.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Give the tasks this package, and small batches unless the session has chosen their size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let tasks import this package, whether or not it is installed on their machines.
 
     A package that was itself imported from an archive has come with `--py-files` already.
@@ -44,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -52,7 +63,7 @@ def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """`applyInArrow` for a function that uses this package. The groups must be of bounded size."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
