@@ -3,18 +3,21 @@
 import json
 import os
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cupcast.llm.arrays import from_binary, run_starts, to_binary
+from cupcast.llm.arrays import from_binary, offsets_of, run_starts, scramble, to_binary
 
-# The cache of one Python worker, at about 150 bytes a word.
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 48
+# The cache of one Python worker: 49 MB for 16-bit ids. Words too long for a slot are not cached.
+CACHE_SLOTS = 1 << 20
+SLOT_BYTES = 24
+SLOT_IDS = 12
 
 WORDS_PER_CALL = 64
 
@@ -56,30 +59,71 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._dtype = dtype
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache(dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = from_binary(texts)
         cuts = _word_cuts(content, bounds) if self._by_word else bounds[run_starts(bounds)]
         words = to_binary(content, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.binary())
+        encoded = self._cache.ids_of(words.dictionary, self._tokenize)
         ids, offsets = from_binary(encoded.take(words.indices), self._dtype)
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        new = [position for position, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(new) > MAX_CACHED_WORDS:
-            self._cache = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for first in range(0, len(new), WORDS_PER_CALL):
-            some = new[first : first + WORDS_PER_CALL]
-            texts = [words[position].decode(errors="replace") for position in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for position, encoding in zip(some, encodings):
-                found[position] = array(self._dtype.char, encoding.ids).tobytes()
-                if len(words[position]) <= MAX_CACHED_WORD_BYTES:
-                    self._cache[words[position]] = found[position]
-        return found
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        ids, offsets = array(self._dtype.char), [0]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in some]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return to_binary(np.array(ids, self._dtype), offsets)
+
+
+class _WordCache:
+    """The ids of recent short words, in arrays of fixed size. A word has one slot, by its hash."""
+
+    def __init__(self, dtype: np.dtype):
+        self._keys = np.zeros((CACHE_SLOTS, SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((CACHE_SLOTS, SLOT_IDS), dtype)
+        self._counts = np.zeros(CACHE_SLOTS, np.uint8)
+
+    def ids_of(self, words: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each non-empty word, as bytes. Only words not held go to `tokenize`."""
+        content, offsets = from_binary(words)
+        lengths = np.minimum(np.diff(offsets), SLOT_BYTES)
+        spelled = _padded_rows(content, offsets, SLOT_BYTES)
+        spelled[:, -1] = lengths
+        keys = spelled.view(np.uint64)
+        hashes = reduce(lambda so_far, part: scramble(so_far ^ part), keys.T, 0)
+        slots = (hashes % len(self._keys)).astype(np.intp)
+
+        is_held = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        old, new = np.flatnonzero(is_held), np.flatnonzero(~is_held)
+        held, fresh = self._read(slots[old]), tokenize(words.take(new))
+        short = lengths[new] < SLOT_BYTES
+        self._write(slots[new[short]], keys[new[short]], fresh.filter(short))
+        return pa.concat_arrays([held, fresh]).take(np.argsort(np.append(old, new), kind="stable"))
+
+    def _read(self, slots: np.ndarray) -> pa.Array:
+        counts = self._counts[slots].astype(np.int64)
+        in_use = np.arange(SLOT_IDS) < counts[:, None]
+        return to_binary(self._ids.take(slots, axis=0)[in_use], offsets_of(counts))
+
+    def _write(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.Array) -> None:
+        ids, offsets = from_binary(encoded, self._ids.dtype)
+        counts = np.diff(offsets)
+        fitting = np.flatnonzero(counts <= SLOT_IDS)
+        slots, first_claims = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[first_claims]
+        self._keys[slots], self._counts[slots] = keys[chosen], counts[chosen]
+        self._ids[slots] = _padded_rows(ids, offsets, SLOT_IDS)[chosen]
+
+
+def _padded_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The runs between the offsets as rows of `width`, cut off or filled with zeros."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    return rows * (np.arange(width) < np.diff(offsets)[:, None])
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -56,7 +56,13 @@ def _ship_package(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
     prepare_tasks(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker outlives the task, and would keep its freed buffers through later stages.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
