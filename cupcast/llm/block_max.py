@@ -19,7 +19,7 @@ import pandas as pd
 from cupcast.llm.arrays import offsets_of, ranges, run_starts, to_binary
 
 UNITS_PER_POINT = 1 << 30
-BLOCK_DOCUMENTS = 8
+BLOCK_DOCUMENTS = 4
 
 # A list is long if it has this share of a shard's documents.
 LONG_LIST_SHARE = 0.1
