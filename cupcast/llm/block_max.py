@@ -136,10 +136,11 @@ def _long_lists_asked(queries: Queries, long: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """Consecutive runs of an array. Arrow joins a choice of them with one copy per run."""
+    """Consecutive runs of an array, held as bytes so that a choice of them is joined in one go."""
 
     def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        self._runs, self._dtype = to_binary(values, offsets_of(sizes)), values.dtype
+        self._runs = to_binary(values, offsets_of(sizes)).to_numpy(zero_copy_only=False)
+        self._dtype = values.dtype
 
     def __getitem__(self, chosen: np.ndarray) -> np.ndarray:
-        return np.frombuffer(self._runs.take(chosen).buffers()[2], self._dtype)
+        return np.frombuffer(b"".join(self._runs.take(chosen).tolist()), self._dtype)
