@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-from cupcast.sources.jdbc import Database, Transaction
+from cupcast.sources.jdbc import Database
 from cupcast.sources.literals import literal_table
 from cupcast.tournament import CURRENT_YEAR
-from cupcast.warehouse.schema import DATE, PREDICTIONS, TABLES, Default, Field, TableSpec
+from cupcast.warehouse.database import column_definitions
+from cupcast.warehouse.schema import PREDICTIONS, TABLES
 from cupcast.warehouse.store import Snapshot, Warehouse
 
 # Names the snapshot whose keys the database has. It is written last, so it also marks a full copy.
@@ -24,7 +25,8 @@ def export_warehouse(spark: SparkSession, warehouse_dir: str, database: Database
         for table in (VERSION_TABLE, *(spec.name for spec in reversed(TABLES))):
             transaction.drop_if_exists(table)
         for spec in TABLES:
-            _create(transaction, spec)
+            columns = column_definitions(transaction, spec)
+            transaction.execute(f"CREATE TABLE {spec.name} ({columns})")
     for spec in TABLES:
         database.append(spec.name, snapshot.read(spec))
     database.replace(VERSION_TABLE, literal_table(spark, [(snapshot.folder.uri,)], "uri string"))
@@ -55,22 +57,3 @@ def export_predictions(
         transaction.execute(f"INSERT INTO {PREDICTIONS.name} SELECT * FROM {INCOMING_TABLE}")
         transaction.execute(f"DROP TABLE {INCOMING_TABLE}")
     return snapshot
-
-
-def _create(transaction: Transaction, spec: TableSpec) -> None:
-    """Names aren't declared unique, as some databases ignore their case or trailing spaces."""
-
-    def definition(name: str, field: Field) -> str:
-        now = "CURRENT_DATE" if field.data_type == DATE else "CURRENT_TIMESTAMP"
-        clauses = (
-            transaction.quoted(name),
-            transaction.type_name(field.data_type),
-            field.default and f"DEFAULT {0 if field.default is Default.ZERO else now}",
-            field.required and "NOT NULL",
-            field.primary and "PRIMARY KEY",
-            field.parent and f"REFERENCES {field.parent.name}",
-        )
-        return " ".join(filter(None, clauses))
-
-    columns = ", ".join(definition(name, field) for name, field in spec.fields.items())
-    transaction.execute(f"CREATE TABLE {spec.name} ({columns})")

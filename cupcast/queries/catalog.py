@@ -5,15 +5,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupcast.queries import audits, history, loading, models, panels, scores, streams, warehouse
+from cupcast.queries import (
+    audits,
+    databases,
+    history,
+    loading,
+    models,
+    panels,
+    scores,
+    streams,
+    warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+MODULES = (loading, warehouse, models, databases, panels, scores, history, audits, streams)
+
 
 def by_name() -> dict[str, Query]:
     return {
         name: function
-        for module in (loading, warehouse, models, panels, scores, history, audits, streams)
+        for module in MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cupcast.operators.members import union_all
 from cupcast.operators.ordering import nulls_last, number_rows
 from cupcast.plans.dashboard import refresh_dashboard
+from cupcast.plans.increment import add_load
 from cupcast.plans.publish import publish_latest_runs
 from cupcast.plans.refresh import refresh_warehouse
 from cupcast.plans.setup import set_up_warehouse
@@ -15,7 +16,7 @@ from cupcast.scratch import scratch_path
 from cupcast.session import concurrently
 from cupcast.sources.folders import Folder, current_version
 from cupcast.sources.literals import literal_table
-from cupcast.sources.staging import ALIASES, Staging
+from cupcast.sources.staging import ALIASES, STAGED_PREFIX, Staging
 from cupcast.sources.tables import Table, read_parquet
 from cupcast.warehouse import views
 from cupcast.warehouse.dimensions import add_countries, country_sources
@@ -57,6 +58,15 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, *FACTS).sizes()
 
 
+def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the staged and then the late rows to an empty warehouse, and count what each brought."""
+    location = scratch_path(spark, "warehouse")
+    return union_all(
+        add_load(spark, data_dir, location, prefix=prefix).select(F.lit(n).alias("load_no"), "*")
+        for n, prefix in enumerate((STAGED_PREFIX, "late_"), 1)
+    )
+
+
 def rejected_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse, and count the staged rows that each table refused, by reason."""
     return _built(spark, data_dir, *FACTS).rejections()

@@ -41,11 +41,19 @@ class Database:
         """Add `rows` to `table`. The database fills the columns that they lack."""
         self._write(table, rows, "append")
 
-    def read(self, spark: SparkSession, table: str, split_by: str, bounds: range) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, split_by: str, bounds: range | None = None
+    ) -> DataFrame:
         """Read a whole table over all connections, each taking a stretch of the column `split_by`.
 
-        `bounds` says where most values lie; rows outside it are read as well.
+        `bounds` says where most values lie; rows outside it are read as well. Without it, the
+        database is asked for the least and the greatest.
         """
+        if bounds is None:
+            column = self._dialect(spark).quoteIdentifier(split_by)
+            extremes = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
+            low, high = self.query(spark, extremes).first()
+            bounds = range(low or 0, high or 0)
         return spark.read.jdbc(
             self.url,
             table,
@@ -67,7 +75,7 @@ class Database:
         options = getattr(jvm, f"{SPARK_JDBC}.JDBCOptions")(
             self.url, "none", jvm.PythonUtils.toScalaMap(dict(self.properties))
         )
-        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        dialect = self._dialect(spark)
         with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
@@ -77,6 +85,9 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": "10000", **self.properties}
         rows.repartition(self.connections).write.jdbc(self.url, table, mode, options)

@@ -24,6 +24,7 @@ SOURCES = (
     "matches",
     "top_scorers",
 )
+STAGED_PREFIX = "stg_"
 ALIASES = "country_name_map"
 
 # Stored beside the columns of a delivery: a record's place among those of its source, from 1.
@@ -77,7 +78,7 @@ SCHEMAS = {
 
 
 def table_of(source: str) -> str:
-    return f"stg_{source}"
+    return STAGED_PREFIX + source
 
 
 def file_stems(unusual: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -98,7 +99,8 @@ class Staging:
     A table comes from either the load job or the file intake. Failing that, any other tool may
     supply it as `<name>.parquet`. It is opened once, so a job sees one state of it even if a load
     comes in between. A job fails if it lacks a column that it uses, or a table that isn't declared
-    `optional`; such a table counts as empty.
+    `optional`; such a table counts as empty. Where a location holds several sets of sources,
+    `prefix` picks the one to read in place of 'stg_'.
     """
 
     matches = _typed_table("stg_matches")
@@ -114,19 +116,26 @@ class Staging:
     scores = _typed_table("model_scores")
     files = _typed_table("raw_files")
 
-    def __init__(self, spark: SparkSession, location: str, optional: Collection[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        optional: Collection[str] = (),
+        prefix: str = STAGED_PREFIX,
+    ):
         if unknown := set(optional) - set(SCHEMAS):
             raise ValueError(f"No such table: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = Folder(spark, location)
         self.optional = optional
+        self.prefix = prefix
         self._opened: dict[str, DataFrame] = {}
 
     def loaded(self, name: str) -> Table:
-        return Table(self.folder / name)
+        return Table(self.folder / self._stored_name(name))
 
     def streamed(self, name: str) -> BatchTable:
-        return BatchTable(self.folder / f"{name}.batches")
+        return BatchTable(self.folder / f"{self._stored_name(name)}.batches")
 
     def has(self, name: str) -> bool:
         return self._find(name) is not None
@@ -154,6 +163,10 @@ class Staging:
         """The `unchecked` table with each row's position as `source_row`."""
         return _conform(_numbered(self._open(name), "source_row"), _text_fields(name))
 
+    def _stored_name(self, name: str) -> str:
+        source = name.removeprefix(STAGED_PREFIX)
+        return name if source == name else self.prefix + source
+
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name in self.optional and not self.has(name):
@@ -164,7 +177,7 @@ class Staging:
     def _require(self, name: str) -> DataFrame:
         rows = self._find(name)
         if rows is None:
-            raise FileNotFoundError(f"No table {name} in {self.folder.path}")
+            raise FileNotFoundError(f"No table {self._stored_name(name)} in {self.folder.path}")
         return rows
 
     def _find(self, name: str) -> DataFrame | None:
@@ -174,7 +187,7 @@ class Staging:
             raise ValueError(f"{name} was both loaded and streamed into {self.folder.path}")
         if found:
             return found[0].read()
-        supplied = self.folder / f"{name}.parquet"
+        supplied = self.folder / f"{self._stored_name(name)}.parquet"
         return read_parquet([supplied]) if supplied.exists() else None
 
 

@@ -57,12 +57,15 @@ def confederations(field: DataFrame, aliases: DataFrame) -> DataFrame:
     return named.groupBy("country_name").agg(F.min("confederation").alias("confederation"))
 
 
-def country_dimension(staging: Staging) -> Screened:
-    """One row per known country, numbered by the source in which it first appears."""
+def country_dimension(staging: Staging, aliases: DataFrame | None = None) -> Screened:
+    """One row per known country, numbered by the source in which it first appears.
+
+    Names follow the staged aliases, unless others are given.
+    """
     sources = enumerate(country_sources(staging), 1)
     spellings = union_all(source.withColumn("priority", F.lit(n)) for n, source in sources)
     members = first_per_key(
-        _canonical_countries(spellings, staging.aliases),
+        _canonical_countries(spellings, staging.aliases if aliases is None else aliases),
         ["country_name"],
         ["priority", "confederation", "world_rank"],
     )

@@ -2,9 +2,13 @@
 
 A refresh gives every member a new key, so dimensions of one refresh must never meet facts or
 predictions of another. All tables therefore lie together in a snapshot, which becomes current as
-a whole once it has been validated.
+a whole once it has been validated. Later loads keep the keys, and are laid beside the snapshot's
+tables as increments, each of which comes into view in the same way.
 """
 
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -12,57 +16,114 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupcast.functions.casts import convert
 from cupcast.operators.members import union_all
 from cupcast.session import concurrently
 from cupcast.sources.folders import Folder, complete_versions, current_version, next_version
 from cupcast.sources.literals import literal_table
 from cupcast.sources.tables import SlicedTable, read_parquet
 from cupcast.warehouse.integrity import enforce
-from cupcast.warehouse.schema import DIM_EDITION, PREDICTIONS, TABLES, TableSpec
+from cupcast.warehouse.schema import DIM_EDITION, DIMENSIONS, FACTS, PREDICTIONS, TABLES, TableSpec
 
 REJECTED = "rejected"
+INCREMENTS = "increments"
+LOAD_MARKER = "_LOAD-"
+
+
+class Tables(ABC):
+    """Warehouse tables whose keys belong together, wherever they are kept."""
+
+    @abstractmethod
+    def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table."""
+
+    def edition_id(self, year: int) -> int:
+        """The key of an edition, which must exist."""
+        found = self.read(DIM_EDITION).where(F.col("year") == year).select("edition_id").first()
+        if found is None:
+            raise LookupError(f"The warehouse has no edition of {year}")
+        return found.edition_id
 
 
-class Snapshot:
-    """One consistent state of the warehouse. A table that wasn't written to it is empty."""
+class Snapshot(Tables):
+    """One consistent state of the warehouse. A table that wasn't written to it is empty.
 
-    def __init__(self, folder: Folder):
+    Its `parts` are the folder of a refresh and the increments that were complete when the snapshot
+    was opened. Rows are written to the last of them.
+    """
+
+    def __init__(self, folder: Folder, parts: list[Folder] | None = None):
         self.spark = folder.spark
         self.folder = folder
+        self.parts = parts or [folder, *complete_versions(folder / INCREMENTS)]
         self.predictions = SlicedTable(
             folder / PREDICTIONS.name, ["model_version", "edition_id"], PREDICTIONS.schema
         )
 
     def holds(self, spec: TableSpec) -> bool:
-        return (self.folder / spec.name).exists()
+        return bool(self._folders(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         if spec is PREDICTIONS:
             return self.predictions.read()
-        if not self.holds(spec):
-            return literal_table(self.spark, [], spec.schema)
-        return read_parquet([self.folder / spec.name], spec.schema)
+        if folders := self._folders(spec.name):
+            return read_parquet(folders, spec.schema)
+        return literal_table(self.spark, [], spec.schema)
 
     def write(self, spec: TableSpec, rows: DataFrame, loaded_at: datetime | None = None) -> None:
-        spec.complete(rows, loaded_at).write.parquet((self.folder / spec.name).path)
+        spec.complete(rows, loaded_at).write.parquet((self.parts[-1] / spec.name).path)
 
     def set_aside(self, spec: TableSpec, rejected: DataFrame) -> None:
         """Keep the staged rows that a table refused."""
-        rejected.write.parquet((self.folder / REJECTED / spec.name).path)
+        rejected.write.parquet((self.parts[-1] / REJECTED / spec.name).path)
 
     def rejected(self, spec: TableSpec) -> DataFrame:
-        return read_parquet([self.folder / REJECTED / spec.name])
+        """The refused rows of all loads. A column that they staged in different types is text."""
+        loads = [read_parquet([folder]) for folder in self._folders(f"{REJECTED}/{spec.name}")]
+        if not loads:
+            raise FileNotFoundError(f"{spec.name} was not built in {self.folder.path}")
+        types = dict(column for rows in loads for column in rows.dtypes)
+        mixed = {name for rows in loads for name, kind in rows.dtypes if kind != types[name]}
+        return union_all(
+            rows.withColumns({c: convert(rows, c, "string") for c in rows.columns if c in mixed})
+            for rows in loads
+        )
 
-    def validate(self, spec: TableSpec) -> None:
+    def validate(self, spec: TableSpec, rows: DataFrame | None = None) -> None:
+        """Hold a table, or just some `rows` of it, to its rules."""
         parents = {parent: self.read(parent) for parent in set(spec.foreign_keys.values())}
-        enforce(spec, self.read(spec), parents)
+        enforce(spec, self.read(spec) if rows is None else rows, parents)
 
-    def edition_id(self, year: int) -> int:
-        """The key of an edition, which must exist."""
-        found = self.read(DIM_EDITION).where(F.col("year") == year).select("edition_id").first()
-        if found is None:
-            raise LookupError(f"The warehouse has no edition of {year}")
-        return found.edition_id
+    @contextmanager
+    def extend(self, load: str) -> Iterator[Snapshot]:
+        """This snapshot with a further part, to fill with rows whose ids lie above the stored ones.
+
+        Others see the part only if the block ends and all rules hold.
+        """
+        with next_version(self.folder / INCREMENTS) as increment:
+            extended = Snapshot(self.folder, [*self.parts, increment])
+            yield extended
+            added = Snapshot(increment)
+
+            def validate(spec: TableSpec) -> None:
+                # Only a natural key can set a new row against a stored one.
+                may_clash = any(f.unique and not f.primary for f in spec.fields.values())
+                extended.validate(spec, None if may_clash else added.read(spec))
+
+            concurrently(self.spark, validate, filter(added.holds, TABLES))
+            increment.touch(LOAD_MARKER + load)
+
+    def increment_of(self, load: str) -> Folder | None:
+        """The part that holds the rows of `load`, if it has been added."""
+        return next((part for part in self.parts if (part / (LOAD_MARKER + load)).exists()), None)
+
+    def rows_added(self, load: str) -> DataFrame:
+        """Per dimension and fact, the number of stored rows that came with `load`."""
+        added = Snapshot(self.increment_of(load))
+        return union_all(
+            added.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS rows_added")
+            for spec in (*DIMENSIONS, *FACTS)
+        )
 
     def sizes(self) -> DataFrame:
         """Per table, its `row_count` and the `null_key_rows` in which a lookup found nothing."""
@@ -82,12 +143,15 @@ class Snapshot:
         refused = union_all(
             self.rejected(spec).selectExpr(f"'{spec.name}' AS table_name", "reason", "source_row")
             for spec in TABLES
-            if (self.folder / REJECTED / spec.name).exists()
+            if self._folders(f"{REJECTED}/{spec.name}")
         )
         return refused.groupBy("table_name", "reason").agg(
             F.count("*").alias("row_count"), F.min("source_row").alias("first_source_row")
         )
 
+    def _folders(self, name: str) -> list[Folder]:
+        return [part / name for part in self.parts if (part / name).exists()]
+
 
 class Warehouse:
     """The snapshots in a warehouse location."""

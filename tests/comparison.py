@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cupcast.queries import equivalent_sql
-from cupcast.sources.staging import SCHEMAS
+from tests.datasets import TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for table in SCHEMAS:
+    for table in TABLES:
         database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
     return database
 

@@ -85,7 +85,8 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return datasets.write(tmp_path_factory.mktemp("awkward"), datasets.awkward_tables())
+    tables = datasets.awkward_tables() | datasets.late_tables()
+    return datasets.write(tmp_path_factory.mktemp("awkward"), tables)
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,8 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+LATE_TABLES = {f"late_{s}": f"stg_{s}" for s in ("matches", "players", "teams", "editions")}
+TABLES = (*SCHEMAS, *LATE_TABLES)
 NAN, INF, TOO_BIG = float("nan"), float("inf"), 2**31
 
 ALIASES = {
@@ -57,7 +59,7 @@ SCORES = [0.0, 0.03125, 0.09375, 0.1, 0.25, 0.250001, 0.7, 0.99999, 1.0]
 
 
 def schema_of(table: str) -> pa.Schema:
-    ddl = SCHEMAS[table]
+    ddl = SCHEMAS[LATE_TABLES.get(table, table)]
     if table == "stg_teams":
         ddl = f"team string, {ddl}, pens_won double"
     columns = (column.split() for column in ddl.split(","))
@@ -65,7 +67,7 @@ def schema_of(table: str) -> pa.Schema:
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
-    for table in SCHEMAS:
+    for table in TABLES:
         rows = pa.Table.from_pylist(tables.get(table, []), schema_of(table))
         pq.write_table(rows, folder / f"{table}.parquet")
     return str(folder)
@@ -197,6 +199,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return tables | {"raw_files": delivery_of(tables)}
 
 
+def late_tables() -> dict[str, list[dict]]:
+    """Further awkward rows, with a country and a year that the first ones don't make known."""
+    drawn = awkward_tables(seed=8)
+    drawn["stg_matches"].append({"year": 2022, "team1": "Ghost", "team2": "Atlantis", "date": "?"})
+    drawn["stg_editions"] += [{"year": 2022}, {"year": 2026, "host": "Zed"}]
+    return {late: drawn[staged] for late, staged in LATE_TABLES.items()}
+
+
 def team_history(dice: random.Random, count: int, years: list, teams: list) -> list[dict]:
     """Teams that come the further the better their rank is, with gaps in every feature."""
     rows = []
