@@ -3,12 +3,15 @@
 Regular expressions propose spans, validators such as Luhn's and the mod-97 check confirm them, and
 words near a span move its score. Four base patterns are certain enough to be reported whatever
 their score. The others, such as a bare run of 15 digits, need a score of their own or from their
-context, and give way to spans that they overlap.
+context, and give way to spans that they overlap. Words inside a base span, such as the domain of an
+address, are no context for its neighbours.
 
 Whole texts are searched, in time linear in their length. Null and empty texts have no spans. Rows
-are treated one by one, so repeated rows stay repeated and no rows give none.
+are treated one by one, so repeated rows stay repeated and no rows give none. Other columns, whatever
+their names, play no part.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -89,21 +92,44 @@ def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
 
 def spans_in(text: str, min_score: float = MIN_SCORE) -> list[Span]:
-    spans, taken = [], bytearray(len(text))
     has_digits = any(digit in text for digit in "0123456789")
-    for recogniser in RECOGNISERS:
-        if recogniser.needs_digits and not has_digits:
-            continue
-        for start, end in recogniser.propose(text):
-            if not recogniser.confirm(text[start:end]):
-                continue
-            score = recogniser.score_in_context(text, start, end)
-            if recogniser.base or (score >= min_score and taken.find(1, start, end) < 0):
-                spans.append(Span(recogniser.kind, start, end, score, recogniser.base))
-                taken[start:end] = b"\1" * (end - start)
+    confirmed = [
+        (recogniser, start, end)
+        for recogniser in RECOGNISERS
+        if has_digits or not recogniser.needs_digits
+        for start, end in recogniser.propose(text)
+        if recogniser.confirm(text[start:end])
+    ]
+    prose = _blanked(text, [(start, end) for by, start, end in confirmed if by.base])
+    spans, taken = [], bytearray(len(text))
+    for recogniser, start, end in confirmed:
+        score = recogniser.score_among(_words_near(prose, start, end))
+        if recogniser.base or (score >= min_score and taken.find(1, start, end) < 0):
+            spans.append(Span(recogniser.kind, start, end, score, recogniser.base))
+            taken[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """`text` with spaces in place of the spans, which may overlap."""
+    kept, done = [], 0
+    for start, end in sorted(spans):
+        kept += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*kept, text[done:]])
+
+
+_WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]+")
+
+
+def _words_near(text: str, start: int, end: int) -> set[str]:
+    """The words that begin near a span. None is cut in two, as "hotel" must not pass for "tel"."""
+    before = _WORD.findall(text, max(0, start - CONTEXT_CHARACTERS), start)
+    following = _WORD.finditer(text, end, end + 2 * CONTEXT_CHARACTERS)
+    after = [word[0] for word in following if word.start() < end + CONTEXT_CHARACTERS]
+    return {word.lower() for word in before + after}
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -132,6 +158,14 @@ def _is_ip(match: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(match: str) -> bool:
+    try:
+        ipaddress.IPv6Address(match)
+    except ValueError:
+        return False
+    return True
+
+
 def _is_issued(social_security_number: str) -> bool:
     area, group, serial = map(int, social_security_number.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -161,6 +195,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         searched = domain.end() if start < domain.start() else domain.start()
 
 
+_IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", re.ASCII)
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Each match also without its last letters, which may be the next word, such as BIC."""
+    for match in _IBAN.finditer(text):
+        yield match.span()
+        yield match.start(), match.start() + len(match[0].rstrip(string.ascii_uppercase + " "))
+
+
 @dataclass(frozen=True)
 class Recogniser:
     kind: str
@@ -170,10 +214,7 @@ class Recogniser:
     base: bool = False
     needs_digits: bool = True
 
-    def score_in_context(self, text: str, start: int, end: int) -> float:
-        before = text[max(0, start - CONTEXT_CHARACTERS) : start]
-        after = text[end : end + CONTEXT_CHARACTERS]
-        words = set(re.findall(r"[^\W\d_]+", f"{before} {after}".lower()))
+    def score_among(self, words: set[str]) -> float:
         lean = bool(words & SUPPORTING_WORDS[self.kind]) - bool(words & OPPOSING_WORDS)
         return round(min(1.0, max(0.0, self.score + CONTEXT_WEIGHT * lean)), 2)
 
@@ -185,16 +226,27 @@ RECOGNISERS = (
     Recogniser("ip", _matches(r"\d(?<!\d\d)\d*+(?:\.\d++){3}"), _is_ip, 0.6, base=True),
     Recogniser("card", _matches(r"\d(?:[ -]?\d)++"), _is_card(16, 19), 0.8, base=True),
     Recogniser("phone", _matches(r"\+\d[ ().\d-]+\d"), _is_phone, 0.7, base=True),
+    Recogniser("iban", _ibans, passes_mod_97, 0.85),
     Recogniser(
-        "iban",
-        _matches(r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"),
-        passes_mod_97,
-        0.85,
+        "ip",
+        _matches(r"[23Ff](?<![\w:].)[\dA-Fa-f]{3}(?:::?[\dA-Fa-f]{1,4}){1,7}+(?!:?\w)"),
+        _is_ipv6,
+        0.6,
     ),
+    # The base patterns run on into a number that follows, such as an expiry date, and then fail.
+    Recogniser("card", _matches(r"\d(?<!\w.)\d{3}(?:[ -]?\d{4}){3}\b"), _is_card(16, 16), 0.35),
+    Recogniser("phone", _matches(r"\+\d{1,3} ?\(?\d{2,4}\)?[ -]\d{3,4}[ -]\d{4}\b"), bool, 0.6),
     Recogniser("card", _matches(r"\d(?:[ -]?\d)++"), _is_card(13, 15), 0.35),
     Recogniser("national_id", _matches(r"\d(?<![\w-].)\d\d-\d\d-\d{4}(?![\w-])"), _is_issued, 0.4),
     Recogniser("phone", _matches(r"[(\d](?<![\w+].)\d[ ()./\d-]+\d"), _is_phone, 0.25),
     Recogniser("secret", _matches(r"AKIA[A-Z\d]{16}\b"), bool, 0.9, needs_digits=False),
+    Recogniser(
+        "secret",
+        _matches(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{1,31}-----"),
+        bool,
+        0.9,
+        needs_digits=False,
+    ),
     Recogniser(
         "secret",
         _matches(
