@@ -28,6 +28,7 @@ def archive_pages(
     a response and the others are revisits that refer to it. A null id counts as the smallest, and
     of rows that tie, exactly one is the response. Null html is an empty payload, payloads of any
     length are stored whole, and a null url is "about:blank". No rows give an empty folder.
+    Other columns, whatever their names, are left out.
 
     Only pages whose payload may be repeated are shuffled; the others go straight to the files.
     """

@@ -3,11 +3,16 @@
 A record's headers are read before its block, which is skipped if it isn't wanted. In a plain file
 that is a seek. In a compressed one it is a seek too if the member states its length in the "sl"
 field of its gzip header, as those written here do; other members are inflated and thrown away.
+
+A file can be read in ranges of bytes. Two neighbouring ranges move their common bound to the same
+record, and the first of them, which comes from a true record, checks that it arrives exactly there.
 """
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 END_OF_HEADERS = b"\r\n\r\n"
@@ -16,6 +21,9 @@ MAX_HEADER_BYTES = 16 << 20
 FIRST_READ_BYTES = 1 << 10
 READ_BYTES = 1 << 16
 
+# What looks like a record may lie in a payload. It counts once records follow for so many bytes.
+PROOF_BYTES = 4 << 20
+
 # A gzip header with one extra field, which the member's and the record's length follow.
 _GZIP_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _TWO_NUMBERS = struct.Struct("<II")
@@ -45,35 +53,84 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def read_records(
-    file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_blocks: bool
+    file: BinaryIO,
+    wanted: Callable[[dict[str, str]], bool],
+    with_blocks: bool,
+    start: int = 0,
+    stop: int | None = None,
 ) -> Iterator[Record]:
-    """The records whose headers are `wanted`. Raises ValueError at a cut or malformed record."""
-    size, offset = file.seek(0, 2), 0
-    while offset < size:
-        file.seek(offset)
-        start = file.read(len(_GZIP_START) + _TWO_NUMBERS.size)
-        file.seek(offset)
-        source = _Inflater(file) if start.startswith(_GZIP_START[:2]) else file
-        try:
-            headers, ahead = _read_headers(source)
-            length, is_wanted, block = _content_length(headers), wanted(headers), None
-            rest = length + len(END_OF_HEADERS) - len(ahead)
-            if is_wanted and with_blocks:
-                more = source.read(max(rest, 0))
-                block, rest = (ahead + more)[:length], rest - len(more)
-            if source is file:
-                end = file.tell() + rest
-            elif block is None and start[3] & 4 and start[12:16] == _GZIP_START[12:]:
-                end = offset + _TWO_NUMBERS.unpack_from(start, len(_GZIP_START))[0]
-            else:
-                end = source.finish(rest)
-            if not offset < end <= size:
-                raise ValueError("it is cut off")
-        except (ValueError, zlib.error) as error:
-            raise ValueError(f"Bad WARC record at byte {offset}: {error}") from error
-        if is_wanted:
-            yield Record(offset, headers, block)
-        offset = end
+    """The records whose headers are `wanted`. Raises ValueError at a cut or malformed record.
+
+    Ranges from `start` to `stop` that cover a file give each of its records once.
+    """
+    size = file.seek(0, 2)
+    offset = _next_record(file, start, size)
+    end = size if stop is None else _next_record(file, stop, size)
+    while offset < end:
+        record, offset = _read_record(file, offset, size, wanted, with_blocks)
+        if record:
+            yield record
+    if offset != end:
+        raise ValueError(f"A payload holds an archive at byte {end}, so the file can't be split")
+
+
+def _next_record(file: BinaryIO, position: int, size: int) -> int:
+    """The offset of the first record that is found from `position` on, or else `size`."""
+    if position == 0:
+        return 0
+    tried = set()
+    for candidate in _likely_records(file, position, size):
+        offset = candidate
+        with suppress(ValueError):
+            while offset not in tried:
+                tried.add(offset)
+                _, offset = _read_record(file, offset, size, lambda headers: False, False)
+                if offset >= min(size, candidate + PROOF_BYTES):
+                    return candidate
+    return size
+
+
+def _likely_records(file: BinaryIO, position: int, size: int) -> Iterator[int]:
+    file.seek(0)
+    is_compressed = file.read(2) == _GZIP_START[:2]
+    before, opening = (b"", _GZIP_START[:3]) if is_compressed else (END_OF_HEADERS, b"WARC/")
+    mark = before + opening
+    for first in range(position, size, READ_BYTES):
+        file.seek(first)
+        for found in re.finditer(re.escape(mark), file.read(READ_BYTES + len(mark) - 1)):
+            yield first + found.start() + len(before)
+
+
+def _read_record(
+    file: BinaryIO,
+    offset: int,
+    size: int,
+    wanted: Callable[[dict[str, str]], bool],
+    with_block: bool,
+) -> tuple[Record | None, int]:
+    """The record at `offset` if it is `wanted`, and the offset of the next."""
+    file.seek(offset)
+    start = file.read(len(_GZIP_START) + _TWO_NUMBERS.size)
+    file.seek(offset)
+    source = _Inflater(file) if start.startswith(_GZIP_START[:2]) else file
+    try:
+        headers, ahead = _read_headers(source)
+        length, is_wanted, block = _content_length(headers), wanted(headers), None
+        rest = length + len(END_OF_HEADERS) - len(ahead)
+        if is_wanted and with_block:
+            more = source.read(max(rest, 0))
+            block, rest = (ahead + more)[:length], rest - len(more)
+        if source is file:
+            end = file.tell() + rest
+        elif block is None and start[3] & 4 and start[12:16] == _GZIP_START[12:]:
+            end = offset + _TWO_NUMBERS.unpack_from(start, len(_GZIP_START))[0]
+        else:
+            end = source.finish(rest)
+        if not offset < end <= size:
+            raise ValueError("it is cut off")
+    except (ValueError, zlib.error) as error:
+        raise ValueError(f"Bad WARC record at byte {offset}: {error}") from error
+    return Record(offset, headers, block) if is_wanted else None, end
 
 
 def _read_headers(source: BinaryIO) -> tuple[dict[str, str], bytes]:

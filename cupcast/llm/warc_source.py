@@ -9,12 +9,12 @@ import io
 import operator
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, starmap
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ SCHEMA = pa.schema(
     }
 )
 
+TASK_BYTES = 128 << 20
 BATCH_RECORDS = 4096
 BATCH_BYTES = 8 << 20
 
@@ -73,17 +74,23 @@ _TESTS: dict[type, Callable] = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str = "true", blocks: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    blocks: bool = True,
+    split: bool = True,
 ) -> DataFrame:
     """The records that meet `where`, of the file `path` or the .warc and .warc.gz files below it.
 
-    Files are read whole, several to a task up to `spark.sql.files.maxPartitionBytes`. Without
-    `blocks`, only headers are decoded, and `http_head` and `payload` are null. A missing header is
-    null, a folder without archives gives no rows, and a damaged record fails the read.
+    A task reads about `spark.sql.files.maxPartitionBytes`: several small files, or a range of a
+    large one. If a range begins inside a payload that is itself a large archive, the read fails;
+    without `split`, files are read whole. Without `blocks`, only headers are decoded, and
+    `http_head` and `payload` are null. A missing header is null, a folder without archives gives
+    no rows, and a damaged record fails the read.
     """
     _register(spark)
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").options(blocks=blocks, task_bytes=task_bytes)
+    reader = spark.read.format("warc").options(blocks=blocks, split=split, task_bytes=task_bytes)
     # Spark 4.1 keeps the conditions last pushed into a Python source for all later uses of the
     # frame, which would lose rows. A filter that it can't reorder lets only `where` through.
     return reader.load(Folder(spark, path).uri).where(where).where(F.spark_partition_id() >= 0)
@@ -115,8 +122,9 @@ class WarcSource(api.DataSource):
         return from_arrow_schema(SCHEMA)
 
     def reader(self, schema: StructType) -> api.DataSourceReader:
-        options = self.options
-        return WarcReader(options["path"], options["blocks"] == "true", int(options["task_bytes"]))
+        blocks, split = (self.options.get(name, "true") == "true" for name in ("blocks", "split"))
+        task_bytes = int(self.options.get("task_bytes", TASK_BYTES))
+        return WarcReader(self.options["path"], blocks, task_bytes, split)
 
     def writer(self, schema: StructType, overwrite: bool) -> api.DataSourceArrowWriter:
         if overwrite:
@@ -130,6 +138,7 @@ class WarcReader(api.DataSourceReader):
     uri: str
     blocks: bool
     task_bytes: int
+    split: bool = True
     conditions: tuple[api.Filter, ...] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
@@ -142,14 +151,14 @@ class WarcReader(api.DataSourceReader):
         if found[0].type != FileType.File:
             below = file_system.get_file_info(FileSelector(path, recursive=True))
             found = [f for f in below if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
-        found.sort(key=lambda file: (-file.size, file.path))
-        tasks = portions(offsets_of(np.array([f.size for f in found], np.int64)), self.task_bytes)
-        paths = [[file.path for file in found[first:last]] for first, last in tasks]
-        return [api.InputPartition(some) for some in paths or [[]]]
+        pieces = sorted(chain.from_iterable(map(self._pieces, found)), reverse=True)
+        sizes = np.array([size for size, _, _ in pieces], np.int64)
+        tasks = [pieces[first:last] for first, last in portions(offsets_of(sizes), self.task_bytes)]
+        return [api.InputPartition(some) for some in tasks or [[]]]
 
     def read(self, partition: api.InputPartition) -> Batches:
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._rows, partition.value)):
+        for row in chain.from_iterable(starmap(self._rows, partition.value)):
             rows.append(row)
             size += len(row["payload"] or b"")
             if len(rows) == BATCH_RECORDS or size >= BATCH_BYTES:
@@ -158,13 +167,20 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _pieces(self, file: FileInfo) -> Iterator[tuple[int, str, int]]:
+        """The size, path and start of each range of a file."""
+        step = self.task_bytes if self.split else max(1, file.size)
+        for start in range(0, file.size, step):
+            yield min(step, file.size - start), file.path, start
+
+    def _rows(self, size: int, path: str, start: int) -> Iterator[dict]:
         def wanted(headers: dict[str, str]) -> bool:
             return all(_holds(condition, headers) for condition in self.conditions)
 
         with FileSystem.from_uri(self.uri)[0].open_input_file(path) as file:
+            buffered = io.BufferedReader(file, 1 << 18)
             try:
-                for record in read_records(io.BufferedReader(file, 1 << 18), wanted, self.blocks):
+                for record in read_records(buffered, wanted, self.blocks, start, start + size):
                     yield _as_row(path, record)
             except ValueError as error:
                 raise ValueError(f"{path}: {error}") from error

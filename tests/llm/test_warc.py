@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
 
+from cupcast.llm import warc_records
 from cupcast.llm.page_archive import archive_pages, archived_pages
 from cupcast.llm.queries import page_archive_round_trip, read_table
 from cupcast.llm.warc_records import format_record, gzip_member, read_records
@@ -28,6 +29,11 @@ def is_response(headers: dict) -> bool:
     return headers["warc-type"] == "response"
 
 
+def in_ranges(archive: bytes, step: int) -> list:
+    file, starts = io.BytesIO(archive), range(0, len(archive), step)
+    return [found for n in starts for found in read_records(file, is_response, True, n, n + step)]
+
+
 @pytest.mark.parametrize("packing", PACKINGS)
 @pytest.mark.parametrize("with_blocks", [True, False])
 def test_wanted_records_are_found_among_any_others(packing, with_blocks):
@@ -50,6 +56,36 @@ def test_a_cut_file_is_refused(packing, kind):
             list(read_records(io.BytesIO(whole[:length]), is_response, with_blocks=True))
 
 
+@pytest.mark.parametrize("pack", [*PACKINGS.values(), lambda r: gzip_member(r, 0)])
+@pytest.mark.parametrize("step", [1, 97, 1000])
+def test_ranges_give_each_record_once_though_payloads_look_like_records(monkeypatch, pack, step):
+    monkeypatch.setattr(warc_records, "READ_BYTES", 50)
+    nested = pack(record("response", b"within")) * 3
+    blocks = [b"", nested, random.Random(0).randbytes(1200), b"\r\n\r\nWARC/\x1f\x8b\x08", nested]
+    archive = b"".join(pack(record("response", block)) for block in blocks)
+    assert [found.block for found in in_ranges(archive, step)] == blocks
+
+
+def test_ranges_hide_no_damage_and_invent_no_record(monkeypatch):
+    sound = record("response", b"x" * 100)
+    with pytest.raises(ValueError, match=f"Bad WARC record at byte {3 * len(sound)}"):
+        in_ranges(sound * 3 + b"damage" + sound * 3, 200)
+    monkeypatch.setattr(warc_records, "PROOF_BYTES", 300)
+    with pytest.raises(ValueError, match="can't be split"):
+        in_ranges(record("response", sound * 10), 200)
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path, settings):
+    blocks = sorted(map(random.Random(0).randbytes, [500] * 80))
+    members = (gzip.compress(record("response", block)) for block in blocks)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    with settings({"spark.sql.files.maxPartitionBytes": "10000"}):
+        for split, tasks in ((True, 5), (False, 1)):
+            archive = read_warc(spark, str(tmp_path), split=split)
+            payloads, readers = zip(*rows_of(archive.select("payload", F.spark_partition_id())))
+            assert list(payloads) == blocks and len(set(readers)) == tasks
+
+
 def test_headers_are_unfolded_and_cannot_be_forged():
     folded = b"WARC/1.0\r\nwarc-TYPE:response\r\nNote: a\r\n\tb\r\nContent-Length: 0" + b"\r\n" * 4
     forged = record("response", b"", Note="a\r\nWARC-Type: request")
