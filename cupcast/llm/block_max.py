@@ -65,6 +65,16 @@ class Leaders:
     def __init__(self, queries: int, k: int):
         self.k = k
         self.scores, self.ids = np.zeros((queries, k)), np.zeros((queries, k), np.int64)
+        self._start_scores, self._start_ids = self.scores[:, :1].copy(), self.ids[:, :1].copy()
+
+    def start_from(self, query: int, score: float, doc_id: int) -> None:
+        """Admit only documents that beat this one, the k-th best of other shards."""
+        self.scores[query] = self._start_scores[query] = score
+        self.ids[query] = self._start_ids[query] = doc_id
+
+    def newcomers(self) -> np.ndarray:
+        """Per query and place, whether it has gone to a document that was offered."""
+        return (self.scores != self._start_scores) | (self.ids != self._start_ids)
 
     def threshold(self, query: int) -> float:
         return max(self.scores[query, -1], 1)

@@ -4,6 +4,10 @@ Each task indexes the documents it reads, so neither texts nor postings are shuf
 frequencies and the mean length are taken over all shards, which makes scores comparable: a query's
 best documents are then the best among the best of each group of shards.
 
+The groups are searched in waves, each as large as all before it. A task starts from the k-th best
+hit so far and returns only better ones, so a query sends about k hits a wave through the shuffle,
+not k a group. Tasks read shards and queries where they are stored.
+
 Terms are lower-cased runs of letters and digits, compared by a 64-bit hash. A term that is in `n`
 of `N` documents weighs `ln(1 + (N - n + 0.5) / (n + 0.5))`.
 """
@@ -13,10 +17,10 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupcast.llm.arrays import offsets_of, pack, unpack
@@ -25,7 +29,8 @@ from cupcast.llm.words import Words, in_slices
 from cupcast.llm.workers import Batches, map_batches, map_groups, open_file
 from cupcast.operators.lookups import lookup
 from cupcast.operators.ordering import top_per_group
-from cupcast.scratch import materialize
+from cupcast.scratch import ScratchSlot, materialize, scratch_path
+from cupcast.sources.literals import literal_table
 
 SHARD_DOCUMENTS = 1 << 14
 SHARD_WORDS = 4_500_000
@@ -34,6 +39,7 @@ SHARD_WORDS = 4_500_000
 BLOCK_QUERIES = 2048
 BLOCK_CHARACTERS = 1 << 23
 FILES_PER_TASK = 8
+MIN_TASKS_PER_CORE = 2
 MAX_TASKS = 1 << 20
 
 # Stands for a null id inside the shards, and so puts it last among ties.
@@ -42,13 +48,15 @@ NULL_ID = np.iinfo(np.int64).max
 SHARDS = "documents long, words long, terms binary, postings binary"
 PARSED_QUERIES = "block long, terms binary, words binary"
 TERMS = "block long, term long, n long"
+GROUPS = "group int, shard_files array<string>"
+HITS = "id long, doc_id long, score double"
 
 
 class Bm25Index:
     """An inverted index of `docs` in shared storage, with the statistics of all of them.
 
     Whole texts are indexed. A null or empty text counts as a document of no words, and is never
-    found. Repeated rows are documents of their own.
+    found. Repeated rows are documents of their own. Columns but `doc_id` and `text` play no part.
     """
 
     def __init__(self, docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS):
@@ -69,23 +77,24 @@ class Bm25Index:
         """
         if k < 1 or k1 < 0 or not 0 <= b <= 1:
             raise ValueError("BM25 needs k >= 1, k1 >= 0 and b between 0 and 1")
-        context = queries.sparkSession.sparkContext
+        spark = queries.sparkSession
         asked = materialize(
             queries.select("query_id", "text", F.monotonically_increasing_id().alias("id"))
         )
         blocks, block_count = self._query_blocks(asked, k1)
 
         files = sorted(self._shards.inputFiles())
-        busy = math.ceil(2 * context.defaultParallelism / block_count)
+        busy = math.ceil(MIN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / block_count)
         groups = max(1, min(len(files), busy), math.ceil(len(files) / FILES_PER_TASK))
-        tasks = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        search = partial(
-            _search, context.broadcast(files), groups, k, k1, b, self.words / max(self.documents, 1)
-        )
-        task = F.expr(f"int((block * {groups} + group) % {MAX_TASKS})")
-        spread = tasks.repartitionById(min(groups * block_count, MAX_TASKS), task)
-        hits = map_batches(spread, search, "id long, doc_id long, score double")
-        best = top_per_group(hits, ["id"], [F.desc("score"), "doc_id"], k)
+        search = partial(_search, k, k1, b, self.words / max(self.documents, 1))
+        best, state = literal_table(spark, [], f"{HITS}, place int"), ScratchSlot()
+        for wave in _waves(groups, busy):
+            last = best.where(F.col("place") == k).groupBy(_block(block_count))
+            to_beat = last.agg(F.expr("collect_list((id, doc_id, score)) AS to_beat"))
+            shards = [files[group::groups] for group in wave]
+            tasks = _tasks(blocks.join(to_beat, "block", "left"), block_count, shards)
+            hits = map_batches(tasks, search, HITS).unionByName(best.drop("place"))
+            best = state.store(top_per_group(hits, ["id"], [F.desc("score"), "doc_id"], k))
         return best.join(asked.select("id", "query_id"), "id").select(
             "query_id",
             F.col("place").alias("rank"),
@@ -94,10 +103,10 @@ class Bm25Index:
         )
 
     def _query_blocks(self, asked: DataFrame, k1: float) -> tuple[DataFrame, int]:
-        """The queries in blocks, with the weight that the whole corpus gives each term."""
+        """A `query_file` per `block` of queries, with the weights of its terms in the corpus."""
         count, characters = asked.agg(F.count("*"), F.sum(F.length("text"))).first()
         blocks = max(1, math.ceil(max(count / BLOCK_QUERIES, (characters or 0) / BLOCK_CHARACTERS)))
-        dealt = asked.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+        dealt = asked.select("id", "text", _block(blocks))
         parsed = materialize(map_groups(dealt, "block", _parse, PARSED_QUERIES))
 
         frequencies = (
@@ -111,7 +120,30 @@ class Bm25Index:
             "block", "term", F.coalesce((k1 + 1) * F.log1p(rarity), F.lit(0.0)).alias("weight")
         )
         weights = map_groups(weighted, "block", _weights_in_order, "block long, weights binary")
-        return parsed.join(weights, "block"), blocks
+        whole, path = parsed.join(weights, "block"), scratch_path(asked.sparkSession, "queries")
+        whole.write.option("maxRecordsPerFile", 1).parquet(path, compression="zstd")
+        stored = asked.sparkSession.read.schema(whole.schema).parquet(path)
+        return stored.selectExpr("block", "_metadata.file_path AS query_file"), blocks
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+
+
+def _waves(groups: int, first_size: int) -> Iterator[range]:
+    start, stop = 0, first_size
+    while start < groups:
+        yield range(start, min(stop, groups))
+        start, stop = stop, 2 * stop
+
+
+def _tasks(blocks: DataFrame, block_count: int, groups: list[list[str]]) -> DataFrame:
+    """Each block with each group of `shard_files`, in a partition of its own."""
+    listed = literal_table(blocks.sparkSession, list(enumerate(groups)), GROUPS)
+    each_group = F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1)))
+    task = F.expr(f"int((block * {len(groups)} + group) % {MAX_TASKS})")
+    paired = blocks.withColumn("group", each_group).join(listed, "group")
+    return paired.repartitionById(min(len(groups) * block_count, MAX_TASKS), task)
 
 
 def _index(shard_documents: int, batches: Batches) -> Batches:
@@ -184,19 +216,18 @@ def _weights_in_order(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "weights": [pack(weights)]})
 
 
-def _search(
-    files: Broadcast, groups: int, k: int, k1: float, b: float, mean_length: float, batches: Batches
-) -> Batches:
+def _search(k: int, k1: float, b: float, mean_length: float, batches: Batches) -> Batches:
     """Take each block of queries through a group of shards. Thresholds rise from shard to shard."""
     for batch in batches:
-        for row, group in enumerate(batch["group"].to_pylist()):
-            query_ids, words, offsets = unpack(batch["words"][row])
-            terms, weights = unpack(batch["terms"][row])[0], unpack(batch["weights"][row])[0]
-            queries, leaders = Queries(terms, weights, words, offsets), Leaders(len(query_ids), k)
-            for lists, ids, lengths in _stored_shards(files.value[group::groups]):
+        for task in batch.to_pylist():
+            query_ids, queries = _stored_queries(task["query_file"])
+            leaders, positions = Leaders(len(query_ids), k), pd.Index(query_ids)
+            for hit in task["to_beat"] or []:
+                leaders.start_from(positions.get_loc(hit["id"]), hit["score"], hit["doc_id"])
+            for lists, ids, lengths in _stored_shards(task["shard_files"]):
                 damping = k1 * (1 - b + b * lengths / (mean_length or 1))
                 search_shard(lists, ids, damping, queries, leaders)
-            found = leaders.scores > 0
+            found = leaders.newcomers()
             yield pa.record_batch(
                 {
                     "id": np.repeat(query_ids, found.sum(axis=1)),
@@ -206,6 +237,14 @@ def _search(
             )
 
 
+def _stored_queries(uri: str) -> tuple[np.ndarray, Queries]:
+    with open_file(uri) as file:
+        block = pq.ParquetFile(file).read(use_threads=False)
+    query_ids, words, offsets = unpack(block["words"][0])
+    terms, weights = unpack(block["terms"][0])[0], unpack(block["weights"][0])[0]
+    return query_ids, Queries(terms, weights, words, offsets)
+
+
 def _stored_shards(files: list[str]) -> Iterator[tuple[Lists, np.ndarray, np.ndarray]]:
     """Tasks read the shards where they lie, since a join would shuffle each once per block."""
     for uri in files:

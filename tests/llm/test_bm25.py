@@ -62,6 +62,26 @@ def test_any_sharding_gives_the_exact_top_k(
     assert_same_hits(found, plain_search(rows, queries, k, b=b))
 
 
+def test_later_waves_lose_no_hit_and_no_tie(documents, table, monkeypatch):
+    monkeypatch.setattr(bm25, "FILES_PER_TASK", 1)
+    monkeypatch.setattr(bm25, "MIN_TASKS_PER_CORE", 1e-6)
+    monkeypatch.setattr(bm25, "BLOCK_QUERIES", 20)
+    dice = random.Random(7)
+    hot = prose(dice, 20)
+    texts = [hot if n % 3 == 0 else prose(dice, dice.randint(1, 30)) for n in range(300)]
+    rows = [*zip(dice.sample(range(-500, 500), 300), texts), (None, hot), *[(-600, hot)] * 2]
+    index = Bm25Index(documents(rows).repartition(6))
+    found = rows_of(index.search(table(QUERIES, rows[:40]), 5))
+    assert_same_hits(found, plain_search(rows, rows[:40], 5))
+
+
+def test_a_task_returns_only_what_beats_the_hits_so_far():
+    leaders = Leaders(1, k=4)
+    leaders.start_from(0, score=5, doc_id=20)
+    leaders.offer(0, np.array([4, 5, 5, 6]), np.array([1, 10, 30, 40]))
+    assert leaders.ids[leaders.newcomers()].tolist() == [40, 10]
+
+
 def test_most_documents_are_never_scored():
     dice = np.random.default_rng(0)
     words, owners = dice.zipf(1.3, 400_000) % 5000, np.arange(4000, dtype=np.uint16).repeat(100)
