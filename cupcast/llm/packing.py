@@ -20,6 +20,9 @@ from cupcast.llm.workers import Batches, map_batches
 
 PIECE = "doc_id long, start long, length long, doc_tokens long"
 
+# An id that comes more often than this in one batch is dealt by row, and so reaches every pool.
+FEW_REPEATS = 4
+
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, window: int, pool_documents: int = 8192
@@ -29,19 +32,19 @@ def pack_documents(
     Gives a row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`,
     its `ids` as little-endian 32-bit values, its `sequence_id` and its `offset` in that sequence.
 
-    Pieces are dealt by hash into pools of about `pool_documents`, which are packed independently;
-    a pool wastes less than one window more than a single packing of its own would. A null or empty
-    text is a piece of one id. Pieces of equal length go in order of `doc_id`. Every row is packed,
-    also one with a null or repeated id; repeats are spread over the pools, so they rarely share a
-    sequence. With unique ids, the result doesn't depend on how `docs` is partitioned. No rows give
-    no pieces.
+    Pieces are dealt by hash into pools of about `pool_documents`, which are packed independently.
+    A null or empty text is a piece of one id. Pieces of equal length go in order of `doc_id`. Every
+    row is packed, also one with a null or repeated id; repeats are spread over the pools, so they
+    rarely share a sequence. With unique ids, the result doesn't depend on how `docs` is
+    partitioned. Other columns, whatever their names, are left out. No rows give no pieces.
     """
     if window < 1:
         raise ValueError("A window must hold at least one id")
     vocabulary = Vocabulary(docs.sparkSession, tokenizer)
     vocabulary.require(end_id)
     pools = max(1, math.ceil(docs.count() / pool_documents))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    row = F.monotonically_increasing_id().alias("row")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row)
     cut = partial(_cut, vocabulary, end_id, window)
     longest_first = (
         map_batches(texts, cut, f"{PIECE}, ids binary, repeat long")
@@ -122,7 +125,6 @@ def _cut(vocabulary: Vocabulary, end_id: int, window: int, batches: Batches) ->
         rows = np.repeat(np.arange(len(batch)), counts)
         starts = ranges(np.zeros_like(counts), counts) * window
         lengths = np.minimum(sizes[rows] - starts, window)
-        keys = pd.Series(batch["doc_id"].fill_null(0).to_numpy())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
@@ -130,11 +132,18 @@ def _cut(vocabulary: Vocabulary, end_id: int, window: int, batches: Batches) ->
                 "length": lengths,
                 "doc_tokens": sizes[rows],
                 "ids": to_binary(ids, offsets_of(lengths)),
-                "repeat": keys.groupby(keys).cumcount().to_numpy()[rows],
+                "repeat": _repeats(batch)[rows],
             }
         )
 
 
+def _repeats(batch: pa.RecordBatch) -> np.ndarray:
+    """Numbers that tell apart the rows with the same id: 0 for an id that comes once."""
+    ids = pd.Series(batch["doc_id"].fill_null(0).to_numpy())
+    by_id = ids.groupby(ids)
+    return np.where(by_id.transform("size") > FEW_REPEATS, batch["row"], by_id.cumcount())
+
+
 def _place(dtype: np.dtype, window: int, pools: int, batches: Batches) -> Batches:
     """Stream through the sorted pieces. Only the open windows of one pool are held."""
     current, windows = None, None

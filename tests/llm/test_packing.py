@@ -81,6 +81,12 @@ def test_a_repeated_row_is_spread_over_the_pools(documents):
     assert max(map(len, sequences_of(pieces.collect(), 4096))) < 200
 
 
+def test_a_hot_id_reaches_more_pools_than_a_batch_has_rows(documents, settings):
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        pieces = pack_documents(documents([(None, "a")] * 600), PACKING_TOKENIZER, END_ID, 4096, 10)
+        assert len(sequences_of(pieces.collect(), 4096)) > 50
+
+
 def test_the_sample_corpus_needs_little_padding(spark, small_dir):
     pieces = sequence_packing(spark, small_dir).collect()
     fewest = math.ceil(sum(piece.length for piece in pieces) / WINDOW)
