@@ -60,16 +60,21 @@ class LanguageModel:
     scripts: np.ndarray
 
     @staticmethod
-    def fit(examples: DataFrame, documents_per_language: int = 10_000) -> LanguageModel:
+    def fit(
+        examples: DataFrame,
+        documents_per_language: int = 10_000,
+        max_languages: int = MAX_LANGUAGES,
+    ) -> LanguageModel:
         """Learn from `text` and `lang`. Rows in which either is null are passed over.
 
         A language with more than `documents_per_language` rows is learned from a sample of about
-        that many, drawn by a hash of the text.
+        that many, drawn by a hash of the text. Each language adds to the model that every task
+        holds, so more than `max_languages` are refused.
         """
         labelled = examples.select("text", "lang").where(F.col("lang").isNotNull())
-        sizes = sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+        sizes = sorted(labelled.groupBy("lang").count().take(max_languages + 1))
+        if len(sizes) > max_languages:
+            raise ValueError(f"The column lang has more than {max_languages} values")
         shares = [(lang, n, documents_per_language / size) for n, (lang, size) in enumerate(sizes)]
         known = literal_table(examples.sparkSession, shares, "lang string, n long, share double")
         sample = labelled.join(F.broadcast(known), "lang").where(
@@ -97,7 +102,7 @@ class LanguageModel:
         A text that is null or has no letter is "und" with score 0 and no spans, and so is every
         text if no language was learned. A word in a script that no language uses takes the
         language of its neighbours. Rows are treated one by one, without a shuffle, so repeated rows
-        stay repeated and no rows give none.
+        stay repeated and no rows give none. Other columns, whatever their names, play no part.
         """
         if switch_penalty <= 0:
             raise ValueError("A switch of language must cost something")

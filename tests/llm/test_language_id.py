@@ -71,3 +71,10 @@ def test_held_out_accuracy(spark, medium_dir):
     held_out = rows_of(found.where("held_out"), "lang", "lang_pred")
     assert 250 < len(held_out) < 420
     assert np.mean([lang == predicted for lang, predicted in held_out]) > 0.97
+
+
+def test_the_limit_on_languages_is_a_parameter(documents):
+    docs = documents([(1, "ka lo", "aa"), (2, "schein", "bb")])
+    assert LanguageModel.fit(docs, max_languages=2).languages == ["aa", "bb"]
+    with pytest.raises(ValueError, match="more than 1 values"):
+        LanguageModel.fit(docs, max_languages=1)
