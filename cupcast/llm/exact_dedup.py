@@ -7,6 +7,7 @@ Texts are equal if they are identical without their ASCII white space; null coun
 texts of any length are hashed whole. Of equal texts, the one with the most characters stays, then
 the one with the smallest `doc_id`, null last. Of rows that tie in both, exactly one stays. Groups
 are reduced in every task first, so a group of any size costs a row per task. No rows give no rows.
+Columns but `doc_id` and `text`, whatever their names, decide nothing.
 """
 
 from pyspark.sql import Column, DataFrame

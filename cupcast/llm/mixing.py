@@ -8,7 +8,8 @@ are nested, and a small training run sees a subset of a large one's data.
 
 A document's size is its number of words between ASCII white space; a null text has none. A null
 source is a source of its own. What is taken of a source misses its target by at most half of one
-document, where rows with the same id and text count as one. No rows give no rows.
+document, where rows with the same id and text count as one. No rows give no rows. Other columns,
+whatever their names, decide nothing.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -81,7 +81,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     """One row of `docs` per group of `find_near_copies`, the one with the least id.
 
     A document whose id is on no row that goes passes without a shuffle. Only the others are
-    fingerprinted again, which tells apart rows that share an id.
+    fingerprinted again, which tells apart rows that share an id. All columns are kept, whatever
+    their names.
     """
     stays = F.expr("doc_id <=> component_id AND fingerprint = kept_fingerprint AS stays")
     found = find_near_copies(docs, shingle_words, radius)

@@ -50,7 +50,7 @@ def write_token_files(
     The code is built from the counts of all ids. Texts are tokenized once and cross the shuffle
     already coded. A null or empty text is `end_id` alone, and a document of any length lies in one
     frame. Rows with the same `doc_id` are all written, next to each other in no promised order;
-    null ids come last. No rows give a folder that reads as empty.
+    null ids come last. No rows give a folder that reads as empty. Other columns are left out.
     """
     spark = docs.sparkSession
     folder, vocabulary = Folder(spark, path), Vocabulary(spark, tokenizer)

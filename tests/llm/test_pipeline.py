@@ -50,5 +50,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, odd_rows, p
     assert sum(piece.length for piece in results["packing"]) == sum(map(len, ids))
 
 
+def test_near_dedup_and_mixing_take_odd_rows_that_no_stage_has_cleaned(spark, documents, odd_rows):
+    docs = documents(odd_rows)
+    given = Counter(docs.collect())
+
+    kept = Counter(corpus_pipeline.without_near_copies(spark, docs, "").collect())
+    assert kept.keys() <= given.keys() and set(kept.values()) == {1}
+    assert [row.doc_id for row in kept if not (row.text or "").strip()] == [1]
+
+    taken = Counter(corpus_pipeline.mixed(spark, docs, "").collect())
+    assert taken and all(count in (given[row], 2 * given[row]) for row, count in taken.items())
+
+
 def test_no_documents_give_no_pieces(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir([], [])).isEmpty()
