@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it has kept. Its result is written to shared storage and
-read again, so a lost executor costs only part of one stage. All but the last stage return the
-columns that they were given; the operators say what becomes of nulls, empty texts and repeats.
+read again, so a lost executor costs only part of one stage. Every stage reads texts of any length
+whole, and gives no rows for none. All but the last return the columns that they were given, extra
+ones of any name included.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -20,29 +21,47 @@ from cupcast.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents below their language's threshold, by a model of the table `labels`."""
+    """The documents below their language's threshold, by a model of the table `labels`.
+
+    A null or empty text scores as one without words, a null language has the default threshold,
+    and a score that ties with it goes. Repeated rows share their fate.
+    """
     labels = queries.read_table(spark, sf_dir, "labels")
     model = ToxicityModel.fit(docs, labels)
     return model.drop_toxic(docs, model.calibrate(docs, labels))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each text, white space aside."""
+    """One document for each text, white space aside. A null text counts as empty.
+
+    The longest stays, then that with the least id, null last, and of repeated rows exactly one.
+    """
     return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of linked fingerprints."""
+    """One document of each group of linked fingerprints. Null and empty texts are one group.
+
+    That with the least id stays, null last, and of repeated rows exactly one.
+    """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: not at all, once or twice."""
+    """Each document as often as the mix of sources takes it: not at all, once or twice.
+
+    A null source is a source of its own, and a null or empty text has no words. Repeated rows all
+    count towards their source, and are taken equally often.
+    """
     return queries.plan_mix(docs).documents(queries.MIX_BUDGET)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces that have their places in the sequences."""
+    """The token ids of every row, in pieces that have their places in the sequences.
+
+    A null or empty text is the end id alone, and a text beyond one sequence is cut. Rows with null
+    or repeated ids are packed like any other. Pieces of equal length go in order of their ids.
+    """
     return queries.packed_pieces(docs)
 
 
