@@ -51,7 +51,7 @@ class Lists(NamedTuple):
 
 
 class Queries(NamedTuple):
-    """Each query's distinct words as positions in the sorted `terms`, which have their `weights`."""
+    """Each query's distinct words as positions in the sorted `terms`, which have `weights`."""
 
     terms: np.ndarray
     weights: np.ndarray

@@ -7,8 +7,8 @@ context, and give way to spans that they overlap. Words inside a base span, such
 address, are no context for its neighbours.
 
 Whole texts are searched, in time linear in their length. Null and empty texts have no spans. Rows
-are treated one by one, so repeated rows stay repeated and no rows give none. Other columns, whatever
-their names, play no part.
+are treated one by one, so repeated rows stay repeated and no rows give none. Other columns,
+whatever their names, play no part.
 """
 
 import ipaddress
