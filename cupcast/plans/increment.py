@@ -2,17 +2,22 @@
 
 import hashlib
 import logging
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StringType
 
 from cupcast.functions.casts import quoted
 from cupcast.operators.lookups import lookup
 from cupcast.operators.members import next_id, union_all
 from cupcast.operators.screening import Screened
 from cupcast.plans.refresh import Build
+from cupcast.scratch import materialize
 from cupcast.sources.staging import STAGED_PREFIX, Staging, table_of
 from cupcast.tournament import CURRENT_YEAR
 from cupcast.warehouse.schema import DIM_COUNTRY, DIM_EDITION, DIM_PLAYER, FACTS, TableSpec
@@ -29,6 +34,9 @@ IDENTITIES = {
     DIM_PLAYER: ["player_name", "country_id", "position", "club"],
 }
 
+# Begins the id of a load that is known by `_hash_of_values`.
+BY_VALUES = "values-"
+
 
 def add_load(
     spark: SparkSession,
@@ -56,16 +64,22 @@ def add_load(
     if not brought:
         raise FileNotFoundError(f"{staging_dir} has no source whose name starts with {prefix}")
     aliases = staging.aliases if aliases is None else aliases
-    identity = load_name or f"{year} {_content(staging, brought)}"
-    load = hashlib.sha256(identity.encode()).hexdigest()
 
+    def content(row_hash: Callable[[DataFrame], Column]) -> str:
+        return _digest(f"{year} {_content(staging, brought, row_hash)}")
+
+    load = _digest(load_name) if load_name else BY_VALUES + content(_hash_of_values)
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.exists():
         warehouse.create()
     before = warehouse.current()
-    if before.increment_of(load):
+    ids = [load]
+    # Earlier versions knew an unnamed load by its rows as JSON, and such loads must not double.
+    if not (load_name or all(stored.startswith(BY_VALUES) for stored in before.loads())):
+        ids.append(content(_hash_of_json))
+    if known := next(filter(before.increment_of, ids), None):
         log.warning("The warehouse already has this load, and stays as it is")
-        return before.rows_added(load)
+        return before.rows_added(known)
     with before.extend(load) as after:
         stamp = loaded_at or datetime.now(UTC)
         build = _Addition(staging, after, year, stamp, aliases, before=before)
@@ -83,24 +97,56 @@ class _Addition(Build):
     def rows(self, spec: TableSpec) -> Screened:
         accepted, rejected = super().rows(spec)
         stored, key = self.before.read(spec), spec.primary_key
-        if spec in IDENTITIES:
-            same_member = [accepted[c].eqNullSafe(stored[c]) for c in IDENTITIES[spec]]
-            accepted = accepted.join(stored, same_member, "left_anti")
+        if spec in IDENTITIES and not stored.isEmpty():
+            members = self._named_players if spec is DIM_PLAYER else stored
+            same_member = [accepted[c].eqNullSafe(members[c]) for c in IDENTITIES[spec]]
+            accepted = accepted.join(members, same_member, "left_anti")
         return Screened(accepted.withColumn(key, F.col(key) + next_id(stored, key) - 1), rejected)
 
     def players(self) -> DataFrame:
         """Only the members that the load names, so that the whole dimension isn't sorted."""
+        return Snapshot(self.snapshot.parts[-1]).read(DIM_PLAYER).unionByName(self._named_players)
+
+    @cached_property
+    def _named_players(self) -> DataFrame:
+        """The members from `before` whose name is in the load, sought once for all its tables."""
+        stored = self.before.read(DIM_PLAYER)
+        if stored.isEmpty():
+            return stored
         named = self.staging.players.select("player").distinct()
-        return lookup(super().players(), named, {"player_name": "player"}, "left_semi")
+        return materialize(lookup(stored, named, {"player_name": "player"}, "left_semi"))
+
+
+def _digest(identity: str) -> str:
+    return hashlib.sha256(identity.encode()).hexdigest()
+
+
+def _hash_of_values(rows: DataFrame) -> Column:
+    """A hash of the names and values of a row's non-null cells."""
+    cells = []
+    for name in sorted(rows.columns):
+        cell, kind = quoted(name), rows.schema[name].dataType
+        cells.append(f"IF({cell} IS NULL, NULL, {zlib.crc32(name.encode())}L)")
+        if isinstance(kind, IntegralType):
+            cell = f"bigint({cell})"
+        elif not isinstance(kind, StringType | DoubleType):
+            cell = f"IF({cell} IS NULL, NULL, to_json(array({cell})))"
+        cells.append(cell)
+    return F.expr(f"xxhash64({', '.join(cells)})")
+
+
+def _hash_of_json(rows: DataFrame) -> Column:
+    return F.xxhash64(F.to_json(F.struct(*map(quoted, sorted(rows.columns)))))
 
 
-def _content(staging: Staging, tables: list[str]) -> list[tuple[str, int, int]]:
+def _content(
+    staging: Staging, tables: list[str], row_hash: Callable[[DataFrame], Column]
+) -> list[tuple[str, int, int]]:
     """Per table, its number of rows and a checksum that depends on neither order nor files."""
 
     def summary(table: str) -> DataFrame:
         rows = staging.unchecked(table)
-        row_hash = F.xxhash64(F.to_json(F.struct(*map(quoted, sorted(rows.columns)))))
-        checksum = F.sum(row_hash.cast("decimal(28)")).alias("checksum")
+        checksum = F.sum(row_hash(rows).cast("decimal(28)")).alias("checksum")
         return rows.agg(F.lit(table).alias("table"), F.count("*").alias("rows"), checksum)
 
     summaries = union_all(map(summary, tables)).collect()

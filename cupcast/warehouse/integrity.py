@@ -52,8 +52,41 @@ def violations(spec: TableSpec, rows: DataFrame, parents: Parents) -> DataFrame:
     )
 
 
+def keys_are_sound(spec: TableSpec, rows: DataFrame, parents: Parents) -> bool:
+    """Whether all keys of the table are whole numbers and `rows` break none of its rules.
+
+    This is as exact as `violations`, but doesn't count the faults. Each key is a bit in a word that
+    it shares with 63 neighbours, so surrogate keys need one shuffled row in place of 64.
+    """
+    keys = {name: field for name, field in spec.fields.items() if field.unique or field.parent}
+    if any(field.data_type == TEXT for field in keys.values()):
+        return False
+    gaps = " OR ".join(f"{name} IS NULL" for name, field in spec.fields.items() if field.required)
+    values = F.posexplode(F.array(*(F.col(name).cast("bigint") for name in keys)))
+    own = (F.lit(True).alias("use"), F.expr(gaps or "false").alias("gap"))
+    parts, faults = [rows.select(values.alias("column", "value"), *own)], ["gap"]
+    for place, field in enumerate(keys.values()):
+        if field.unique:
+            faults.append(f"column = {place} AND uses > bit_count(used)")
+        if parent := field.parent:
+            key = F.col(parent.primary_key).cast("bigint").alias("value")
+            parts.append(parents[parent].select(F.lit(place).alias("column"), key))
+            faults.append(f"column = {place} AND (used & ~known) != 0")
+    bit = "shiftleft(1L, int(value & 63))"
+    words = union_all(parts).groupBy("column", F.shiftright("value", 6))
+    tallies = words.agg(
+        F.count("use").alias("uses"),
+        F.bool_or("gap").alias("gap"),
+        F.expr(f"bit_or(IF(use, {bit}, NULL)) AS used"),
+        F.expr(f"bit_or(IF(use, 0L, {bit})) AS known"),
+    )
+    return tallies.where(" OR ".join(faults)).count() == 0
+
+
 def enforce(spec: TableSpec, rows: DataFrame, parents: Parents) -> None:
     """Raise `IntegrityError` if `rows` break a required column, a unique key or a foreign key."""
+    if keys_are_sound(spec, rows, parents):
+        return
     if broken := sorted(violations(spec, rows, parents).collect()):
         details = "; ".join(f"{rule} in {count} rows" for rule, count in broken)
         raise IntegrityError(f"{spec.name}: {details}")

@@ -113,6 +113,11 @@ class Snapshot(Tables):
             concurrently(self.spark, validate, filter(added.holds, TABLES))
             increment.touch(LOAD_MARKER + load)
 
+    def loads(self) -> list[str]:
+        """The ids of all loads that have been added."""
+        markers = (marker for part in self.parts for marker in part.glob(f"{LOAD_MARKER}*"))
+        return [marker.name.removeprefix(LOAD_MARKER) for marker in markers]
+
     def increment_of(self, load: str) -> Folder | None:
         """The part that holds the rows of `load`, if it has been added."""
         return next((part for part in self.parts if (part / (LOAD_MARKER + load)).exists()), None)

@@ -1,15 +1,24 @@
+import hashlib
 from pathlib import Path
 
 import pytest
 
 from cupcast.cli import main
+from cupcast.plans import increment
 from cupcast.plans.increment import add_load
 from cupcast.plans.publish import publish_latest_runs
 from cupcast.plans.refresh import refresh_warehouse
 from cupcast.sources.staging import Staging
 from cupcast.warehouse import facts, views
-from cupcast.warehouse.integrity import IntegrityError
-from cupcast.warehouse.schema import DIM_COUNTRY, DIMENSIONS, FACT_MATCHES, FACTS, PREDICTIONS
+from cupcast.warehouse.integrity import IntegrityError, keys_are_sound, violations
+from cupcast.warehouse.schema import (
+    DIM_COUNTRY,
+    DIM_PLAYER,
+    DIMENSIONS,
+    FACT_MATCHES,
+    FACTS,
+    PREDICTIONS,
+)
 from cupcast.warehouse.store import Warehouse
 from tests.comparison import rows_of
 
@@ -81,3 +90,42 @@ def test_a_load_that_breaks_a_rule_stays_unseen(spark, table, tmp_path, spec, sc
     with pytest.raises(IntegrityError, match=fault), first.extend("faulty") as extended:
         extended.write(spec, table(schema, [row]))
     assert len(warehouse.current().parts) == 1
+
+
+def test_the_hash_of_a_row_needs_no_json_and_tells_its_cells_apart(table):
+    cells = [("a", None, 1), (None, "a", 1), ("a", "", 1), ("", "a", 1), ("a", None, None)]
+    narrow, wide = (table(f"x string, `y z` string, n {kind}", cells) for kind in ("int", "bigint"))
+    hashes = [rows_of(rows.select(increment._hash_of_values(rows))) for rows in (narrow, wide)]
+    assert hashes[0] == hashes[1] and len(set(hashes[0])) == len(cells)
+    assert "json" not in str(increment._hash_of_values(wide))
+
+
+def test_a_load_stored_under_its_json_checksum_is_not_added_again(spark, staged, tmp_path):
+    source, warehouse = staged(stg_matches=[{"team1": "Avon"}]), Warehouse(spark, str(tmp_path))
+    content = increment._content(Staging(spark, source), increment.INPUTS, increment._hash_of_json)
+    warehouse.create()
+    with warehouse.current().extend(hashlib.sha256(f"2026 {content}".encode()).hexdigest()):
+        pass
+    add_load(spark, source, str(tmp_path))
+    assert len(warehouse.current().parts) == 2
+
+
+@pytest.mark.parametrize(
+    ("row", "sound"),
+    [
+        ((2, "Ada", 64), True),
+        ((63, "Ada", None), False),
+        ((-1, "Ada", None), False),
+        ((None, "Ada", None), False),
+        ((2, None, None), False),
+        ((2, "Ada", 0), False),
+        ((2, "Ada", 2**40 + 63), False),
+    ],
+)
+def test_keys_checked_in_words_of_bits_hide_no_fault(table, row, sound):
+    ids = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    members = [(key, "Bo", (-1, 63, None)[n % 3]) for n, key in enumerate(ids)]
+    rows = table("player_id bigint, player_name string, country_id bigint", [*members, row])
+    parents = {DIM_COUNTRY: table("country_id bigint", [-1, 63, 63, 64, None])}
+    assert keys_are_sound(DIM_PLAYER, rows, parents) is sound
+    assert violations(DIM_PLAYER, rows, parents).isEmpty() is sound
