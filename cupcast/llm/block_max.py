@@ -5,29 +5,47 @@ far. Here that test is made for a whole shard at once, in place of moving cursor
 lists are walked, while each long list is represented by its maximum in the document's block. The
 long lists, which hold most postings, are read only at the pivots that pass.
 
-Impacts are whole numbers, so a score is the same in whatever order it is summed, and bounds hold
-to the last digit.
+Impacts are whole numbers, so a score is the same in whatever order it is summed. For the bounds
+they are rounded up to coarse levels, which are cheaper to add. That lets a few more pivots pass and
+loses none; scores come from the impacts themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from cupcast.llm.arrays import offsets_of, ranges, run_starts, to_binary
+from cupcast.llm.arrays import offsets_of, portions, ranges, run_starts, to_binary
 
 UNITS_PER_POINT = 1 << 30
-BLOCK_DOCUMENTS = 4
+
+# A block has so many documents on average: more if they are short, fewer if they are long.
+BLOCK_DOCUMENTS = 1.5
 
 # A list is long if it has this share of a shard's documents.
-LONG_LIST_SHARE = 0.1
-MAX_LONG_LISTS = 256
+LONG_LIST_SHARE = 0.03
+MAX_LONG_LISTS = 1536
+
+# A float32 is exact up to 24 bits, so one product adds up the levels of two blocks at once.
+LANE_BITS = 12
+LANE_TOP = (1 << LANE_BITS) - 1
 
-# With more pivots than this per wanted hit, the most promising ones are scored first.
+# With more passing blocks than this per wanted hit, the most promising ones are scored first.
 PIVOTS_PER_HIT = 4
 
+# So many queries share a matrix product. The other steps go in portions that fit a cache.
+PRODUCT_QUERIES = 512
+WALK_POSTINGS = 1 << 19
+PORTION_POSTINGS = 1 << 15
+PORTION_PIVOTS = 128
+
+POSTING = np.dtype([("block", np.uint16), ("level", np.uint16)])
+
 
 class Lists(NamedTuple):
     """For each of the sorted `terms`, the `texts` that have it, by position, and how often."""
@@ -76,8 +94,8 @@ class Leaders:
         """Per query and place, whether it has gone to a document that was offered."""
         return (self.scores != self._start_scores) | (self.ids != self._start_ids)
 
-    def threshold(self, query: int) -> float:
-        return max(self.scores[query, -1], 1)
+    def threshold(self, queries: np.ndarray) -> np.ndarray:
+        return np.maximum(self.scores[queries, -1], 1)
 
     def offer(self, query: int, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.append(self.scores[query], scores), np.append(self.ids[query], ids)
@@ -94,63 +112,228 @@ def search_shard(
     """
     if not len(lists.terms):
         return 0
-    width = -(-len(ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
-    places = np.minimum(np.searchsorted(lists.terms, queries.terms), len(lists.terms) - 1)
-    sizes = np.where(lists.terms[places] == queries.terms, lists.sizes[places], 0)
-    starts = offsets_of(lists.sizes)[places]
-
-    def postings(chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        at = ranges(starts[chosen], sizes[chosen])
-        texts, counts = lists.texts[at], lists.counts[at]
-        weights = np.repeat(queries.weights[chosen] * UNITS_PER_POINT, sizes[chosen])
-        return texts, np.ceil(weights * counts / (counts + damping[texts]))
-
-    long = np.flatnonzero(sizes > LONG_LIST_SHARE * len(ids))
-    long = long[np.argsort(-sizes[long])[:MAX_LONG_LISTS]]
-    texts, impacts = postings(long)
-    long_impacts = np.zeros((width, len(long)))
-    long_impacts[texts, np.repeat(np.arange(len(long)), sizes[long])] = impacts
-    block_maxima = long_impacts.reshape(width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS, -1).max(axis=1)
-    asks_for = _long_lists_asked(queries, long)
-    ceilings = asks_for @ block_maxima.T
-
-    sizes[long] = 0
-    short_texts, short_impacts = (_Runs(part, sizes) for part in postings(slice(None)))
-    scored = 0
-    for query, words in enumerate(np.split(queries.words, queries.offsets[1:-1])):
-        walked = np.bincount(short_texts[words], short_impacts[words], width)
-        bounds = walked + ceilings[query].repeat(BLOCK_DOCUMENTS)
-        threshold = leaders.threshold(query)
-        pivots = (bounds >= threshold).nonzero()[0]
-        if len(pivots) > (few := PIVOTS_PER_HIT * leaders.k):
-            first = pivots[np.argpartition(walked[pivots], -few)[-few:]]
-            scores = walked[first] + long_impacts[first] @ asks_for[query]
-            threshold = max(threshold, np.sort(scores)[-leaders.k])
-            pivots = pivots[bounds[pivots] >= threshold]
-            scored += few
-        scores = walked[pivots] + long_impacts[pivots] @ asks_for[query]
-        scored += len(pivots)
-        if len(hits := (scores >= threshold).nonzero()[0]):
-            leaders.offer(query, scores[hits], ids[pivots[hits]])
+    shard, scored = _Shard(lists, ids, damping, queries), 0
+    everyone = np.arange(len(queries.offsets) - 1)
+    for start in range(0, len(everyone), PRODUCT_QUERIES):
+        many = everyone[start : start + PRODUCT_QUERIES]
+        asks_for = shard.long.as_table(many)
+        lanes = asks_for.astype(np.float32) @ shard.maxima
+        for some in starmap(slice, portions(offsets_of(shard.walk_sizes[many]), WALK_POSTINGS)):
+            scored += _Walk(shard, many[some], asks_for[some], lanes[some]).improve(leaders)
     return scored
 
 
-def _long_lists_asked(queries: Queries, long: np.ndarray) -> np.ndarray:
-    """A row per query with a 1 for each of the `long` terms that it has."""
-    columns = np.full(len(queries.terms), len(long))
-    columns[long] = np.arange(len(long))
-    sizes = np.diff(queries.offsets)
-    asked = np.zeros((len(sizes), len(long) + 1))
-    asked[np.repeat(np.arange(len(sizes)), sizes), columns[queries.words]] = 1
-    return np.ascontiguousarray(asked[:, :-1])
-
-
-class _Runs:
-    """Consecutive runs of an array, held as bytes so that a choice of them is joined in one go."""
-
-    def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        self._runs = to_binary(values, offsets_of(sizes)).to_numpy(zero_copy_only=False)
-        self._dtype = values.dtype
-
-    def __getitem__(self, chosen: np.ndarray) -> np.ndarray:
-        return np.frombuffer(b"".join(self._runs.take(chosen).tolist()), self._dtype)
+class _Asked:
+    """Which of some `terms` each query has, as places in them."""
+
+    def __init__(self, queries: Queries, terms: np.ndarray):
+        places = np.full(len(queries.terms), -1, np.int32)
+        places[terms] = np.arange(len(terms))
+        places = places[queries.words]
+        found = np.flatnonzero(places >= 0)
+        self.terms, self._places = terms, places[found]
+        self._offsets = np.searchsorted(found, queries.offsets)
+        self.sizes = np.diff(self._offsets)
+
+    def of(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each term of each of `queries`, the query's position among them and the place."""
+        sizes = self.sizes[queries]
+        places = self._places.take(ranges(self._offsets[queries], sizes), mode="clip")
+        return np.repeat(np.arange(len(queries)), sizes), places
+
+    def as_table(self, queries: np.ndarray) -> np.ndarray:
+        """A row for each of `queries` with a 1 for each of the terms that it has."""
+        table = np.zeros((len(queries), len(self.terms)), np.uint8)
+        table[self.of(queries)] = 1
+        return table
+
+    def totals(self, per_term: np.ndarray) -> np.ndarray:
+        """Per query, the sum of `per_term` over its terms."""
+        return np.diff(offsets_of(per_term[self.terms][self._places])[self._offsets])
+
+
+class _Shard:
+    """The lists that some queries ask for, in levels of `step` units, by block of documents."""
+
+    def __init__(self, lists: Lists, ids: np.ndarray, damping: np.ndarray, queries: Queries):
+        self.lists, self.ids, self._damping = lists, ids, damping
+        places = np.minimum(np.searchsorted(lists.terms, queries.terms), len(lists.terms) - 1)
+        self._sizes = np.where(lists.terms[places] == queries.terms, lists.sizes[places], 0)
+        self.starts = offsets_of(lists.sizes)[places]
+        self._weights = queries.weights * UNITS_PER_POINT
+
+        long = np.flatnonzero(self._sizes > LONG_LIST_SHARE * len(ids))
+        long = long[np.argsort(-self._sizes[long])[:MAX_LONG_LISTS]]
+        short = np.setdiff1d(np.flatnonzero(self._sizes), long, assume_unique=True)
+        self.long, self.short = _Asked(queries, long), _Asked(queries, short)
+        self.walk_sizes = self.short.totals(self._sizes)
+
+        self._long_counts = np.zeros((len(ids), len(long)), lists.counts.dtype)
+        masses = np.ones(len(ids))
+        for places, texts, counts, impacts in self._postings(long):
+            self._long_counts[texts, places] = counts
+            masses += np.bincount(texts, impacts, len(ids))
+        # The maxima of blocks of equal mass overstate about equally.
+        self.block_starts = run_starts(masses.cumsum() // (BLOCK_DOCUMENTS * masses.mean()))
+        self.block_sizes = np.diff(self.block_starts, append=len(ids))
+        self.blocks = np.repeat(np.arange(len(self.block_sizes)), self.block_sizes)
+
+        # Levels fit 8 bits in a long list, 16 bits in a short one, and 31 bits all together.
+        self.step = 1 + max(
+            self._weights[long].max(initial=0) // np.iinfo(np.uint8).max,
+            self._weights.max(initial=0) // np.iinfo(np.uint16).max,
+            self._weights @ np.minimum(self._sizes, self.block_sizes.max()) // 2**28,
+        )
+        self.long_levels, self.maxima, self.scales = self._long_tables(masses)
+        self.runs = self._short_runs()
+
+    def impacts(self, terms: np.ndarray, texts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        counts = counts.astype(float)
+        return np.ceil(self._weights.take(terms) * counts / (counts + self._damping.take(texts)))
+
+    def long_scores(self, queries: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """For each pair of a query and a document, exactly what the long lists add."""
+        scores = np.empty(len(texts))
+        for first, last in portions(offsets_of(self.long.sizes[queries]), PORTION_POSTINGS):
+            pairs, places = self.long.of(queries[first:last])
+            rows = texts[first:last].take(pairs)
+            counts = self._long_counts.take(rows * len(self.long.terms) + places)
+            has = np.flatnonzero(counts > 0)
+            impacts = self.impacts(self.long.terms[places[has]], rows[has], counts[has])
+            scores[first:last] = np.bincount(pairs[has], impacts, last - first)
+        return scores
+
+    def _postings(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few lists at a time, each posting's place in `terms`, text, count and impact."""
+        sizes, starts = self._sizes[terms], self.starts[terms]
+        for first, last in portions(offsets_of(sizes), PORTION_POSTINGS):
+            at = ranges(starts[first:last], sizes[first:last])
+            places = np.repeat(np.arange(first, last), sizes[first:last])
+            texts, counts = self.lists.texts.take(at).astype(np.intp), self.lists.counts.take(at)
+            yield places, texts, counts, self.impacts(terms.take(places), texts, counts)
+
+    def _long_tables(self, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The long lists' levels by document, their maxima by block, and each block's scale.
+
+        A block's maxima count in so many levels that, rounded up, they fit a lane together. The
+        first half of the blocks is in the low lanes.
+        """
+        terms, half = self.long.terms, -(-len(self.block_sizes) // 2)
+        listed = np.bincount(self.blocks, np.count_nonzero(self._long_counts, axis=1), 2 * half)
+        room = (LANE_TOP - np.minimum(listed, len(terms))) * self.step
+        scales = np.bincount(self.blocks, masses, 2 * half) // room + 1
+        levels = np.zeros(self._long_counts.shape, np.uint8)
+        maxima = np.zeros((len(terms), 2, half), np.uint16)
+        for places, texts, _, impacts in self._postings(terms):
+            blocks, unrounded = self.blocks.take(texts), impacts / self.step
+            levels[texts, places] = np.ceil(unrounded).astype(np.uint8)
+            scaled = np.ceil(unrounded / scales.take(blocks)).astype(np.uint16)
+            np.maximum.at(maxima.ravel(), places * (2 * half) + blocks, scaled)
+        lanes = maxima[:, 1] * np.float32(1 << LANE_BITS)
+        lanes += maxima[:, 0]
+        return levels, lanes, scales.astype(np.int32)
+
+    def _short_runs(self) -> pa.Array:
+        """Each short list as bytes, so that a choice of them is joined in one go."""
+        offsets = offsets_of(self._sizes[self.short.terms])
+        postings = np.empty(offsets[-1], POSTING)
+        for places, texts, _, impacts in self._postings(self.short.terms):
+            part = postings[offsets[places[0]] : offsets[places[-1] + 1]]
+            part["block"], part["level"] = self.blocks.take(texts), np.ceil(impacts / self.step)
+        return to_binary(postings, offsets)
+
+
+class _Walk:
+    """A few queries' short lists end to end, and a bound on each one's scores in each block."""
+
+    def __init__(self, shard: _Shard, queries: np.ndarray, asks_for: np.ndarray, lanes: np.ndarray):
+        self._shard, self._queries, self._asks_for = shard, queries, asks_for
+        self._rows, self._places = shard.short.of(queries)
+        _, bounds, content = shard.runs.take(self._places).buffers()
+        self._run_offsets = np.frombuffer(bounds, np.int32, len(self._rows) + 1) // POSTING.itemsize
+        postings = np.frombuffer(content or b"", POSTING, self._run_offsets[-1])
+        self._blocks, levels = postings["block"], postings["level"]
+        self._offsets = self._run_offsets[offsets_of(shard.short.sizes[queries])].tolist()
+
+        self._walked = np.zeros((len(queries), len(shard.scales)), np.int32)
+        for walked, (start, stop) in zip(self._walked, pairwise(self._offsets)):
+            blocks = self._blocks[start:stop].astype(np.intp)
+            np.add.at(walked, blocks, levels[start:stop].astype(np.int32))
+        lanes, self._bounds = lanes.astype(np.int32), np.empty_like(self._walked)
+        low, high = np.hsplit(self._bounds, 2)
+        np.bitwise_and(lanes, LANE_TOP, out=low)
+        np.right_shift(lanes, LANE_BITS, out=high)
+        self._bounds *= shard.scales
+        self._bounds += self._walked
+
+    def improve(self, leaders: Leaders) -> int:
+        """Offer the documents of all blocks that pass, and say how many were scored."""
+        passing, few = self._bounds >= self._needed(leaders)[:, None], PIVOTS_PER_HIT * leaders.k
+        crowded = [row for row, blocks in enumerate(passing) if np.count_nonzero(blocks) > few]
+        for row in crowded:
+            blocks = np.flatnonzero(passing[row])
+            # A bound overstates the more, the more documents share it.
+            promise = self._bounds[row, blocks] / np.sqrt(self._shard.block_sizes[blocks])
+            passing[row, blocks[np.argpartition(promise, -few)[:-few]]] = False
+        scored = self._offer(passing, leaders)
+        if crowded:
+            rest = (self._bounds >= self._needed(leaders)[:, None]) & ~passing
+            scored += self._offer(rest, leaders)
+        return scored
+
+    def _needed(self, leaders: Leaders) -> np.ndarray:
+        """Per query, the fewest levels that reach its threshold."""
+        levels = -(-leaders.threshold(self._queries) // self._shard.step)
+        return np.minimum(levels, np.iinfo(np.int32).max).astype(np.int32)
+
+    def _offer(self, passing: np.ndarray, leaders: Leaders) -> int:
+        """Score those documents of the `passing` blocks that also pass by their own levels."""
+        shard = self._shard
+        rows, blocks = np.divmod(np.flatnonzero(passing), passing.shape[1])
+        lacking = self._needed(leaders)[rows] - self._walked[rows, blocks]
+        sizes = shard.block_sizes[blocks]
+        rows, texts = rows.repeat(sizes), ranges(shard.block_starts[blocks], sizes)
+        levels = self._long_levels(rows, texts)
+        if not len(pivots := np.flatnonzero(levels >= lacking.repeat(sizes))):
+            return 0
+
+        rows, texts, ceilings = rows[pivots], texts[pivots], levels[pivots] * shard.step
+        queries, walked = self._queries[rows], self._short_scores(rows, texts)
+        pivots = np.flatnonzero(walked + ceilings >= leaders.threshold(queries))
+        queries, texts = queries[pivots], texts[pivots]
+        scores = walked[pivots] + shard.long_scores(queries, texts)
+
+        hits = np.flatnonzero(scores >= leaders.threshold(queries))
+        queries, scores, ids = queries[hits], scores[hits], shard.ids[texts[hits]]
+        for start, stop in pairwise([*run_starts(queries).tolist(), len(hits)]):
+            leaders.offer(queries[start], scores[start:stop], ids[start:stop])
+        return len(pivots)
+
+    def _long_levels(self, rows: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """For pairs of a query's row and a document, the levels that the long lists add."""
+        sums = np.empty(len(rows), np.int32)
+        for start in range(0, len(rows), PORTION_PIVOTS):
+            some = slice(start, start + PORTION_PIVOTS)
+            levels = self._shard.long_levels.take(texts[some], axis=0)
+            levels *= self._asks_for.take(rows[some], axis=0)
+            sums[some] = levels.sum(axis=1, dtype=np.int32)
+        return sums
+
+    def _short_scores(self, rows: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """For ascending pairs of a query's row and a document, exactly what the short lists add."""
+        shard, found = self._shard, []
+        wanted = np.zeros(self._walked.shape, bool)
+        wanted[rows, shard.blocks[texts]] = True
+        for row in rows[run_starts(rows)].tolist():
+            start, stop = self._offsets[row : row + 2]
+            inside = wanted[row].take(self._blocks[start:stop].astype(np.intp), mode="clip")
+            found.append(inside.nonzero()[0] + start)
+        found = np.concatenate(found)
+        runs = np.searchsorted(self._run_offsets, found, "right") - 1
+        terms = shard.short.terms[self._places[runs]]
+        at = shard.starts[terms] + found - self._run_offsets[runs]
+        owners, pairs = shard.lists.texts[at], rows << 16 | texts
+        keys = self._rows[runs] << 16 | owners
+        nearest = np.searchsorted(pairs[:-1], keys)
+        impacts = shard.impacts(terms, owners, shard.lists.counts[at])
+        return np.bincount(nearest, impacts * (pairs[nearest] == keys), len(pairs))

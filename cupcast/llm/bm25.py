@@ -35,13 +35,18 @@ from cupcast.sources.literals import literal_table
 SHARD_DOCUMENTS = 1 << 14
 SHARD_WORDS = 4_500_000
 
-# A task searches about so many queries, or their characters, in the shards of so many files.
-BLOCK_QUERIES = 2048
-BLOCK_CHARACTERS = 1 << 23
+# A task searches up to so many queries, or their characters, in the shards of so many files.
+# Setting up a shard costs as much as several hundred queries, so it has to serve thousands.
+BLOCK_QUERIES = 8192
+BLOCK_CHARACTERS = 1 << 25
 FILES_PER_TASK = 8
 MIN_TASKS_PER_CORE = 2
 MAX_TASKS = 1 << 20
 
+# To keep cores busy, a block is cut into up to so many. That is cheaper than more groups of shards,
+# each of which starts without thresholds.
+MAX_BLOCK_PARTS = 4
+
 # Stands for a null id inside the shards, and so puts it last among ties.
 NULL_ID = np.iinfo(np.int64).max
 
@@ -105,7 +110,9 @@ class Bm25Index:
     def _query_blocks(self, asked: DataFrame, k1: float) -> tuple[DataFrame, int]:
         """A `query_file` per `block` of queries, with the weights of its terms in the corpus."""
         count, characters = asked.agg(F.count("*"), F.sum(F.length("text"))).first()
-        blocks = max(1, math.ceil(max(count / BLOCK_QUERIES, (characters or 0) / BLOCK_CHARACTERS)))
+        full = max(count / BLOCK_QUERIES, (characters or 0) / BLOCK_CHARACTERS)
+        busy = MIN_TASKS_PER_CORE * asked.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(1, full, min(full * MAX_BLOCK_PARTS, busy)))
         dealt = asked.select("id", "text", _block(blocks))
         parsed = materialize(map_groups(dealt, "block", _parse, PARSED_QUERIES))
 
@@ -188,9 +195,9 @@ def _terms(words: Words) -> np.ndarray:
 
 
 def _parse(block: pa.Table) -> pa.Table:
-    words = Words.of(block["text"].combine_chunks())
-    owners = np.repeat(np.arange(len(block), dtype=np.uint16), np.diff(words.offsets))
-    lists = Lists.invert(_terms(words), owners)
+    sliced = (Words.of(some["text"]) for some in in_slices(block.to_batches()))
+    words, lengths = _joined([(_terms(some), np.diff(some.offsets)) for some in sliced])
+    lists = Lists.invert(words, np.repeat(np.arange(len(block), dtype=np.uint16), lengths))
     by_term = np.repeat(np.arange(len(lists.terms), dtype=np.int32), lists.sizes)
     by_query = by_term[np.argsort(lists.texts, kind="stable")]
     offsets = offsets_of(np.bincount(lists.texts, minlength=len(block)))

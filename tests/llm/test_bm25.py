@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 import regex
 
-from cupcast.llm import bm25
-from cupcast.llm.block_max import Leaders, Lists, Queries, search_shard
+from cupcast.llm import block_max, bm25
+from cupcast.llm.arrays import offsets_of
+from cupcast.llm.block_max import UNITS_PER_POINT, Leaders, Lists, Queries, search_shard
 from cupcast.llm.bm25 import Bm25Index
 from cupcast.llm.queries import read_table, similar_documents
 from tests.comparison import in_order, rows_of
@@ -93,6 +94,39 @@ def test_most_documents_are_never_scored():
     assert leaders.ids[0, 0] == 0
 
 
+def search_made_up_shard(lengths: np.ndarray, k1: float, weigh) -> int:
+    """Search texts of random numbers for every 20th of them, and compare with all scores."""
+    owners = np.arange(len(lengths), dtype=np.uint16).repeat(lengths)
+    lists = Lists.invert(np.random.default_rng(1).zipf(1.2, len(owners)) % 3000, owners)
+    counts = np.zeros((len(lengths), len(lists.terms)))
+    counts[lists.texts, np.arange(len(lists.terms)).repeat(lists.sizes)] = lists.counts
+    weights, asking = weigh(len(lengths) / lists.sizes), counts[::-20] > 0
+    queries = Queries(lists.terms, weights, asking.nonzero()[1], offsets_of(asking.sum(axis=1)))
+    damping, leaders = k1 * (0.25 + 0.75 * lengths / lengths.mean()), Leaders(len(asking), k=10)
+    scored = search_shard(lists, np.arange(len(lengths)), damping, queries, leaders)
+
+    impacts = weights * UNITS_PER_POINT * counts / np.maximum(counts + damping[:, None], 1)
+    scores = asking @ np.ceil(impacts).T
+    best = np.argsort(-scores, kind="stable")[:, :10]
+    assert np.array_equal(leaders.scores, np.take_along_axis(scores, best, axis=1))
+    assert np.array_equal(leaders.ids[leaders.newcomers()], best[leaders.newcomers()])
+    return scored // len(asking)
+
+
+def test_few_documents_are_scored_though_their_lengths_vary():
+    lengths = np.sort(np.random.default_rng(2).lognormal(5, 1, 3000).astype(int))
+    assert search_made_up_shard(lengths, 1.2, np.log1p) < 60
+
+
+@pytest.mark.parametrize("k1", [0, 1.2])
+@pytest.mark.parametrize("weigh", [np.log1p, np.square, lambda rarity: 1e-9 * rarity])
+def test_rounded_bounds_lose_no_hit_at_extreme_lengths_and_weights(monkeypatch, k1, weigh):
+    monkeypatch.setattr(block_max, "PRODUCT_QUERIES", 4)
+    monkeypatch.setattr(block_max, "WALK_POSTINGS", 500)
+    monkeypatch.setattr(block_max, "PORTION_POSTINGS", 700)
+    search_made_up_shard(np.repeat([0, 1, 2, 50, 100_000], [5, 90, 90, 100, 16]), k1, weigh)
+
+
 def test_the_sample_corpus(spark, medium_dir):
     docs = read_table(spark, medium_dir).select("doc_id", "text").collect()
     expected = plain_search(docs, [row for row in docs if row.doc_id % 20 == 0], 10)
